@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lategame.operators import cleaning, eras, features, leaderboards, players, situations
+from lategame.operators import approx, breakdowns, cleaning, eras, leaderboards, players, quality, situations, versions
 from lategame.plans import stages
 from lategame.sources.tables import read_input, read_inputs, read_table, work_dir
 
@@ -228,3 +228,167 @@ def parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_table(stats, out, "player_clutch_stats")
     write_table(stats, out, "player_clutch_stats")
     return read_table(spark, out, "player_clutch_stats")
+
+
+def season_partitioned_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table stored in one folder per season start year; rows per folder."""
+    from pyspark.sql import functions as F
+
+    from lategame.functions import season_start_year
+    from lategame.sources.tables import write_table
+
+    out = work_dir(spark, "season_partitioned_events")
+    events = _events(spark, tables_dir).withColumn("season_start_year", season_start_year("season_id"))
+    write_table(events, out, "events_by_season", partition_by=["season_start_year"])
+    stored = read_table(spark, out, "events_by_season")
+    return stored.groupBy(F.col("season_start_year").cast("int").alias("season_start_year")).agg(
+        F.count("*").alias("row_count")
+    )
+
+
+def _season_partitioned_events_sql() -> str:
+    from lategame.operators.eras import season_start_year_sql
+    from lategame.operators.features import EVENT_FEATURES_SQL
+
+    return f"""
+SELECT {season_start_year_sql()} AS season_start_year, COUNT(*) AS row_count
+FROM ({EVENT_FEATURES_SQL}) GROUP BY 1
+"""
+
+
+# Reference SQL (DuckDB): rows per season start year of the feature table.
+SEASON_PARTITIONED_EVENTS_SQL = _season_partitioned_events_sql()
+
+
+# ------------------------------------------------------------- variants and breakdowns
+
+
+def null_safe_player_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player statistics with a missing description read as "no marker"."""
+    return players.player_stats(situations.clutch_events(_events(spark, tables_dir, null_safe=True)))
+
+
+def carry_margin_clutch_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clutch events where a play without a margin takes its game's last known margin."""
+    events = stages.build_events(read_inputs(spark, tables_dir), carry_margin=True)
+    return situations.clutch_events(events)
+
+
+def clutch_rule_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline clutch totals under four clutch definitions."""
+    return breakdowns.clutch_rule_sweep(_events(spark, tables_dir))
+
+
+def season_player_clutch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and player: clutch games, points, attempts and possessions."""
+    return breakdowns.season_player_clutch_stats(_clutch(spark, tables_dir))
+
+
+def season_type_clutch_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clutch totals per kind of game."""
+    return breakdowns.season_type_clutch_split(_clutch(spark, tables_dir))
+
+
+def clutch_vs_nonclutch_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per named player: scoring and shooting inside versus outside clutch situations."""
+    return breakdowns.clutch_vs_nonclutch_players(_events(spark, tables_dir))
+
+
+def game_clutch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per game and season: clutch plays, points and distinct actors."""
+    return breakdowns.game_clutch_summary(_clutch(spark, tables_dir))
+
+
+def player_game_clutch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player and game: the clutch box line."""
+    return breakdowns.player_game_clutch_log(_clutch(spark, tables_dir))
+
+
+def player_clutch_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per named player: the share of their points scored in clutch situations."""
+    return breakdowns.player_clutch_share(_events(spark, tables_dir))
+
+
+# ------------------------------------------------------------- data quality
+
+
+def _raw(spark: SparkSession, tables_dir: str):
+    return read_inputs(spark, tables_dir, full=True)
+
+
+def data_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of the raw-input defects that change the clutch numbers."""
+    i = _raw(spark, tables_dir)
+    return quality.data_integrity_report(i.plays, i.games, i.players)
+
+
+def duplicate_play_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Play keys delivered more than once, with their number of distinct versions."""
+    return quality.duplicate_play_keys(_raw(spark, tables_dir).plays)
+
+
+def orphan_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games with plays but no register row."""
+    i = _raw(spark, tables_dir)
+    return quality.orphan_plays(i.plays, i.games)
+
+
+def unknown_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acting player ids missing from the player register."""
+    i = _raw(spark, tables_dir)
+    return quality.unknown_players(i.plays, i.players)
+
+
+def conflicting_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Game ids registered with contradicting season, date or teams."""
+    return quality.conflicting_games(_raw(spark, tables_dir).games)
+
+
+def player_name_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered players whose feed name matches none of their registered names."""
+    i = _raw(spark, tables_dir)
+    return quality.player_name_mismatch(i.plays, i.players)
+
+
+def quarantine_bad_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store accepted and quarantined raw plays; return the quarantined ones with a reason."""
+    from pyspark.sql import functions as F
+
+    from lategame.sources.tables import write_table
+
+    i = _raw(spark, tables_dir)
+    out = work_dir(spark, "quarantine_bad_plays")
+    tagged = quality.with_quarantine_reason(i.plays, i.games)
+    write_table(tagged, out, "plays_tagged")
+    stored = read_table(spark, out, "plays_tagged")
+    write_table(stored.filter(F.col("reason").isNull()).drop("reason"), out, "plays_accepted")
+    write_table(stored.filter(F.col("reason").isNotNull()), out, "plays_quarantined")
+    return read_table(spark, out, "plays_quarantined").select("game_id", "eventnum", "ingested_at", "reason")
+
+
+def latest_play_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per play key: the most recently delivered version."""
+    return versions.latest_play_versions(_raw(spark, tables_dir).plays)
+
+
+# ------------------------------------------------------------- approximations
+
+
+def approx_unique_players_by_era(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per decade: estimated distinct clutch actors and games."""
+    return approx.approx_unique_players_by_era(_clutch(spark, tables_dir))
+
+
+def approx_player_games_played(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per named player: estimated number of games with a clutch play."""
+    return approx.approx_player_games_played(_clutch(spark, tables_dir))
+
+
+def approx_points_per_poss_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of points per possession among regular clutch players."""
+    return approx.approx_points_per_poss_quantiles(_rankings(spark, tables_dir))
+
+
+def approx_clutch_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actor ids holding at least one percent of all clutch points."""
+    return approx.heavy_hitters(_clutch(spark, tables_dir))

@@ -44,11 +44,12 @@ def clean_players(players: DataFrame) -> DataFrame:
     return players.select("person_id", F.col("display_first_last").alias("player_name_full")).distinct()
 
 
-def clean_plays(plays: DataFrame) -> DataFrame:
-    """The thirteen play columns the jobs use; repeats are kept.
+def clean_plays(plays: DataFrame, keep=()) -> DataFrame:
+    """The thirteen play columns the jobs use, then the raw columns in ``keep``.
 
-    ``time_remaining`` is the clock text unchanged; ``score_margin`` reads ``'TIE'``
-    as 0, a signed integer as its value and anything else (NULL included) as 0.
+    Repeats are kept. ``time_remaining`` is the clock text unchanged; ``score_margin``
+    reads ``'TIE'`` as 0, a signed integer as its value and anything else (NULL
+    included) as 0.
     """
     return plays.select(
         "game_id",
@@ -64,6 +65,7 @@ def clean_plays(plays: DataFrame) -> DataFrame:
         "player3_id",
         "homedescription",
         "visitordescription",
+        *keep,
     )
 
 
@@ -112,25 +114,43 @@ CLEAN_PLAYERS_SQL = """
 SELECT DISTINCT person_id, display_first_last AS player_name_full FROM common_player_info
 """
 
-CLEAN_PLAYS_SQL = """
+
+def clean_plays_sql(keep=(), where: str = "TRUE") -> str:
+    """Reference SQL for ``clean_plays`` over the raw plays matching ``where``."""
+    extra = "".join(f", {c}" for c in keep)
+    return f"""
 SELECT game_id, eventnum, eventmsgtype, eventmsgactiontype, period,
        pctimestring AS time_remaining,
        CAST(COALESCE(CASE WHEN scoremargin = 'TIE' THEN 0
                           WHEN regexp_full_match(scoremargin, '-?[0-9]+')
                           THEN TRY_CAST(scoremargin AS INTEGER) END, 0) AS INTEGER) AS score_margin,
-       person1type, player1_id, player2_id, player3_id, homedescription, visitordescription
-FROM play_by_play
+       person1type, player1_id, player2_id, player3_id, homedescription, visitordescription{extra}
+FROM play_by_play WHERE {where}
 """
 
-PLAYS_WITH_GAMES_SQL = f"""
+
+CLEAN_PLAYS_SQL = clean_plays_sql()
+
+
+
+def plays_with_games_sql(clean_sql: str) -> str:
+    """Reference SQL joining the cleaned plays of ``clean_sql`` to the cleaned games."""
+    return f"""
 SELECT p.game_id, p.eventnum, p.eventmsgtype, p.eventmsgactiontype, p.period, p.time_remaining,
        p.score_margin, p.person1type, p.player1_id, p.player2_id, p.player3_id,
        p.homedescription, p.visitordescription,
        g.season_id, g.game_date, g.team_id_home, g.team_id_away
-FROM ({CLEAN_PLAYS_SQL}) p JOIN ({CLEAN_GAMES_SQL}) g ON p.game_id = g.game_id
+FROM ({clean_sql}) p JOIN ({CLEAN_GAMES_SQL}) g ON p.game_id = g.game_id
 """
 
-PLAYS_CLEANED_SQL = f"""
+
+def plays_cleaned_sql(clean_sql: str) -> str:
+    """Reference SQL of the cleaned play table built from the cleaned plays of ``clean_sql``."""
+    return f"""
 SELECT w.*, c.player_name_full
-FROM ({PLAYS_WITH_GAMES_SQL}) w LEFT JOIN ({CLEAN_PLAYERS_SQL}) c ON w.player1_id = c.person_id
+FROM ({plays_with_games_sql(clean_sql)}) w LEFT JOIN ({CLEAN_PLAYERS_SQL}) c ON w.player1_id = c.person_id
 """
+
+
+PLAYS_WITH_GAMES_SQL = plays_with_games_sql(CLEAN_PLAYS_SQL)
+PLAYS_CLEANED_SQL = plays_cleaned_sql(CLEAN_PLAYS_SQL)

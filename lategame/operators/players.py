@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lategame.functions import ratio
-from lategame.operators.situations import CLUTCH_EVENTS_SQL
+from lategame.operators.features import NULL_SAFE_EVENT_FEATURES_SQL
+from lategame.operators.situations import CLUTCH_EVENTS_SQL, clutch_events_sql
 
 PLAYER_KEYS = ("player_id", "player_name")
 
@@ -149,3 +150,4 @@ FROM ({stats_sql}) WHERE player_name IS NOT NULL
 # Reference SQL (DuckDB) over the raw tables.
 PLAYER_CLUTCH_STATS_SQL = player_stats_sql(CLUTCH_EVENTS_SQL)
 CLUTCH_PLAYER_RANKINGS_SQL = player_rankings_sql(PLAYER_CLUTCH_STATS_SQL)
+NULL_SAFE_PLAYER_STATS_SQL = player_stats_sql(clutch_events_sql(NULL_SAFE_EVENT_FEATURES_SQL))

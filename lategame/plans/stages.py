@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from lategame.operators import cleaning, eras, features, leaderboards, players, situations
+from lategame.operators import cleaning, eras, features, leaderboards, margins, players, situations
 from lategame.operators.joins import decide_broadcast
 from lategame.sources.tables import Inputs, read_table, write_table
 
@@ -67,16 +67,19 @@ MARKER_SCHEMA = T.StructType(
 STARTED, COMPLETE = "started", "complete"
 
 
-def build_events(inputs: Inputs, null_safe: bool = False) -> DataFrame:
+def build_events(inputs: Inputs, null_safe: bool = False, carry_margin: bool = False) -> DataFrame:
     """Clean the raw inputs, join them and derive the event features.
 
     Both registers are broadcast only when a count shows them small; otherwise the
     joins shuffle and adaptive execution may still pick a broadcast at run time.
+    ``null_safe`` reads NULL texts as "no marker"; ``carry_margin`` gives plays
+    without a stated margin their game's last known margin instead of a tie.
     """
     games = cleaning.clean_games(inputs.games)
     roster = cleaning.clean_players(inputs.players)
+    plays = margins.clean_plays_carried(inputs.plays) if carry_margin else cleaning.clean_plays(inputs.plays)
     cleaned = cleaning.attach_players(
-        cleaning.attach_games(cleaning.clean_plays(inputs.plays), games, decide_broadcast(games)),
+        cleaning.attach_games(plays, games, decide_broadcast(games)),
         roster,
         decide_broadcast(roster),
     )
