@@ -19,19 +19,21 @@ from pyspark.sql import types as T
 from lategame.sources import schemas
 from lategame.sources.tables import Inputs
 
-# File name of each raw input inside a CSV root.
-CSV_FILES = {
-    "play_by_play": "play_by_play*.csv",
-    "game": "game*.csv",
-    "common_player_info": "common_player_info*.csv",
-}
+# Raw input names. A CSV file belongs to an input when its file name, or a folder on
+# its path below the root, starts with that name (``game.csv``, ``game/part-0.csv``,
+# ``2024/play_by_play_03.csv``).
+INPUT_NAMES = ("play_by_play", "game", "common_player_info")
 
 
-def _headers(spark: SparkSession, root: str, glob: str) -> DataFrame:
-    """(path, header) for every file under ``root`` whose name matches ``glob``."""
+def _headers(spark: SparkSession, root: str) -> DataFrame:
+    """(path, header) of every CSV file at any depth under ``root``.
+
+    One distributed pass: the first line of each file is the first row of the split
+    that starts at the file's first byte.
+    """
     lines = (
         spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
+        .option("pathGlobFilter", "*.csv")
         .text(root)
         .select(
             F.col("_metadata.file_path").alias("path"),
@@ -45,22 +47,39 @@ def _headers(spark: SparkSession, root: str, glob: str) -> DataFrame:
     return lines.groupBy("path").agg(F.min_by("value", "pos").alias("header"))
 
 
+def list_shards(spark: SparkSession, root: str) -> dict[str, dict[str, tuple[str, ...]]]:
+    """Input name -> {file path: header columns} for the CSV files under ``root``."""
+    base = root.rstrip("/").split("://")[-1]
+    found: dict[str, dict[str, tuple[str, ...]]] = {name: {} for name in INPUT_NAMES}
+    # One row per file: the file listing, which Spark also keeps on the driver.
+    for row in _headers(spark, root).collect():
+        path = row["path"]
+        local = path.split("://")[-1]
+        rel = local[local.index(base) + len(base):] if base in local else local
+        segments = [seg for seg in rel.split("/") if seg]
+        for name in sorted(INPUT_NAMES, key=len, reverse=True):
+            if any(seg.startswith(name) for seg in segments):
+                found[name][path] = tuple(_parse_header(row["header"]))
+                break
+    return found
+
+
 def _parse_header(line: str) -> list[str]:
-    return next(_csv.reader([line.lstrip("﻿")]))
+    return next(_csv.reader([line.lstrip("\ufeff")]))
 
 
-def read_csv(spark: SparkSession, root: str, glob: str, schema: T.StructType) -> DataFrame:
-    """All header CSV files under ``root`` matching ``glob``, conformed to ``schema``.
+def read_csv(spark: SparkSession, shards: dict[str, tuple[str, ...]], schema: T.StructType) -> DataFrame:
+    """CSV files ``{path: header}`` conformed to ``schema``.
 
-    Columns are matched by name, case-insensitively; a shard lacking a needed column
-    raises ``ValueError``. An empty field reads as NULL.
+    Files sharing a header are read together with that header's column order; columns
+    are matched by name, case-insensitively, and cast to the fixed types. A shard
+    lacking a needed column raises ``ValueError``. An empty field reads as NULL.
     """
+    if not shards:
+        raise FileNotFoundError("no CSV shard to read")
     groups: dict[tuple[str, ...], list[str]] = {}
-    # One row per file: the file listing, which Spark also keeps on the driver.
-    for row in _headers(spark, root, glob).collect():
-        groups.setdefault(tuple(_parse_header(row["header"])), []).append(row["path"])
-    if not groups:
-        raise FileNotFoundError(f"no file matching {glob} under {root}")
+    for path, header in shards.items():
+        groups.setdefault(header, []).append(path)
 
     wanted = {f.name.lower(): f for f in schema.fields}
     parts = []
@@ -70,16 +89,11 @@ def read_csv(spark: SparkSession, root: str, glob: str, schema: T.StructType) ->
             by_lower.setdefault(name.strip().lower(), name)
         missing = sorted(set(wanted) - set(by_lower))
         if missing:
-            raise ValueError(f"CSV shard {paths[0]} lacks columns {missing}")
+            raise ValueError(f"CSV shard {sorted(paths)[0]} lacks columns {missing}")
         # Positional names avoid clashes between duplicate or odd header cells.
         raw = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(len(header))])
         position = {name: i for i, name in reversed(list(enumerate(header)))}
-        df = (
-            spark.read.schema(raw)
-            .option("header", "true")
-            .option("mode", "PERMISSIVE")
-            .csv(paths)
-        )
+        df = spark.read.schema(raw).option("header", "true").option("mode", "PERMISSIVE").csv(paths)
         cols = []
         for key, field in wanted.items():
             text = F.nullif(F.col(f"_c{position[by_lower[key]]}"), F.lit(""))
@@ -94,9 +108,11 @@ def read_raw(spark: SparkSession, root: str, full: bool = False) -> Inputs:
 
     By default only the columns the late-game jobs use are read.
     """
+    shards = list_shards(spark, root)
+
     def one(name, columns):
         schema = schemas.INPUTS[name] if full else schemas.project(schemas.INPUTS[name], columns)
-        return read_csv(spark, root, CSV_FILES[name], schema)
+        return read_csv(spark, shards[name], schema)
 
     return Inputs(
         plays=one("play_by_play", schemas.PLAY_COLUMNS),
