@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import posixpath
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,31 +142,55 @@ def clutch_charts(spark: SparkSession, out_root: str) -> DataFrame:
 # ---------------------------------------------------------------- markers
 
 
-def _marker_path(out_root: str, stage: str) -> str:
-    return posixpath.join(out_root.rstrip("/"), "_stages", stage)
+def _marker_path(out_root: str) -> str:
+    return posixpath.join(out_root.rstrip("/"), "_stages")
+
+
+def _read_markers(spark: SparkSession, out_root: str) -> list:
+    try:
+        return spark.read.schema(MARKER_SCHEMA).json(_marker_path(out_root)).collect()
+    except AnalysisException:
+        return []
+
+
+def write_markers(
+    spark: SparkSession, out_root: str, updates: dict[str, tuple[str, dict | None]], current: list | None = None
+) -> list:
+    """Set the status (and dataset counts) of the stages in ``updates`` in one write.
+
+    The marker table holds a few rows per stage; it is updated and rewritten whole
+    (``current`` are its rows as last written, read from storage when not given).
+    Should the rewrite fail, no stage reads as complete and a restart redoes every
+    stage, which is always safe. Returns the rows written.
+    """
+    rows = _read_markers(spark, out_root) if current is None else current
+    kept = [tuple(r) for r in rows if r[0] not in updates]
+    for stage, (status, counts) in updates.items():
+        kept += [(stage, status, d, n) for d, n in (counts or {}).items()] or [(stage, status, None, None)]
+    spark.createDataFrame(kept, MARKER_SCHEMA).coalesce(1).write.mode("overwrite").json(_marker_path(out_root))
+    return kept
 
 
 def write_marker(spark: SparkSession, out_root: str, stage: str, status: str, counts=None) -> None:
-    """Record ``stage`` as started or complete (with its datasets' row counts)."""
-    rows = [(stage, status, d, n) for d, n in (counts or {}).items()] or [(stage, status, None, None)]
-    spark.createDataFrame(rows, MARKER_SCHEMA).coalesce(1).write.mode("overwrite").json(
-        _marker_path(out_root, stage)
-    )
+    """Record one stage as started or complete (with its datasets' row counts)."""
+    write_markers(spark, out_root, {stage: (status, counts)})
 
 
-def read_marker(spark: SparkSession, out_root: str, stage: str) -> dict | None:
+def read_marker(spark: SparkSession, out_root: str, stage: str, rows: list | None = None) -> dict | None:
     """The stored counts of a complete stage, or None when it is missing or unfinished."""
-    try:
-        rows = spark.read.schema(MARKER_SCHEMA).json(_marker_path(out_root, stage)).collect()
-    except AnalysisException:
-        return None
-    if not rows or any(r["status"] != COMPLETE for r in rows):
+    mine = [r for r in (_read_markers(spark, out_root) if rows is None else rows) if r[0] == stage]
+    if not mine or any(r[1] != COMPLETE for r in mine):
         return None
-    return {r["dataset"]: r["row_count"] for r in rows if r["dataset"] is not None}
+    return {r[2]: r[3] for r in mine if r[2] is not None}
 
 
 def _count_datasets(spark: SparkSession, out_root: str, stage: str) -> dict:
-    return {d: read_table(spark, out_root, d).count() for d in STAGES[stage]}
+    """Row counts of a stage's stored datasets, in one job."""
+    names = STAGES[stage]
+    if not names:
+        return {}
+    counts = [read_table(spark, out_root, d).agg(F.count("*").alias("n")).select(F.lit(d).alias("d"), "n") for d in names]
+    return {r["d"]: r["n"] for r in reduce(DataFrame.unionByName, counts).collect()}
 
 
 # ---------------------------------------------------------------- runs
@@ -209,20 +234,20 @@ def run_all(
     are redone. ``stop_after`` ends the run after the named stage.
     """
     first = 0
+    markers = [tuple(r) for r in _read_markers(spark, out_root)] if resume else []
     if resume:
-        while first < len(STAGE_ORDER) - 1 and read_marker(spark, out_root, STAGE_ORDER[first]) is not None:
+        while first < len(STAGE_ORDER) - 1 and read_marker(spark, out_root, STAGE_ORDER[first], markers) is not None:
             first += 1
     # Every stage that will be (re)done is marked unfinished before any data moves.
-    for stage in STAGE_ORDER[first:]:
-        write_marker(spark, out_root, stage, STARTED)
+    markers = write_markers(spark, out_root, {stage: (STARTED, None) for stage in STAGE_ORDER[first:]}, markers)
     ran = []
     counts: dict[str, int] = {}
     for stage in STAGE_ORDER[:first]:
-        counts.update(read_marker(spark, out_root, stage))
+        counts.update(read_marker(spark, out_root, stage, markers))
     for stage in STAGE_ORDER[first:]:
         run_stage(spark, stage, inputs, out_root)
         stage_counts = _count_datasets(spark, out_root, stage)
-        write_marker(spark, out_root, stage, COMPLETE, stage_counts)
+        markers = write_markers(spark, out_root, {stage: (COMPLETE, stage_counts)}, markers)
         counts.update(stage_counts)
         ran.append(stage)
         if stage == stop_after:
