@@ -138,6 +138,11 @@ def scorer_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leaderboards.scorer_ranks(_rankings(spark, tables_dir))
 
 
+def impact_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clutch impact rating per named player, with its rank."""
+    return leaderboards.impact_score(_rankings(spark, tables_dir))
+
+
 # ------------------------------------------------------------- eras
 
 

@@ -6,11 +6,12 @@ decade; seasons outside 1990-2029 and unreadable codes fall into ``Other/Unknown
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lategame.functions import era, era_order, ratio, season_start_year
 from lategame.functions.seasons import UNKNOWN_ERA
+from lategame.operators.leaderboards import competition_rank
 from lategame.operators.situations import CLOCK_SPLIT_SERIES_SQL, CLUTCH_EVENTS_SQL
 
 SUMMARY_COLUMNS = (
@@ -141,18 +142,8 @@ def era_top_scorers(clutch: DataFrame, n: int = 10) -> DataFrame:
         .groupBy("era", "player_id", "player_name")
         .agg(F.sum("points").alias("era_points"))
     )
-    counts = totals.groupBy("era", "era_points").agg(F.count("*").alias("n"))
-    above = Window.partitionBy("era").orderBy(F.col("era_points").desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranks = counts.select(
-        "era", "era_points", (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).cast("int").alias("era_rank")
-    )
-    # Points are never NULL, so every total finds its rank by equality.
-    return (
-        totals.join(ranks.filter(F.col("era_rank") <= n), on=["era", "era_points"])
-        .select("era", "player_id", "player_name", "era_points", "era_rank")
-    )
+    ranked = competition_rank(totals, "era_points", "era_rank", partition=("era",))
+    return ranked.filter(F.col("era_rank") <= n).select("era", "player_id", "player_name", "era_points", "era_rank")
 
 
 def clutch_charts(split_series: DataFrame, fg_series: DataFrame) -> DataFrame:

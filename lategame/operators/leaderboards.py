@@ -118,25 +118,74 @@ def low_usage_high_efficiency(
     )
 
 
+def competition_rank(df: DataFrame, value: str, name: str, partition: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``name`` = 1 + the number of rows (in the same ``partition``) with a larger ``value``.
+
+    Equal values share a rank and the next rank skips accordingly. The rank is worked
+    out over the distinct values with a running count, then joined back, so only the
+    distinct values of one partition are ever ordered together. Rows whose value is
+    NULL get no rank and are dropped.
+    """
+    keys = list(partition) + [value]
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys).agg(F.count("*").alias("_n"))
+    window = Window.orderBy(F.col(value).desc())
+    if partition:
+        window = Window.partitionBy(*partition).orderBy(F.col(value).desc())
+    above = window.rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select(*keys, (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias(name))
+    return df.join(ranks, on=keys)
+
+
 def scorer_ranks(rankings: DataFrame) -> DataFrame:
     """Every named player's competition rank by clutch points (ties share a rank).
 
-    The rank of a total is 1 + the number of players with strictly more points. It is
-    computed from the distinct totals with a running sum, then joined back. Only named
-    (registered) players are ranked, so the distinct totals are bounded by the size of
-    the player register, not by the number of plays; that short list is the only thing
-    ordered in a single partition.
+    Only named (registered) players are ranked, so the distinct totals are bounded by
+    the size of the player register, not by the number of plays.
     """
-    scored = rankings.filter(F.col("clutch_points").isNotNull()).select(
-        "player_id", "player_name", "clutch_points"
+    scored = rankings.select("player_id", "player_name", "clutch_points")
+    return competition_rank(scored, "clutch_points", "scoring_rank").select(
+        "player_id", "player_name", "clutch_points", "scoring_rank"
     )
-    counts = scored.groupBy("clutch_points").agg(F.count("*").alias("n"))
-    # One row per distinct total; ordered once in a single partition of that small set.
-    above = Window.orderBy(F.col("clutch_points").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.select(
-        "clutch_points", (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).cast("int").alias("scoring_rank")
+
+
+# Weights of the clutch impact rating: a box-score linear rating in the manner of
+# Game Score, over the counters the clutch statistics hold.
+IMPACT_WEIGHTS = {
+    "clutch_points": 1.0,
+    "clutch_fg_make": 0.4,
+    "clutch_fg_attempts": -0.7,
+    "ft_misses": -0.4,
+    "clutch_rebounds": 0.5,
+    "clutch_steals": 1.0,
+    "clutch_assists": 0.7,
+    "clutch_turnovers": -1.0,
+}
+
+
+def impact_score(rankings: DataFrame) -> DataFrame:
+    """Each named player's clutch impact as one number, with its rank.
+
+    ``impact_total`` weighs the clutch box line (``IMPACT_WEIGHTS``; a NULL counter
+    counts as 0); ``impact_score`` is that per clutch game played, so players with
+    few and many clutch games compare on one scale. Ties share a rank.
+    """
+    ft_misses = F.col("clutch_ft_attempts") - F.col("clutch_ft_make")
+    terms = []
+    for col, weight in IMPACT_WEIGHTS.items():
+        c = ft_misses if col == "ft_misses" else F.col(col)
+        terms.append(F.coalesce(c.cast("double"), F.lit(0.0)) * F.lit(weight))
+    total = terms[0]
+    for t in terms[1:]:
+        total = total + t
+    scored = rankings.select(
+        "player_id",
+        "player_name",
+        "clutch_games_played",
+        total.alias("impact_total"),
+    ).withColumn("impact_score", F.when(F.col("clutch_games_played") > 0, F.col("impact_total") / F.col("clutch_games_played")))
+    return competition_rank(scored, "impact_score", "impact_rank").select(
+        "player_id", "player_name", "clutch_games_played", "impact_total", "impact_score", "impact_rank"
     )
-    return scored.join(ranks, on="clutch_points").select("player_id", "player_name", "clutch_points", "scoring_rank")
 
 
 def top_n_sql(source_sql: str, columns, order: str, n: int = 20, where: str = "TRUE") -> str:
