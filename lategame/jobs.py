@@ -9,10 +9,13 @@ what they read back, so the returned frame's lineage starts at the stored files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lategame.operators import approx, breakdowns, cleaning, eras, leaderboards, players, quality, situations, versions
+from lategame.functions import season_start_year
+from lategame.operators import approx, breakdowns, cleaning, eras, features, leaderboards, players, quality
+from lategame.operators import situations, versions
 from lategame.plans import stages
-from lategame.sources.tables import read_input, read_inputs, read_table, work_dir
+from lategame.sources.tables import read_input, read_inputs, read_table, work_dir, write_table
 
 
 def _events(spark: SparkSession, tables_dir: str, null_safe: bool = False) -> DataFrame:
@@ -226,8 +229,6 @@ def resume_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-player statistics stored twice under one name and read back."""
-    from lategame.sources.tables import write_table
-
     out = work_dir(spark, "parquet_roundtrip")
     stats = _stats(spark, tables_dir)
     write_table(stats, out, "player_clutch_stats")
@@ -237,11 +238,6 @@ def parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def season_partitioned_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table stored in one folder per season start year; rows per folder."""
-    from pyspark.sql import functions as F
-
-    from lategame.functions import season_start_year
-    from lategame.sources.tables import write_table
-
     out = work_dir(spark, "season_partitioned_events")
     events = _events(spark, tables_dir).withColumn("season_start_year", season_start_year("season_id"))
     write_table(events, out, "events_by_season", partition_by=["season_start_year"])
@@ -251,18 +247,11 @@ def season_partitioned_events(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def _season_partitioned_events_sql() -> str:
-    from lategame.operators.eras import season_start_year_sql
-    from lategame.operators.features import EVENT_FEATURES_SQL
-
-    return f"""
-SELECT {season_start_year_sql()} AS season_start_year, COUNT(*) AS row_count
-FROM ({EVENT_FEATURES_SQL}) GROUP BY 1
-"""
-
-
 # Reference SQL (DuckDB): rows per season start year of the feature table.
-SEASON_PARTITIONED_EVENTS_SQL = _season_partitioned_events_sql()
+SEASON_PARTITIONED_EVENTS_SQL = f"""
+SELECT {eras.season_start_year_sql()} AS season_start_year, COUNT(*) AS row_count
+FROM ({features.EVENT_FEATURES_SQL}) GROUP BY 1
+"""
 
 
 # ------------------------------------------------------------- variants and breakdowns
@@ -357,10 +346,6 @@ def player_name_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store accepted and quarantined raw plays; return the quarantined ones with a reason."""
-    from pyspark.sql import functions as F
-
-    from lategame.sources.tables import write_table
-
     i = _raw(spark, tables_dir)
     out = work_dir(spark, "quarantine_bad_plays")
     tagged = quality.with_quarantine_reason(i.plays, i.games)

@@ -274,34 +274,20 @@ def manifest_from(spark: SparkSession, out_root: str) -> DataFrame:
     )
 
 
-def _manifest_sql() -> str:
-    from lategame.operators.eras import ERA_BIAS_SUMMARY_SQL
-    from lategame.operators.features import EVENT_FEATURES_SQL
-    from lategame.operators.leaderboards import (
-        HIGH_USAGE_LOW_EFF_SQL,
-        LOW_USAGE_HIGH_EFF_SQL,
-        TOP20_CLUTCH_FG_PCT_SQL,
-        TOP20_CLUTCH_SCORERS_SQL,
-    )
-    from lategame.operators.players import CLUTCH_PLAYER_RANKINGS_SQL, PLAYER_CLUTCH_STATS_SQL
-    from lategame.operators.situations import CLUTCH_EVENTS_SQL
-
-    sources = {
-        "plays_cleaned": EVENT_FEATURES_SQL,
-        "events_clean": EVENT_FEATURES_SQL,
-        "clutch_events": CLUTCH_EVENTS_SQL,
-        "player_clutch_stats": PLAYER_CLUTCH_STATS_SQL,
-        "clutch_player_rankings": CLUTCH_PLAYER_RANKINGS_SQL,
-        "top20_clutch_scorers": TOP20_CLUTCH_SCORERS_SQL,
-        "top20_clutch_fg_pct": TOP20_CLUTCH_FG_PCT_SQL,
-        "high_usage_low_eff": HIGH_USAGE_LOW_EFF_SQL,
-        "low_usage_high_eff": LOW_USAGE_HIGH_EFF_SQL,
-        "era_bias_summary": ERA_BIAS_SUMMARY_SQL,
-    }
-    return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS dataset, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql})" for name, sql in sources.items()
-    )
-
-
 # Reference SQL (DuckDB): the manifest of a complete run over the raw tables.
-MANIFEST_SQL = _manifest_sql()
+_MANIFEST_SOURCES = {
+    "plays_cleaned": features.EVENT_FEATURES_SQL,
+    "events_clean": features.EVENT_FEATURES_SQL,
+    "clutch_events": situations.CLUTCH_EVENTS_SQL,
+    "player_clutch_stats": players.PLAYER_CLUTCH_STATS_SQL,
+    "clutch_player_rankings": players.CLUTCH_PLAYER_RANKINGS_SQL,
+    "top20_clutch_scorers": leaderboards.TOP20_CLUTCH_SCORERS_SQL,
+    "top20_clutch_fg_pct": leaderboards.TOP20_CLUTCH_FG_PCT_SQL,
+    "high_usage_low_eff": leaderboards.HIGH_USAGE_LOW_EFF_SQL,
+    "low_usage_high_eff": leaderboards.LOW_USAGE_HIGH_EFF_SQL,
+    "era_bias_summary": eras.ERA_BIAS_SUMMARY_SQL,
+}
+MANIFEST_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS dataset, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql})"
+    for name, sql in _MANIFEST_SOURCES.items()
+)
