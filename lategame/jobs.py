@@ -303,6 +303,16 @@ def player_clutch_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.player_clutch_share(_events(spark, tables_dir))
 
 
+def clutch_shot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per decade: clutch shots split into threes and twos, with their rates."""
+    return breakdowns.clutch_shot_profile(_events(spark, tables_dir))
+
+
+def player_season_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per named player and season: clutch points and the change since the previous clutch season."""
+    return breakdowns.player_season_trend(breakdowns.season_player_clutch_stats(_clutch(spark, tables_dir)))
+
+
 # ------------------------------------------------------------- data quality
 
 

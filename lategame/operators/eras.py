@@ -119,14 +119,19 @@ def era_summary(clutch: DataFrame) -> DataFrame:
     return with_era_rates(era_totals(clutch))
 
 
+def chronological(summary: DataFrame) -> DataFrame:
+    """Decade rows in time order, ``Other/Unknown`` last (a handful of rows)."""
+    return summary.orderBy(era_order("era"))
+
+
 def era_report(summary: DataFrame) -> DataFrame:
-    """The headline columns of the decade summary."""
-    return summary.select(*REPORT_COLUMNS)
+    """The headline columns of the decade summary, in time order."""
+    return chronological(summary).select(*REPORT_COLUMNS)
 
 
 def era_fg_series(summary: DataFrame) -> DataFrame:
-    """Field-goal rate per decade with its chart position."""
-    return summary.select("era", "fg_pct", era_order("era").alias("era_order"))
+    """Field-goal rate per decade with its chart position, in chart order."""
+    return chronological(summary).select("era", "fg_pct", era_order("era").alias("era_order"))
 
 
 def era_top_scorers(clutch: DataFrame, n: int = 10) -> DataFrame:

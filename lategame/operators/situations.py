@@ -98,9 +98,17 @@ def clock_seconds(plays: DataFrame) -> DataFrame:
     )
 
 
+def filter_clutch(df: DataFrame, rule: ClutchRule = DEFAULT_RULE) -> DataFrame:
+    """Rows of ``df`` (with ``period``, ``score_margin``, ``seconds_left``) that pass ``rule``.
+
+    A NULL in any of the three tests drops the row.
+    """
+    return df.filter(rule.test())
+
+
 def clutch_plays(plays_cleaned: DataFrame, rule: ClutchRule = DEFAULT_RULE) -> DataFrame:
     """Cleaned plays in clutch situations, with ``seconds_left``; repeats are kept."""
-    return with_seconds_left(plays_cleaned).filter(rule.test())
+    return filter_clutch(with_seconds_left(plays_cleaned), rule)
 
 
 def clutch_events(events: DataFrame, rule: ClutchRule = DEFAULT_RULE) -> DataFrame:
@@ -111,8 +119,7 @@ def clutch_events(events: DataFrame, rule: ClutchRule = DEFAULT_RULE) -> DataFra
     no shuffle and never multiplies repeated plays.
     """
     return (
-        with_seconds_left(events)
-        .filter(rule.test())
+        filter_clutch(with_seconds_left(events), rule)
         .select(
             "game_id",
             "season_id",
