@@ -182,20 +182,16 @@ def data_integrity_report(
     player_versions = (
         players.select("person_id", "display_first_last").distinct().groupBy("person_id").agg(F.count("*").alias("v"))
     )
+    play_names = [c for c in CHECKS if c in play_checks.columns]
+    per_play = play_checks.select(
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in play_names]
+    ).unpivot([], play_names, "check", "failing")
     parts = [
-        play_checks.select(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("failing"))
-        for c in (
-            "play_row_repeated",
-            "play_eventnum_null",
-            "play_clock_malformed",
-            "play_margin_malformed",
-            "play_game_missing",
-            "play_player_unregistered",
-        )
+        per_play,
+        _check("play_key_repeated", key_rows, F.sum(F.when(F.col("rows") > 1, F.col("rows")))),
+        _check("game_id_conflicting", game_versions, F.count(F.when(F.col("v") > 1, 1))),
+        _check("player_id_conflicting", player_versions, F.count(F.when(F.col("v") > 1, 1))),
     ]
-    parts.insert(1, _check("play_key_repeated", key_rows, F.sum(F.when(F.col("rows") > 1, F.col("rows")))))
-    parts.append(_check("game_id_conflicting", game_versions, F.count(F.when(F.col("v") > 1, 1))))
-    parts.append(_check("player_id_conflicting", player_versions, F.count(F.when(F.col("v") > 1, 1))))
     return reduce(DataFrame.unionByName, parts)
 
 
