@@ -31,6 +31,23 @@ from lategame.sources.tables import Inputs
 from lategame.streaming.running import PLAYER_PARTIAL, player_partials, player_stats_from_partials
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; resolving a named path needs no Spark job."""
+    try:
+        spark.read.text(path)
+    except AnalysisException:
+        return False
+    return True
+
+
+def _listed(spark: SparkSession, pattern: str) -> list[str]:
+    """Data files matching ``pattern`` (Spark's listing skips hidden files such as ``_SUCCESS``)."""
+    try:
+        return [r["path"] for r in spark.read.format("binaryFile").load(pattern).select("path").collect()]
+    except AnalysisException:
+        return []
+
+
 class _Versions:
     """Numbered versions of one dataset under ``root``.
 
@@ -51,13 +68,13 @@ class _Versions:
         return posixpath.join(self.root, f"{self.name}_v{n:09d}")
 
     def _committed(self) -> int | None:
-        pattern = posixpath.join(self.root, f"{self.name}_v*", "_SUCCESS")
-        try:
-            paths = self.spark.read.format("binaryFile").load(pattern).select("path").collect()
-        except AnalysisException:
-            return None
-        numbers = [int(r["path"].rstrip("/").split("/")[-2].rsplit("_v", 1)[1]) for r in paths]
-        return max(numbers) if numbers else None
+        """The newest version whose write Spark committed, or None."""
+        files = _listed(self.spark, posixpath.join(self.root, f"{self.name}_v*", "*.parquet"))
+        numbers = {int(p.rstrip("/").split("/")[-2].rsplit("_v", 1)[1]) for p in files}
+        for n in sorted(numbers, reverse=True):
+            if _exists(self.spark, posixpath.join(self._path(n), "_SUCCESS")):
+                return n
+        return None
 
     def current(self) -> int | None:
         return self._current
@@ -120,13 +137,58 @@ class PlayerStatsStore:
         return self.spark.read.parquet(self.stats_path)
 
 
+# Block of a play key: the first eight characters of the game id (game kind, season and
+# the hundreds of the game number), so one block holds up to 100 consecutive games.
+BLOCK_CHARS = 8
+_OTHER_BLOCK = "_other"
+
+
+def play_block() -> F.Column:
+    """Storage block of a play: games numbered close together share a block."""
+    prefix = F.substring("game_id", 1, BLOCK_CHARS)
+    return F.coalesce(F.when(prefix.rlike(r"^[0-9A-Za-z]+\z"), prefix), F.lit(_OTHER_BLOCK))
+
+
 class KeyedPlayTable:
-    """A play table keyed by (game_id, eventnum) holding each key's latest version."""
+    """A play table keyed by (game_id, eventnum) holding each key's latest version.
+
+    The table is stored in blocks of consecutive games. A batch of arriving plays
+    mostly concerns a few recent games, so a merge rereads and rewrites only the
+    blocks the batch touches, whatever the size of the table. Each merge writes its
+    blocks into a new numbered version folder; a block's current data is its newest
+    version folder that Spark has committed (``_SUCCESS``), so a failed merge leaves
+    the previous state readable and can simply be applied again.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        schema = versions.to_versions(spark.createDataFrame([], schemas.PLAY_BY_PLAY)).schema
-        self._versions = _Versions(spark, root, "plays_keyed", schema)
+        self.root = root.rstrip("/")
+        self.schema = versions.to_versions(spark.createDataFrame([], schemas.PLAY_BY_PLAY)).schema
+        self._blocks, self._next = self._discover()
+
+    def _version_path(self, n: int) -> str:
+        return posixpath.join(self.root, f"v{n:09d}")
+
+    def _block_path(self, n: int, block: str) -> str:
+        return posixpath.join(self._version_path(n), f"block={block}")
+
+    def _discover(self) -> tuple[dict[str, int], int]:
+        """Current version of every stored block, and the next version number."""
+        def version_of(path: str) -> int:
+            return int(next(seg for seg in path.split("/") if seg.startswith("v") and seg[1:].isdigit())[1:])
+
+        found: dict[int, set[str]] = {}
+        for path in _listed(self.spark, posixpath.join(self.root, "v*", "block=*", "*.parquet")):
+            block = next(seg for seg in path.split("/") if seg.startswith("block="))[len("block="):]
+            found.setdefault(version_of(path), set()).add(block)
+        blocks: dict[str, int] = {}
+        newest = -1
+        for n in sorted(found):
+            if _exists(self.spark, posixpath.join(self._version_path(n), "_SUCCESS")):
+                newest = n
+                for block in found[n]:
+                    blocks[block] = n
+        return blocks, max(found, default=newest) + 1
 
     def merge(self, batch_plays: DataFrame) -> int:
         """Insert new keys of a batch of raw plays and replace older versions.
@@ -134,15 +196,31 @@ class KeyedPlayTable:
         The merge keeps the greatest version per key, so applying a batch twice, or
         batches in any order, yields the same table.
         """
-        incoming = versions.to_versions(batch_plays)
-        cur = self._versions.current()
-        if cur is not None:
-            incoming = self._versions.read(cur).select(*versions.VERSION_COLUMNS).unionByName(incoming)
-        return self._versions.publish(versions.latest_versions(incoming))
+        incoming = versions.to_versions(batch_plays).withColumn("block", play_block())
+        # At most one value per block of 100 games: the blocks this batch touches.
+        touched = [r["block"] for r in incoming.select("block").distinct().collect()]
+        if not touched:
+            return self._next - 1
+        rows = incoming.drop("block")
+        stored = [self._block_path(self._blocks[b], b) for b in touched if b in self._blocks]
+        if stored:
+            rows = self.spark.read.schema(self.schema).parquet(*stored).unionByName(rows)
+        n = self._next
+        (
+            versions.latest_versions(rows)
+            .withColumn("block", play_block())
+            .write.mode("overwrite")
+            .partitionBy("block")
+            .parquet(self._version_path(n))
+        )
+        for b in touched:
+            self._blocks[b] = n
+        self._next = n + 1
+        return n
 
     def table(self) -> DataFrame:
-        cur = self._versions.current()
-        if cur is None:
-            empty = self.spark.createDataFrame([], schemas.PLAY_BY_PLAY)
-            return versions.to_versions(empty)
-        return self._versions.read(cur).select(*versions.VERSION_COLUMNS)
+        """The current keyed table."""
+        paths = [self._block_path(n, b) for b, n in sorted(self._blocks.items())]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*versions.VERSION_COLUMNS)
