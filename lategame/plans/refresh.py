@@ -1,19 +1,19 @@
 """Incremental upkeep of stored results as new plays arrive.
 
 ``PlayerStatsStore`` keeps player clutch statistics current without reprocessing old
-plays. It stores per (player id, player name, game) partial sums; a refresh computes
-the partials of the new plays only, merges them with the stored ones and republishes
-the player table. Partial sums keep SQL semantics under merging (a sum of sums skips
-NULLs and stays NULL only when every part is NULL), and the distinct-game count is
-the number of merged (player, game) rows, so the refreshed table equals a full
+plays. It stores per (player id, player name, game, load) partial sums; a refresh
+computes the partials of the new plays only and republishes the player table from
+the stored partials. Partial sums keep SQL semantics under merging (a sum of sums
+skips NULLs and stays NULL only when every part is NULL), and the distinct-game count
+counts distinct games over the partials, so the refreshed table equals a full
 recomputation.
 
 ``KeyedPlayTable`` merges batches of arriving plays into a table keyed by
 (game_id, eventnum), keeping each key's latest version.
 
-Both write every state as a new numbered version and record the current version
-only after it is fully written, so a failed refresh leaves the previous state intact
-and can simply be run again.
+Both store their rows in blocks of consecutive games (``BlockTable``): an update
+rewrites only the blocks it touches, as a new version that becomes visible once
+Spark has committed it.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ import posixpath
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lategame.operators import situations, versions
+from lategame.operators import players, situations, versions
 from lategame.plans.stages import build_events
 from lategame.sources import schemas
 from lategame.sources.tables import Inputs
@@ -48,97 +49,59 @@ def _listed(spark: SparkSession, pattern: str) -> list[str]:
         return []
 
 
-class _Versions:
-    """Numbered versions of one dataset under ``root``.
-
-    A version counts once Spark has committed it (its ``_SUCCESS`` marker exists), so
-    a write that fails midway is never read; the next publish simply writes the same
-    number again. The current number is looked up once and then tracked in memory,
-    which keeps a merge to a single write job.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, name: str, schema=None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.name = name
-        self.schema = schema
-        self._current = self._committed()
-
-    def _path(self, n: int) -> str:
-        return posixpath.join(self.root, f"{self.name}_v{n:09d}")
-
-    def _committed(self) -> int | None:
-        """The newest version whose write Spark committed, or None."""
-        files = _listed(self.spark, posixpath.join(self.root, f"{self.name}_v*", "*.parquet"))
-        numbers = {int(p.rstrip("/").split("/")[-2].rsplit("_v", 1)[1]) for p in files}
-        for n in sorted(numbers, reverse=True):
-            if _exists(self.spark, posixpath.join(self._path(n), "_SUCCESS")):
-                return n
-        return None
-
-    def current(self) -> int | None:
-        return self._current
-
-    def read(self, n: int) -> DataFrame:
-        reader = self.spark.read.schema(self.schema) if self.schema is not None else self.spark.read
-        return reader.parquet(self._path(n))
-
-    def publish(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version; it becomes current once committed."""
-        n = 0 if self._current is None else self._current + 1
-        df.write.mode("overwrite").parquet(self._path(n))
-        self._current = n
-        return n
+LOAD_PARTIAL = T.StructType(list(PLAYER_PARTIAL.fields) + [T.StructField("load_id", T.StringType())])
+_PARTIAL_KEYS = ("player_id", "player_name", "game_id", "load_id")
+_PARTIAL_SUMS = tuple(players.TOTALS)
 
 
 class PlayerStatsStore:
-    """Stored player clutch statistics that can be refreshed with new plays."""
+    """Stored player clutch statistics that can be refreshed with new plays.
+
+    Each load of plays is reduced to per (player id, player name, game) sums tagged
+    with the load's id and stored as a ``BlockTable``, so a refresh rewrites only the
+    blocks of games its plays touch. Applying a load again replaces its own rows
+    rather than adding to them, so a refresh that failed at any point can simply be
+    run again. The published table is merged from the stored partials, never from
+    earlier plays.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._partials = _Versions(spark, self.root, "player_game_partials", PLAYER_PARTIAL)
+        self._partials = BlockTable(spark, posixpath.join(self.root, "partials"), LOAD_PARTIAL)
 
     @property
     def stats_path(self) -> str:
         return posixpath.join(self.root, "player_clutch_stats")
 
-    def _partials_of(self, inputs: Inputs) -> DataFrame:
-        return player_partials(situations.clutch_events(build_events(inputs)))
-
-    def _republish(self) -> DataFrame:
-        current = self._partials.read(self._partials.current())
-        player_stats_from_partials(current).write.mode("overwrite").parquet(self.stats_path)
-        return self.stats()
-
-    def load(self, inputs: Inputs) -> DataFrame:
+    def load(self, inputs: Inputs, load_id: str = "initial") -> DataFrame:
         """Store the partials and statistics of a first load of plays."""
-        self._partials.publish(self._partials_of(inputs))
-        return self._republish()
+        return self.refresh(inputs, load_id)
 
-    def refresh(self, increment: Inputs) -> DataFrame:
-        """Merge the partials of newly arrived plays into the stored state and republish.
+    def refresh(self, increment: Inputs, load_id: str = "increment") -> DataFrame:
+        """Add the partials of newly arrived plays and republish the statistics.
 
-        Only the new plays are cleaned, joined and reduced; the stored partials are
-        merged by a group-by on (player id, player name, game).
+        Only the new plays are cleaned, joined and reduced; stored partials of the
+        games they touch are merged with them by a group-by.
         """
-        cur = self._partials.current()
-        if cur is None:
-            return self.load(increment)
-        stored = self._partials.read(cur).select(*PLAYER_PARTIAL.fieldNames())
-        fresh = self._partials_of(increment).select(*PLAYER_PARTIAL.fieldNames())
-        keys = ("player_id", "player_name", "game_id")
-        sums = [c for c in PLAYER_PARTIAL.fieldNames() if c not in keys]
-        merged = stored.unionByName(fresh).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-        self._partials.publish(merged)
-        return self._republish()
+        fresh = player_partials(situations.clutch_events(build_events(increment))).withColumn(
+            "load_id", F.lit(load_id)
+        )
+        touched = self._partials.touched(fresh)
+        if touched:
+            rows = self._partials.read(touched).unionByName(fresh.select(*LOAD_PARTIAL.fieldNames()))
+            # One row per key and load: a repeated load brings identical sums.
+            merged = rows.groupBy(*_PARTIAL_KEYS).agg(*[F.max(c).alias(c) for c in _PARTIAL_SUMS])
+            self._partials.replace(merged, touched)
+        player_stats_from_partials(self._partials.read()).write.mode("overwrite").parquet(self.stats_path)
+        return self.stats()
 
     def stats(self) -> DataFrame:
         return self.spark.read.parquet(self.stats_path)
 
 
-# Block of a play key: the first eight characters of the game id (game kind, season and
-# the hundreds of the game number), so one block holds up to 100 consecutive games.
+# Block of a row: the first eight characters of its game id (game kind, season and the
+# hundreds of the game number), so one block holds up to 100 consecutive games.
 BLOCK_CHARS = 8
 _OTHER_BLOCK = "_other"
 
@@ -149,21 +112,20 @@ def play_block() -> F.Column:
     return F.coalesce(F.when(prefix.rlike(r"^[0-9A-Za-z]+\z"), prefix), F.lit(_OTHER_BLOCK))
 
 
-class KeyedPlayTable:
-    """A play table keyed by (game_id, eventnum) holding each key's latest version.
+class BlockTable:
+    """A table stored in blocks of consecutive games, each block replaced as a whole.
 
-    The table is stored in blocks of consecutive games. A batch of arriving plays
-    mostly concerns a few recent games, so a merge rereads and rewrites only the
-    blocks the batch touches, whatever the size of the table. Each merge writes its
+    Arriving data mostly concerns a few recent games, so an update rereads and rewrites
+    only the blocks it touches, whatever the size of the table. Each update writes its
     blocks into a new numbered version folder; a block's current data is its newest
-    version folder that Spark has committed (``_SUCCESS``), so a failed merge leaves
+    version folder that Spark has committed (``_SUCCESS``), so a failed update leaves
     the previous state readable and can simply be applied again.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = versions.to_versions(spark.createDataFrame([], schemas.PLAY_BY_PLAY)).schema
+        self.schema = schema
         self._blocks, self._next = self._discover()
 
     def _version_path(self, n: int) -> str:
@@ -182,45 +144,76 @@ class KeyedPlayTable:
             block = next(seg for seg in path.split("/") if seg.startswith("block="))[len("block="):]
             found.setdefault(version_of(path), set()).add(block)
         blocks: dict[str, int] = {}
-        newest = -1
         for n in sorted(found):
             if _exists(self.spark, posixpath.join(self._version_path(n), "_SUCCESS")):
-                newest = n
                 for block in found[n]:
                     blocks[block] = n
-        return blocks, max(found, default=newest) + 1
+        return blocks, max(found, default=-1) + 1
 
-    def merge(self, batch_plays: DataFrame) -> int:
-        """Insert new keys of a batch of raw plays and replace older versions.
+    @property
+    def blocks(self) -> dict[str, int]:
+        return dict(self._blocks)
 
-        The merge keeps the greatest version per key, so applying a batch twice, or
-        batches in any order, yields the same table.
-        """
-        incoming = versions.to_versions(batch_plays).withColumn("block", play_block())
-        # At most one value per block of 100 games: the blocks this batch touches.
-        touched = [r["block"] for r in incoming.select("block").distinct().collect()]
-        if not touched:
-            return self._next - 1
-        rows = incoming.drop("block")
-        stored = [self._block_path(self._blocks[b], b) for b in touched if b in self._blocks]
-        if stored:
-            rows = self.spark.read.schema(self.schema).parquet(*stored).unionByName(rows)
+    def touched(self, rows: DataFrame) -> list[str]:
+        """The blocks of ``rows`` (at most one value per block of 100 games)."""
+        return [r["block"] for r in rows.select(play_block().alias("block")).distinct().collect()]
+
+    def read(self, blocks=None) -> DataFrame:
+        """The current rows of ``blocks`` (all blocks when None)."""
+        chosen = sorted(self._blocks) if blocks is None else [b for b in blocks if b in self._blocks]
+        paths = [self._block_path(self._blocks[b], b) for b in chosen]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
+
+    def replace(self, rows: DataFrame, blocks: list[str]) -> int:
+        """Store ``rows`` as the new content of ``blocks`` (rows must lie in those blocks)."""
         n = self._next
         (
-            versions.latest_versions(rows)
+            rows.select(*self.schema.fieldNames())
             .withColumn("block", play_block())
             .write.mode("overwrite")
             .partitionBy("block")
             .parquet(self._version_path(n))
         )
-        for b in touched:
+        for b in blocks:
             self._blocks[b] = n
         self._next = n + 1
         return n
 
+
+class KeyedPlayTable:
+    """A play table keyed by (game_id, eventnum) holding each key's latest version.
+
+    Stored as a ``BlockTable``: a merge rereads and rewrites only the blocks of games
+    its batch touches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        schema = versions.to_versions(spark.createDataFrame([], schemas.PLAY_BY_PLAY)).schema
+        self._store = BlockTable(spark, root, schema)
+
+    @property
+    def _blocks(self) -> dict[str, int]:
+        return self._store.blocks
+
+    @property
+    def schema(self):
+        return self._store.schema
+
+    def merge(self, batch_plays: DataFrame) -> int:
+        """Insert new keys of a batch of raw plays and replace older versions.
+
+        The merge keeps the greatest version per key, so applying a batch twice, or
+        batches in any order, yields the same table.
+        """
+        incoming = versions.to_versions(batch_plays)
+        touched = self._store.touched(incoming)
+        if not touched:
+            return -1
+        rows = self._store.read(touched).unionByName(incoming)
+        return self._store.replace(versions.latest_versions(rows), touched)
+
     def table(self) -> DataFrame:
         """The current keyed table."""
-        paths = [self._block_path(n, b) for b, n in sorted(self._blocks.items())]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*versions.VERSION_COLUMNS)
+        return self._store.read().select(*versions.VERSION_COLUMNS)

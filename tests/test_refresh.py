@@ -82,3 +82,14 @@ def test_an_uncommitted_version_is_ignored(spark):
     reopened = KeyedPlayTable(spark, root)
     assert reopened._blocks[block] == table._blocks[block]
     assert normalise(reopened.table().collect()) == want
+
+
+def test_applying_a_load_twice_changes_nothing(spark):
+    i = read_inputs(spark, tables_dir(SCALE), full=True)
+    cut = i.plays.agg(F.median(F.unix_micros("ingested_at"))).first()[0]
+    early = F.unix_micros("ingested_at") < F.lit(cut)
+    store = PlayerStatsStore(spark, _root())
+    store.load(Inputs(i.plays.filter(early), i.games, i.players), load_id="a")
+    store.refresh(Inputs(i.plays.filter(~early), i.games, i.players), load_id="b")
+    again = store.refresh(Inputs(i.plays.filter(~early), i.games, i.players), load_id="b")
+    assert normalise(again.collect()) == normalise(jobs.player_clutch_stats(spark, tables_dir(SCALE)).collect())
