@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import posixpath
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ from pyspark.errors import AnalysisException
 
 from lategame.operators import cleaning, eras, features, leaderboards, margins, players, situations
 from lategame.operators.joins import decide_broadcast
-from lategame.sources.tables import Inputs, read_table, write_table
+from lategame.sources.tables import Inputs, read_table, write_counted
 
 PLAYS_CLEANED_COLUMNS = cleaning.PLAY_OUTPUT + (
     "season_id",
@@ -90,44 +89,46 @@ def build_events(inputs: Inputs, null_safe: bool = False, carry_margin: bool = F
 # ---------------------------------------------------------------- stages
 
 
-def data_setup(spark: SparkSession, inputs: Inputs, out_root: str) -> DataFrame:
+def data_setup(spark: SparkSession, inputs: Inputs, out_root: str) -> dict:
     """Stage 1: store ``events_clean`` (31 columns) and ``plays_cleaned`` (its first 18).
 
     The feature table is computed once; the play table is a column projection of the
-    stored features, read back column-pruned.
+    stored features, read back column-pruned. Returns the stored row counts.
     """
-    write_table(build_events(inputs), out_root, "events_clean")
+    counts = {"events_clean": write_counted(build_events(inputs), out_root, "events_clean")}
     events = read_table(spark, out_root, "events_clean")
-    write_table(events.select(*PLAYS_CLEANED_COLUMNS), out_root, "plays_cleaned")
-    return events
+    counts["plays_cleaned"] = write_counted(events.select(*PLAYS_CLEANED_COLUMNS), out_root, "plays_cleaned")
+    return counts
 
 
-def clutch_engineering(spark: SparkSession, out_root: str, rule=situations.DEFAULT_RULE) -> DataFrame:
+def clutch_engineering(spark: SparkSession, out_root: str, rule=situations.DEFAULT_RULE) -> dict:
     """Stage 2: store the clutch events of the stored feature table."""
     events = read_table(spark, out_root, "events_clean")
-    write_table(situations.clutch_events(events, rule), out_root, "clutch_events")
-    return read_table(spark, out_root, "clutch_events")
+    return {"clutch_events": write_counted(situations.clutch_events(events, rule), out_root, "clutch_events")}
 
 
-def player_clutch_stats(spark: SparkSession, out_root: str) -> DataFrame:
+def player_clutch_stats(spark: SparkSession, out_root: str) -> dict:
     """Stage 3: store per-player clutch statistics."""
     clutch = read_table(spark, out_root, "clutch_events")
-    write_table(players.player_stats(clutch), out_root, "player_clutch_stats")
-    return read_table(spark, out_root, "player_clutch_stats")
+    return {"player_clutch_stats": write_counted(players.player_stats(clutch), out_root, "player_clutch_stats")}
 
 
-def rankings_era_analysis(spark: SparkSession, out_root: str) -> DataFrame:
+def rankings_era_analysis(spark: SparkSession, out_root: str) -> dict:
     """Stage 4: store the rankings table, the four leaderboards and the decade summary."""
     stats = read_table(spark, out_root, "player_clutch_stats")
-    write_table(players.player_rankings(stats), out_root, "clutch_player_rankings")
+    counts = {"clutch_player_rankings": write_counted(players.player_rankings(stats), out_root, "clutch_player_rankings")}
     rankings = read_table(spark, out_root, "clutch_player_rankings")
-    write_table(leaderboards.top_scorers(rankings), out_root, "top20_clutch_scorers")
-    write_table(leaderboards.top_fg_pct(rankings), out_root, "top20_clutch_fg_pct")
-    write_table(leaderboards.high_usage_low_efficiency(rankings), out_root, "high_usage_low_eff")
-    write_table(leaderboards.low_usage_high_efficiency(rankings), out_root, "low_usage_high_eff")
+    boards = {
+        "top20_clutch_scorers": leaderboards.top_scorers(rankings),
+        "top20_clutch_fg_pct": leaderboards.top_fg_pct(rankings),
+        "high_usage_low_eff": leaderboards.high_usage_low_efficiency(rankings),
+        "low_usage_high_eff": leaderboards.low_usage_high_efficiency(rankings),
+    }
+    for name, board in boards.items():
+        counts[name] = write_counted(board, out_root, name)
     clutch = read_table(spark, out_root, "clutch_events")
-    write_table(eras.era_summary(clutch), out_root, "era_bias_summary")
-    return rankings
+    counts["era_bias_summary"] = write_counted(eras.era_summary(clutch), out_root, "era_bias_summary")
+    return counts
 
 
 def clutch_charts(spark: SparkSession, out_root: str) -> DataFrame:
@@ -184,15 +185,6 @@ def read_marker(spark: SparkSession, out_root: str, stage: str, rows: list | Non
     return {r[2]: r[3] for r in mine if r[2] is not None}
 
 
-def _count_datasets(spark: SparkSession, out_root: str, stage: str) -> dict:
-    """Row counts of a stage's stored datasets, in one job."""
-    names = STAGES[stage]
-    if not names:
-        return {}
-    counts = [read_table(spark, out_root, d).agg(F.count("*").alias("n")).select(F.lit(d).alias("d"), "n") for d in names]
-    return {r["d"]: r["n"] for r in reduce(DataFrame.unionByName, counts).collect()}
-
-
 # ---------------------------------------------------------------- runs
 
 
@@ -205,19 +197,19 @@ class RunResult:
     ran: tuple[str, ...]
 
 
-def run_stage(spark: SparkSession, stage: str, inputs: Inputs, out_root: str) -> None:
+def run_stage(spark: SparkSession, stage: str, inputs: Inputs, out_root: str) -> dict:
+    """Run one stage; returns the row counts of the datasets it stored."""
     if stage == "data_setup":
-        data_setup(spark, inputs, out_root)
-    elif stage == "clutch_engineering":
-        clutch_engineering(spark, out_root)
-    elif stage == "player_clutch_stats":
-        player_clutch_stats(spark, out_root)
-    elif stage == "rankings_era_analysis":
-        rankings_era_analysis(spark, out_root)
-    elif stage == "clutch_charts":
-        pass
-    else:
-        raise ValueError(f"unknown stage {stage}")
+        return data_setup(spark, inputs, out_root)
+    if stage == "clutch_engineering":
+        return clutch_engineering(spark, out_root)
+    if stage == "player_clutch_stats":
+        return player_clutch_stats(spark, out_root)
+    if stage == "rankings_era_analysis":
+        return rankings_era_analysis(spark, out_root)
+    if stage == "clutch_charts":
+        return {}
+    raise ValueError(f"unknown stage {stage}")
 
 
 def run_all(
@@ -234,19 +226,21 @@ def run_all(
     are redone. ``stop_after`` ends the run after the named stage.
     """
     first = 0
-    markers = [tuple(r) for r in _read_markers(spark, out_root)] if resume else []
+    markers = [tuple(r) for r in _read_markers(spark, out_root)]
     if resume:
         while first < len(STAGE_ORDER) - 1 and read_marker(spark, out_root, STAGE_ORDER[first], markers) is not None:
             first += 1
-    # Every stage that will be (re)done is marked unfinished before any data moves.
-    markers = write_markers(spark, out_root, {stage: (STARTED, None) for stage in STAGE_ORDER[first:]}, markers)
+    # Every stage that will be redone and still reads as complete is marked unfinished
+    # before any data moves; a stage without a complete marker needs no such write.
+    redo = {s: (STARTED, None) for s in STAGE_ORDER[first:] if read_marker(spark, out_root, s, markers) is not None}
+    if redo:
+        markers = write_markers(spark, out_root, redo, markers)
     ran = []
     counts: dict[str, int] = {}
     for stage in STAGE_ORDER[:first]:
         counts.update(read_marker(spark, out_root, stage, markers))
     for stage in STAGE_ORDER[first:]:
-        run_stage(spark, stage, inputs, out_root)
-        stage_counts = _count_datasets(spark, out_root, stage)
+        stage_counts = run_stage(spark, stage, inputs, out_root)
         markers = write_markers(spark, out_root, {stage: (COMPLETE, stage_counts)}, markers)
         counts.update(stage_counts)
         ran.append(stage)

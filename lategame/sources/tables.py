@@ -6,7 +6,7 @@ import posixpath
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lategame.sources import schemas
@@ -83,6 +83,17 @@ def write_table(df: DataFrame, root: str, name: str, partition_by=None) -> str:
     return path
 
 
+def write_counted(df: DataFrame, root: str, name: str) -> int:
+    """``write_table`` that also returns the number of rows written.
+
+    The count is observed inside the write job itself, so it costs no second pass.
+    """
+    observation = Observation(f"rows_of_{name}")
+    write_table(df.observe(observation, F.count(F.lit(1)).alias("rows")), root, name)
+    # A frame without partitions reports no metrics: it wrote no rows.
+    return int(observation.get.get("rows", 0))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate data: ``spark.checkpoint.dir``.
 
