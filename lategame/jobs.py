@@ -15,7 +15,8 @@ from lategame.functions import season_start_year
 from lategame.operators import approx, breakdowns, cleaning, eras, features, leaderboards, players, quality
 from lategame.operators import situations, versions
 from lategame.plans import stages
-from lategame.sources.tables import read_input, read_inputs, read_table, work_dir, write_table
+from lategame.sources import schemas
+from lategame.sources.tables import Inputs, read_input, read_inputs, read_table, work_dir, write_table
 
 
 def _events(spark: SparkSession, tables_dir: str, null_safe: bool = False) -> DataFrame:
@@ -313,6 +314,15 @@ def player_season_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.player_season_trend(breakdowns.season_player_clutch_stats(_clutch(spark, tables_dir)))
 
 
+def clutch_win_loss_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per named player: clutch scoring and shooting in games their team won and lost."""
+    inputs = read_inputs(spark, tables_dir)
+    plays = read_input(spark, tables_dir, "play_by_play", schemas.PLAY_COLUMNS + ("player1_team_id",))
+    games = read_input(spark, tables_dir, "game", ("game_id", "team_id_home", "team_id_away", "wl_home"))
+    events = stages.build_events(Inputs(plays, inputs.games, inputs.players), keep=("player1_team_id",))
+    return breakdowns.clutch_win_loss_split(events, games)
+
+
 # ------------------------------------------------------------- data quality
 
 

@@ -136,10 +136,7 @@ CLEAN_PLAYS_SQL = clean_plays_sql()
 def plays_with_games_sql(clean_sql: str) -> str:
     """Reference SQL joining the cleaned plays of ``clean_sql`` to the cleaned games."""
     return f"""
-SELECT p.game_id, p.eventnum, p.eventmsgtype, p.eventmsgactiontype, p.period, p.time_remaining,
-       p.score_margin, p.person1type, p.player1_id, p.player2_id, p.player3_id,
-       p.homedescription, p.visitordescription,
-       g.season_id, g.game_date, g.team_id_home, g.team_id_away
+SELECT p.*, g.season_id, g.game_date, g.team_id_home, g.team_id_away
 FROM ({clean_sql}) p JOIN ({CLEAN_GAMES_SQL}) g ON p.game_id = g.game_id
 """
 

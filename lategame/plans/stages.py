@@ -67,17 +67,21 @@ MARKER_SCHEMA = T.StructType(
 STARTED, COMPLETE = "started", "complete"
 
 
-def build_events(inputs: Inputs, null_safe: bool = False, carry_margin: bool = False) -> DataFrame:
+def build_events(inputs: Inputs, null_safe: bool = False, carry_margin: bool = False, keep=()) -> DataFrame:
     """Clean the raw inputs, join them and derive the event features.
 
     Both registers are broadcast only when a count shows them small; otherwise the
     joins shuffle and adaptive execution may still pick a broadcast at run time.
     ``null_safe`` reads NULL texts as "no marker"; ``carry_margin`` gives plays
-    without a stated margin their game's last known margin instead of a tie.
+    without a stated margin their game's last known margin instead of a tie; ``keep``
+    names raw play columns to carry along after the thirteen cleaned ones.
     """
     games = cleaning.clean_games(inputs.games)
     roster = cleaning.clean_players(inputs.players)
-    plays = margins.clean_plays_carried(inputs.plays) if carry_margin else cleaning.clean_plays(inputs.plays)
+    if carry_margin:
+        plays = margins.clean_plays_carried(inputs.plays)
+    else:
+        plays = cleaning.clean_plays(inputs.plays, keep=keep)
     cleaned = cleaning.attach_players(
         cleaning.attach_games(plays, games, decide_broadcast(games)),
         roster,
