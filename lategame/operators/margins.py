@@ -4,8 +4,8 @@ The feed states a margin only on scoring plays; by default every other play read
 a tie and so always passes the close-game test. ``carried_margins`` instead gives a
 play without a stated margin the margin of the latest earlier position of its game,
 positions ordered by (period, eventnum). The running "last known" value is computed
-over the distinct positions of each game (a few hundred per game, however often the
-feed repeats a play) and joined back to the plays.
+over the distinct positions of each game (repeated plays collapse to one position)
+in two levels, and joined back to the plays.
 """
 
 from __future__ import annotations
@@ -19,22 +19,48 @@ from lategame.operators import cleaning, features, situations
 POSITION = ("game_id", "period", "eventnum")
 
 
-def carried_margins(plays: DataFrame) -> DataFrame:
+# Play numbers per chunk of the two-level running scan below.
+CHUNK = 1024
+
+
+def carried_margins(plays: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """Raw plays with ``score_margin`` = stated margin, else the carried one, else 0.
 
     At a position whose rows state different margins, the largest is carried. Plays
     with a NULL period or eventnum have no position and keep 0 when they state none.
+
+    The "last known margin before this position" is a running scan over each game's
+    positions, done in two levels so that no game has to be ordered in one task: a
+    running window inside chunks of ``chunk`` consecutive play numbers, then a running
+    window over the per-chunk summaries (one row per chunk), combined by a join.
     """
     stated = plays.withColumn("_known", known_margin("scoremargin"))
-    positioned = stated.filter(F.col("period").isNotNull() & F.col("eventnum").isNotNull())
-    per_position = positioned.groupBy(*POSITION).agg(F.max("_known").alias("_pos_margin"))
-    earlier = (
-        Window.partitionBy("game_id")
-        .orderBy("period", "eventnum")
+    positions = (
+        stated.filter(F.col("period").isNotNull() & F.col("eventnum").isNotNull())
+        .groupBy(*POSITION)
+        .agg(F.max("_known").alias("_pos_margin"))
+        .withColumn("_chunk", F.floor(F.col("eventnum") / chunk))
+    )
+    in_chunk = (
+        Window.partitionBy("game_id", "period", "_chunk")
+        .orderBy("eventnum")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    carried = per_position.select(
-        *POSITION, F.last("_pos_margin", ignorenulls=True).over(earlier).alias("_carried")
+    chunk_last = positions.groupBy("game_id", "period", "_chunk").agg(
+        F.max(F.when(F.col("_pos_margin").isNotNull(), F.struct("eventnum", "_pos_margin")))
+        .getField("_pos_margin")
+        .alias("_chunk_last")
+    )
+    earlier_chunks = (
+        Window.partitionBy("game_id").orderBy("period", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    chunk_carry = chunk_last.select(
+        "game_id", "period", "_chunk", F.last("_chunk_last", ignorenulls=True).over(earlier_chunks).alias("_before")
+    )
+    carried = (
+        positions.withColumn("_within", F.last("_pos_margin", ignorenulls=True).over(in_chunk))
+        .join(chunk_carry, on=["game_id", "period", "_chunk"])
+        .select(*POSITION, F.coalesce("_within", "_before").alias("_carried"))
     )
     return (
         stated.join(carried, on=list(POSITION), how="left")

@@ -139,3 +139,21 @@ def test_statistics_do_not_depend_on_partitioning(spark, partitions):
     ).withColumn("turnover", F.col("turnover").cast("int"))
     base = sorted(map(tuple, players.player_stats(clutch.coalesce(1)).collect()))
     assert sorted(map(tuple, players.player_stats(clutch.repartition(partitions)).collect())) == base
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 1024])
+def test_carried_margin_crosses_chunks_and_periods(spark, chunk):
+    from lategame.operators.margins import carried_margins
+
+    rows = [
+        ("g", 1, 1, "3"), ("g", 1, 2, None), ("g", 1, 3, None), ("g", 2, 1, None), ("g", 2, 2, "-2"),
+        ("g", 2, 2, "4"), ("g", 2, 3, ""), ("g", 3, 9, None), ("h", 1, 1, None), ("g", None, 5, None),
+    ]
+    df = spark.createDataFrame(rows, "game_id string, period int, eventnum int, scoremargin string")
+    got = {(r["game_id"], r["period"], r["eventnum"], r["scoremargin"]): r["score_margin"]
+           for r in carried_margins(df, chunk=chunk).collect()}
+    assert got == {
+        ("g", 1, 1, "3"): 3, ("g", 1, 2, None): 3, ("g", 1, 3, None): 3, ("g", 2, 1, None): 3,
+        ("g", 2, 2, "-2"): -2, ("g", 2, 2, "4"): 4, ("g", 2, 3, ""): 4, ("g", 3, 9, None): 4,
+        ("h", 1, 1, None): 0, ("g", None, 5, None): 0,
+    }
