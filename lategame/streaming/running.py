@@ -312,10 +312,18 @@ def run_dedup_plays(spark: SparkSession, feed_dir: str, out_root: str, max_files
 # ---------------------------------------------------------------- event time
 
 
+# Wall-clock hours before this belong to a game that started the evening before.
+NEXT_DAY_BEFORE_HOUR = 6
+
+
 def event_time() -> F.Column:
-    """Local wall-clock time of a play: its game's date plus ``wctimestring`` (``9:41 PM``)."""
+    """Local wall-clock time of a play: its game's date plus ``wctimestring`` (``9:41 PM``).
+
+    Late games run past midnight, so a wall clock before 6 AM is read as the next day.
+    """
     text = F.concat_ws(" ", F.date_format("game_date", "yyyy-MM-dd"), F.upper(F.trim("wctimestring")))
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd h:mm a"))
+    stamp = F.try_to_timestamp(text, F.lit("yyyy-MM-dd h:mm a"))
+    return F.when(F.hour(stamp) < NEXT_DAY_BEFORE_HOUR, stamp + F.expr("INTERVAL 1 DAY")).otherwise(stamp)
 
 
 def run_event_time_counts(

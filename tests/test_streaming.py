@@ -130,3 +130,12 @@ def test_dedup_stream_restart(spark):
     got = _restart(spark, lambda src, out: running.run_dedup_plays(spark, src, out, 1))
     raw = spark.read.parquet(table_path(tables_dir(SCALE), "play_by_play"))
     assert got.count() == raw.distinct().count()
+
+
+def test_event_time_rolls_past_midnight_to_the_next_day(spark):
+    df = spark.createDataFrame(
+        [("2020-01-05", "11:58 PM"), ("2020-01-05", "12:03 AM"), ("2020-01-05", " 7:30 pm"), ("2020-01-05", "bad")],
+        "game_date string, wctimestring string",
+    ).withColumn("game_date", F.to_date("game_date"))
+    got = [r[0] for r in df.select(running.event_time().cast("string")).collect()]
+    assert got == ["2020-01-05 23:58:00", "2020-01-06 00:03:00", "2020-01-05 19:30:00", None]
