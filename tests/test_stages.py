@@ -5,10 +5,12 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, normalise, tables_dir
+from lategame.functions import season_start_year
 from lategame.plans import stages
-from lategame.sources.tables import read_inputs, read_table
+from lategame.sources.tables import read_inputs, read_table, table_path, write_table
 
 SCALE = "odd"
 
@@ -88,3 +90,13 @@ def test_a_failing_stage_stops_the_run(spark, inputs, monkeypatch):
     assert stages.read_marker(spark, out, "clutch_engineering") is not None
     for later in ("player_clutch_stats", "rankings_era_analysis"):
         assert stages.read_marker(spark, out, later) is None
+
+
+def test_one_season_partition_reads_back_alone(spark, inputs):
+    out = _out()
+    events = stages.build_events(inputs).withColumn("season_start_year", season_start_year("season_id"))
+    write_table(events, out, "events_by_season", partition_by=["season_start_year"])
+    year = events.filter(F.col("season_start_year").isNotNull()).select("season_start_year").first()[0]
+    alone = spark.read.parquet(f"{table_path(out, 'events_by_season')}/season_start_year={year}")
+    want = events.filter(F.col("season_start_year") == year).drop("season_start_year")
+    assert normalise(alone.collect()) == normalise(want.collect())
