@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import normalise, tables_dir
@@ -63,11 +66,6 @@ def test_a_reopened_store_continues_from_its_committed_state(spark):
 
 
 def test_an_uncommitted_version_is_ignored(spark):
-    import os
-
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
     plays = read_inputs(spark, tables_dir(SCALE), full=True).plays.filter(F.col("eventnum").isNotNull())
     root = _root()
     table = KeyedPlayTable(spark, root)
