@@ -11,16 +11,15 @@ recomputation.
 ``KeyedPlayTable`` merges batches of arriving plays into a table keyed by
 (game_id, eventnum), keeping each key's latest version.
 
-Both store their rows in blocks of consecutive games (``BlockTable``): an update
-rewrites only the blocks it touches, as a new version that becomes visible once
-Spark has committed it.
+Both store their rows in blocks of consecutive games
+(``lategame.sources.blocks.BlockTable``): an update rewrites only the blocks it
+touches, as a new version that becomes visible once Spark has committed it.
 """
 
 from __future__ import annotations
 
 import posixpath
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,27 +27,11 @@ from pyspark.sql import types as T
 from lategame.operators import players, situations, versions
 from lategame.plans.stages import build_events
 from lategame.sources import schemas
+from lategame.sources.blocks import BlockTable
 from lategame.sources.tables import Inputs
 from lategame.streaming.running import PLAYER_PARTIAL, player_partials, player_stats_from_partials
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists; resolving a named path needs no Spark job."""
-    try:
-        spark.read.text(path)
-    except AnalysisException:
-        return False
-    return True
-
-
-def _listed(spark: SparkSession, pattern: str) -> list[str]:
-    """Data files matching ``pattern`` (Spark's listing skips hidden files such as ``_SUCCESS``)."""
-    try:
-        return [r["path"] for r in spark.read.format("binaryFile").load(pattern).select("path").collect()]
-    except AnalysisException:
-        return []
-
-
 LOAD_PARTIAL = T.StructType(list(PLAYER_PARTIAL.fields) + [T.StructField("load_id", T.StringType())])
 _PARTIAL_KEYS = ("player_id", "player_name", "game_id", "load_id")
 _PARTIAL_SUMS = tuple(players.TOTALS)
@@ -100,88 +83,6 @@ class PlayerStatsStore:
         return self.spark.read.parquet(self.stats_path)
 
 
-# Block of a row: the first eight characters of its game id (game kind, season and the
-# hundreds of the game number), so one block holds up to 100 consecutive games.
-BLOCK_CHARS = 8
-_OTHER_BLOCK = "_other"
-
-
-def play_block() -> F.Column:
-    """Storage block of a play: games numbered close together share a block."""
-    prefix = F.substring("game_id", 1, BLOCK_CHARS)
-    return F.coalesce(F.when(prefix.rlike(r"^[0-9A-Za-z]+\z"), prefix), F.lit(_OTHER_BLOCK))
-
-
-class BlockTable:
-    """A table stored in blocks of consecutive games, each block replaced as a whole.
-
-    Arriving data mostly concerns a few recent games, so an update rereads and rewrites
-    only the blocks it touches, whatever the size of the table. Each update writes its
-    blocks into a new numbered version folder; a block's current data is its newest
-    version folder that Spark has committed (``_SUCCESS``), so a failed update leaves
-    the previous state readable and can simply be applied again.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self._blocks, self._next = self._discover()
-
-    def _version_path(self, n: int) -> str:
-        return posixpath.join(self.root, f"v{n:09d}")
-
-    def _block_path(self, n: int, block: str) -> str:
-        return posixpath.join(self._version_path(n), f"block={block}")
-
-    def _discover(self) -> tuple[dict[str, int], int]:
-        """Current version of every stored block, and the next version number."""
-        def version_of(path: str) -> int:
-            return int(next(seg for seg in path.split("/") if seg.startswith("v") and seg[1:].isdigit())[1:])
-
-        found: dict[int, set[str]] = {}
-        for path in _listed(self.spark, posixpath.join(self.root, "v*", "block=*", "*.parquet")):
-            block = next(seg for seg in path.split("/") if seg.startswith("block="))[len("block="):]
-            found.setdefault(version_of(path), set()).add(block)
-        blocks: dict[str, int] = {}
-        for n in sorted(found):
-            if _exists(self.spark, posixpath.join(self._version_path(n), "_SUCCESS")):
-                for block in found[n]:
-                    blocks[block] = n
-        return blocks, max(found, default=-1) + 1
-
-    @property
-    def blocks(self) -> dict[str, int]:
-        return dict(self._blocks)
-
-    def touched(self, rows: DataFrame) -> list[str]:
-        """The blocks of ``rows`` (at most one value per block of 100 games)."""
-        return [r["block"] for r in rows.select(play_block().alias("block")).distinct().collect()]
-
-    def read(self, blocks=None) -> DataFrame:
-        """The current rows of ``blocks`` (all blocks when None)."""
-        chosen = sorted(self._blocks) if blocks is None else [b for b in blocks if b in self._blocks]
-        paths = [self._block_path(self._blocks[b], b) for b in chosen]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
-
-    def replace(self, rows: DataFrame, blocks: list[str]) -> int:
-        """Store ``rows`` as the new content of ``blocks`` (rows must lie in those blocks)."""
-        n = self._next
-        (
-            rows.select(*self.schema.fieldNames())
-            .withColumn("block", play_block())
-            .write.mode("overwrite")
-            .partitionBy("block")
-            .parquet(self._version_path(n))
-        )
-        for b in blocks:
-            self._blocks[b] = n
-        self._next = n + 1
-        return n
-
-
 class KeyedPlayTable:
     """A play table keyed by (game_id, eventnum) holding each key's latest version.
 

@@ -1,0 +1,132 @@
+"""Tables stored in blocks, each block replaced as a whole by numbered versions.
+
+A block is a slice of a table chosen by a column expression, by default the first
+eight characters of the game id (game kind, season and the hundreds of the game
+number), so one block holds up to 100 consecutive games. Arriving data mostly
+concerns a few recent games, so an update rereads and rewrites only the blocks it
+touches, whatever the size of the table.
+
+Each update writes its blocks into a version folder ``v<number>``. A version counts
+once Spark has committed it (``_SUCCESS``), so a failed update leaves the previous
+state readable. Earlier versions are kept, so an update can also be redone from the
+state before a given version, which makes replayed stream batches harmless.
+"""
+
+from __future__ import annotations
+
+import posixpath
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BLOCK_CHARS = 8
+_OTHER_BLOCK = "_other"
+
+
+def play_block() -> Column:
+    """Storage block of a row with a ``game_id``: games numbered close together share a block."""
+    prefix = F.substring("game_id", 1, BLOCK_CHARS)
+    return F.coalesce(F.when(prefix.rlike(r"^[0-9A-Za-z]+\z"), prefix), F.lit(_OTHER_BLOCK))
+
+
+def single_block() -> Column:
+    """One block holding the whole table, for small tables replaced at every update."""
+    return F.lit("all")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; resolving a named path needs no Spark job."""
+    try:
+        spark.read.text(path)
+    except AnalysisException:
+        return False
+    return True
+
+
+def list_data_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Data files matching ``pattern`` (Spark's listing skips hidden files such as ``_SUCCESS``)."""
+    try:
+        return [r["path"] for r in spark.read.format("binaryFile").load(pattern).select("path").collect()]
+    except AnalysisException:
+        return []
+
+
+class BlockTable:
+    """A table stored in blocks, each block replaced as a whole by numbered versions."""
+
+    def __init__(self, spark: SparkSession, root: str, schema, block: Callable[[], Column] = play_block):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.block = block
+        self._versions, self._next = self._discover()
+
+    def _version_path(self, n: int) -> str:
+        return posixpath.join(self.root, f"v{n:09d}")
+
+    def _block_path(self, n: int, block: str) -> str:
+        return posixpath.join(self._version_path(n), f"block={block}")
+
+    def _discover(self) -> tuple[dict[str, list[int]], int]:
+        """Committed versions of every stored block, and the next version number."""
+        def version_of(path: str) -> int:
+            return int(next(seg for seg in path.split("/") if seg.startswith("v") and seg[1:].isdigit())[1:])
+
+        found: dict[int, set[str]] = {}
+        for path in list_data_files(self.spark, posixpath.join(self.root, "v*", "block=*", "*.parquet")):
+            block = next(seg for seg in path.split("/") if seg.startswith("block="))[len("block="):]
+            found.setdefault(version_of(path), set()).add(block)
+        versions: dict[str, list[int]] = {}
+        for n in sorted(found):
+            if path_exists(self.spark, posixpath.join(self._version_path(n), "_SUCCESS")):
+                for block in found[n]:
+                    versions.setdefault(block, []).append(n)
+        return versions, max(found, default=-1) + 1
+
+    def _current(self, block: str, before: int | None) -> int | None:
+        kept = [n for n in self._versions.get(block, []) if before is None or n < before]
+        return max(kept) if kept else None
+
+    @property
+    def blocks(self) -> dict[str, int]:
+        """Block -> its current version."""
+        return {b: max(ns) for b, ns in self._versions.items()}
+
+    def touched(self, rows: DataFrame) -> list[str]:
+        """The blocks of ``rows`` (at most one value per block)."""
+        return [r["block"] for r in rows.select(self.block().alias("block")).distinct().collect()]
+
+    def read(self, blocks=None, before: int | None = None) -> DataFrame:
+        """The rows of ``blocks`` (all when None) as of the newest version below ``before``."""
+        chosen = sorted(self._versions) if blocks is None else list(blocks)
+        paths = []
+        for b in chosen:
+            n = self._current(b, before)
+            # An update that left a block empty writes no folder for it.
+            if n is not None and path_exists(self.spark, self._block_path(n, b)):
+                paths.append(self._block_path(n, b))
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
+
+    def replace(self, rows: DataFrame, blocks: list[str], version: int | None = None) -> int:
+        """Store ``rows`` as the new content of ``blocks`` (rows must lie in those blocks).
+
+        ``version`` numbers the update explicitly (a stream passes its batch id, so a
+        replayed batch rewrites its own version); by default it is the next number.
+        """
+        n = self._next if version is None else version
+        (
+            rows.select(*self.schema.fieldNames())
+            .withColumn("block", self.block())
+            .write.mode("overwrite")
+            .partitionBy("block")
+            .parquet(self._version_path(n))
+        )
+        for b in blocks:
+            kept = [v for v in self._versions.get(b, []) if v != n]
+            self._versions[b] = sorted(kept + [n])
+        self._next = max(self._next, n + 1)
+        return n

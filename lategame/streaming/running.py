@@ -20,6 +20,7 @@ from lategame.functions import known_margin
 from lategame.operators import cleaning, eras, features, players, situations
 from lategame.operators.joins import decide_broadcast
 from lategame.sources import schemas
+from lategame.sources.blocks import BlockTable, single_block
 from lategame.streaming.feed import PartialLog, play_stream, run_to_end, start_logged
 
 
@@ -91,22 +92,84 @@ def player_stats_from_partials(partials: DataFrame) -> DataFrame:
     return players.with_rates(totals)
 
 
+PLAYER_TOTALS = T.StructType(
+    [
+        T.StructField("player_id", T.LongType()),
+        T.StructField("player_name", T.StringType()),
+        T.StructField("clutch_games_played", T.LongType()),
+    ]
+    + [T.StructField(dst, T.LongType()) for dst in players.TOTALS.values()]
+)
+_PAIR = ("player_id", "player_name", "game_id")
+
+
+def add_batch_to_totals(partials: BlockTable, totals: BlockTable, clutch: DataFrame, batch_id: int) -> DataFrame:
+    """Fold one batch of clutch events into stored player-game partials and player totals.
+
+    Only the game blocks the batch touches are reread and rewritten. A player's games
+    played grows by the (player, game) pairs not stored before; the sums grow by the
+    batch's sums. Both stores are rebuilt from their state *before* ``batch_id``, so a
+    batch replayed after a failure replaces its own earlier attempt. Returns the
+    player totals after the batch.
+    """
+    fresh = player_partials(clutch)
+    touched = partials.touched(fresh)
+    stored = partials.read(touched, before=batch_id)
+    seen = stored.select(*_PAIR).withColumn("_seen", F.lit(True)).alias("s")
+    f = fresh.alias("f")
+    marked = f.join(seen, [F.col(f"f.{k}").eqNullSafe(F.col(f"s.{k}")) for k in _PAIR], "left").select(
+        "f.*", F.col("s._seen")
+    )
+    delta = marked.groupBy("player_id", "player_name").agg(
+        F.count(F.when(F.col("_seen").isNull(), 1)).alias("clutch_games_played"),
+        *[F.sum(src).alias(dst) for src, dst in players.TOTALS.items()],
+    )
+    if touched:
+        merged = stored.unionByName(fresh.select(*PLAYER_PARTIAL.fieldNames())).groupBy(*_PAIR).agg(
+            *[F.sum(c).alias(c) for c in players.TOTALS]
+        )
+        partials.replace(merged, touched, version=batch_id)
+    summed = ["clutch_games_played", *players.TOTALS.values()]
+    new_totals = (
+        totals.read(before=batch_id)
+        .unionByName(delta.select(*PLAYER_TOTALS.fieldNames()))
+        .groupBy("player_id", "player_name")
+        .agg(*[F.sum(c).alias(c) for c in summed])
+    )
+    totals.replace(new_totals, ["all"], version=batch_id)
+    return totals.read()
+
+
 def run_player_totals(
     spark: SparkSession, feed_dir: str, games: DataFrame, roster: DataFrame, out_root: str, max_files_per_trigger=None
 ) -> DataFrame:
-    """Keep per-player clutch statistics current; publish the table after every batch."""
-    log_root, checkpoint, published = _paths(out_root, "partials", "checkpoint", "player_clutch_stats")
-    log = PartialLog(log_root, PLAYER_PARTIAL)
+    """Keep per-player clutch statistics current; publish the table after every batch.
 
-    def publish(session: SparkSession, batch_id: int) -> None:
-        player_stats_from_partials(log.read(session)).write.mode("overwrite").parquet(published)
+    Each micro-batch costs work in proportion to the batch, the game blocks it touches
+    and the number of players, not to the history of the stream.
+    """
+    partials_root, totals_root, checkpoint, published = _paths(
+        out_root, "partials", "totals", "checkpoint", "player_clutch_stats"
+    )
+    partials = BlockTable(spark, partials_root, PLAYER_PARTIAL)
+    totals = BlockTable(spark, totals_root, PLAYER_TOTALS, block=single_block)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        current = add_batch_to_totals(partials, totals, batch, batch_id)
+        players.with_rates(current).write.mode("overwrite").parquet(published)
 
     stream = clutch_event_stream(play_stream(spark, feed_dir, max_files_per_trigger), games, roster)
-    run_to_end(start_logged(stream, player_partials, log, checkpoint, after_batch=publish))
+    query = (
+        stream.writeStream.foreachBatch(each)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
     try:
         return spark.read.parquet(published)
     except AnalysisException:
-        return player_stats_from_partials(log.read(spark))
+        return players.with_rates(totals.read())
 
 
 # ---------------------------------------------------------------- running decade summary

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, normalise, tables_dir
 from lategame import jobs
+from lategame.operators import players
+from lategame.sources.blocks import BlockTable, single_block
 from lategame.sources.tables import read_inputs, table_path
 from lategame.streaming import running
 
@@ -139,3 +141,16 @@ def test_event_time_rolls_past_midnight_to_the_next_day(spark):
     ).withColumn("game_date", F.to_date("game_date"))
     got = [r[0] for r in df.select(running.event_time().cast("string")).collect()]
     assert got == ["2020-01-05 23:58:00", "2020-01-06 00:03:00", "2020-01-05 19:30:00", None]
+
+
+def test_a_replayed_batch_replaces_its_own_attempt(spark):
+    clutch = jobs.clutch_engineering(spark, tables_dir(SCALE))
+    first, second = clutch.randomSplit([1.0, 1.0], seed=11)
+    root = _out()
+    partials = BlockTable(spark, os.path.join(root, "partials"), running.PLAYER_PARTIAL)
+    totals = BlockTable(spark, os.path.join(root, "totals"), running.PLAYER_TOTALS, block=single_block)
+    running.add_batch_to_totals(partials, totals, first, 0)
+    running.add_batch_to_totals(partials, totals, second, 1)
+    # The same batch again, as after a failure before the query recorded it.
+    replayed = running.add_batch_to_totals(partials, totals, second, 1)
+    _same(players.with_rates(replayed), jobs.player_clutch_stats(spark, tables_dir(SCALE)))
