@@ -174,46 +174,90 @@ def run_player_totals(
 
 # ---------------------------------------------------------------- running decade summary
 
-ERA_PARTIAL = T.StructType(
+ERA_GAMES = T.StructType([T.StructField("era", T.StringType()), T.StructField("game_id", T.StringType())])
+ERA_PLAYERS = T.StructType([T.StructField("era", T.StringType()), T.StructField("player_id", T.LongType())])
+ERA_TOTALS = T.StructType(
     [
         T.StructField("era", T.StringType()),
-        T.StructField("game_id", T.StringType()),
-        T.StructField("player_id", T.LongType()),
-        T.StructField("n", T.LongType()),
+        T.StructField("clutch_events", T.LongType()),
+        T.StructField("clutch_games", T.LongType()),
+        T.StructField("unique_players", T.LongType()),
     ]
-    + [T.StructField(src, T.LongType()) for src in eras.ERA_TOTALS]
+    + [T.StructField(dst, T.LongType()) for dst in eras.ERA_TOTALS.values()]
 )
 
 
-def era_partials(clutch: DataFrame) -> DataFrame:
-    """Per (decade, game, actor): event count and counter sums of one batch."""
-    return (
-        eras.with_era(clutch)
-        .groupBy("era", "game_id", "player_id")
-        .agg(F.count("*").alias("n"), *[F.sum(src).alias(src) for src in eras.ERA_TOTALS])
-    )
+def _new_per_era(fresh: DataFrame, stored: DataFrame, key: str, name: str) -> DataFrame:
+    return fresh.join(stored, on=["era", key], how="left_anti").groupBy("era").agg(F.count("*").alias(name))
 
 
-def era_summary_from_partials(partials: DataFrame) -> DataFrame:
-    """Merge logged partials into the decade summary (exact distinct games and actors)."""
-    totals = partials.groupBy("era").agg(
-        F.sum("n").alias("clutch_events"),
-        F.count_distinct("game_id").alias("clutch_games"),
-        F.count_distinct("player_id").alias("unique_players"),
-        *[F.sum(src).alias(dst) for src, dst in eras.ERA_TOTALS.items()],
+def add_batch_to_era_totals(
+    era_games: BlockTable, era_players: BlockTable, totals: BlockTable, clutch: DataFrame, batch_id: int
+) -> DataFrame:
+    """Fold one batch of clutch events into the decade totals.
+
+    Distinct games and actors per decade grow by the (decade, game) and (decade, actor)
+    pairs not stored before; the game pairs live in blocks of games, so only the
+    blocks the batch touches are reread. Every store is rebuilt from its state
+    before ``batch_id``, so a replayed batch replaces its own earlier attempt.
+    Returns the decade totals after the batch.
+    """
+    c = eras.with_era(clutch)
+    fresh_games = c.select("era", "game_id").distinct()
+    touched = era_games.touched(fresh_games)
+    stored_games = era_games.read(touched, before=batch_id)
+    new_games = _new_per_era(fresh_games, stored_games, "game_id", "clutch_games")
+    if touched:
+        era_games.replace(stored_games.unionByName(fresh_games).distinct(), touched, version=batch_id)
+
+    fresh_players = c.filter(F.col("player_id").isNotNull()).select("era", "player_id").distinct()
+    stored_players = era_players.read(before=batch_id)
+    new_players = _new_per_era(fresh_players, stored_players, "player_id", "unique_players")
+    era_players.replace(stored_players.unionByName(fresh_players).distinct(), ["all"], version=batch_id)
+
+    delta = (
+        c.groupBy("era")
+        .agg(F.count("*").alias("clutch_events"), *[F.sum(src).alias(dst) for src, dst in eras.ERA_TOTALS.items()])
+        .join(new_games, on="era", how="left")
+        .join(new_players, on="era", how="left")
+        .select(*ERA_TOTALS.fieldNames())
+    )
+    summed = [f for f in ERA_TOTALS.fieldNames() if f != "era"]
+    new_totals = (
+        totals.read(before=batch_id)
+        .unionByName(delta)
+        .groupBy("era")
+        .agg(*[(F.coalesce(F.sum(c), F.lit(0)) if c in ("clutch_games", "unique_players") else F.sum(c)).alias(c) for c in summed])
     )
-    return eras.with_era_rates(totals)
+    totals.replace(new_totals, ["all"], version=batch_id)
+    return totals.read()
 
 
 def run_era_summary(
     spark: SparkSession, feed_dir: str, games: DataFrame, roster: DataFrame, out_root: str, max_files_per_trigger=None
 ) -> DataFrame:
-    """Keep the per-decade clutch summary current while plays arrive."""
-    log_root, checkpoint = _paths(out_root, "partials", "checkpoint")
-    log = PartialLog(log_root, ERA_PARTIAL)
+    """Keep the per-decade clutch summary current while plays arrive.
+
+    Each micro-batch costs work in proportion to the batch, the game blocks it touches
+    and the (decade, actor) pairs, not to the history of the stream.
+    """
+    games_root, players_root, totals_root, checkpoint = _paths(out_root, "era_games", "era_players", "totals", "checkpoint")
+    era_games = BlockTable(spark, games_root, ERA_GAMES)
+    era_players = BlockTable(spark, players_root, ERA_PLAYERS, block=single_block)
+    totals = BlockTable(spark, totals_root, ERA_TOTALS, block=single_block)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        add_batch_to_era_totals(era_games, era_players, totals, batch, batch_id)
+
     stream = clutch_event_stream(play_stream(spark, feed_dir, max_files_per_trigger), games, roster)
-    run_to_end(start_logged(stream, era_partials, log, checkpoint))
-    return era_summary_from_partials(log.read(spark))
+    query = (
+        stream.writeStream.foreachBatch(each)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
+    return eras.with_era_rates(totals.read())
 
 
 # ---------------------------------------------------------------- feed monitors

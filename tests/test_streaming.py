@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, normalise, tables_dir
 from lategame import jobs
-from lategame.operators import players
+from lategame.operators import eras, players
 from lategame.sources.blocks import BlockTable, single_block
 from lategame.sources.tables import read_inputs, table_path
 from lategame.streaming import running
@@ -154,3 +154,16 @@ def test_a_replayed_batch_replaces_its_own_attempt(spark):
     # The same batch again, as after a failure before the query recorded it.
     replayed = running.add_batch_to_totals(partials, totals, second, 1)
     _same(players.with_rates(replayed), jobs.player_clutch_stats(spark, tables_dir(SCALE)))
+
+
+def test_a_replayed_batch_leaves_decade_totals_exact(spark):
+    clutch = jobs.clutch_engineering(spark, tables_dir(SCALE))
+    first, second = clutch.randomSplit([1.0, 1.0], seed=5)
+    root = _out()
+    era_games = BlockTable(spark, os.path.join(root, "g"), running.ERA_GAMES)
+    era_players = BlockTable(spark, os.path.join(root, "p"), running.ERA_PLAYERS, block=single_block)
+    totals = BlockTable(spark, os.path.join(root, "t"), running.ERA_TOTALS, block=single_block)
+    running.add_batch_to_era_totals(era_games, era_players, totals, first, 0)
+    running.add_batch_to_era_totals(era_games, era_players, totals, second, 1)
+    replayed = running.add_batch_to_era_totals(era_games, era_players, totals, second, 1)
+    _same(eras.with_era_rates(replayed), jobs.era_bias_summary(spark, tables_dir(SCALE)))
