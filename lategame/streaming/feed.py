@@ -1,12 +1,14 @@
 """The play feed read as a stream, and the per-batch partial-aggregate log.
 
-Structured Streaming aggregations cannot count distinct values, and the late-game
-statistics need exact distinct games and players. The running jobs therefore reduce
-each micro-batch to partial aggregates at a grain that includes the distinct keys
-(e.g. player x game), write them under ``<root>/batch=<id>`` and merge the whole log
-when the current table is needed. Writing a batch replaces that batch's folder, so a
-batch replayed after a restart overwrites its own earlier attempt instead of adding
-to it; together with the query's checkpoint this gives exactly-once results.
+Structured Streaming aggregations cannot count distinct values exactly. The feed
+monitors therefore reduce each micro-batch to partial aggregates at a grain that
+includes the distinct keys (e.g. hour x game), write them under
+``<root>/batch=<id>`` and merge the log when the current table is needed. Writing a
+batch replaces that batch's folder, so a batch replayed after a restart overwrites
+its own earlier attempt instead of adding to it; together with the query's
+checkpoint this gives exactly-once results. (The running player and decade totals
+keep their state in ``lategame.sources.blocks`` instead, so each batch touches only
+its own games.)
 """
 
 from __future__ import annotations
