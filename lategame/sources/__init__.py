@@ -1,5 +1,6 @@
-"""Readers and writers: Parquet tables, CSV shards, the shared work folder."""
+"""Readers and writers: Parquet tables, CSV shards, block-versioned tables, the shared work folder."""
 
+from lategame.sources.blocks import BlockTable, play_block
 from lategame.sources.csv import read_csv, read_raw
 from lategame.sources.tables import (
     Inputs,
@@ -14,8 +15,10 @@ from lategame.sources.tables import (
 )
 
 __all__ = [
+    "BlockTable",
     "Inputs",
     "conform",
+    "play_block",
     "read_csv",
     "read_input",
     "read_inputs",
