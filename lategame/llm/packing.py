@@ -105,27 +105,27 @@ def cut_pieces(
     ids), and ``task`` and ``nth``: the piece is the ``nth`` of its length in that task.
     """
     keep, kind = payload
-    texts = docs.select(F.col(id_col).alias(id_col), F.coalesce(text_col, F.lit("")).alias("text"))
     end = np.array([END_OF_TEXT], dtype="<u4").tobytes()
-    names = [id_col, "piece", "start", "length", "payload", "task", "nth"]
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf(f"array<struct<piece:int,start:bigint,length:bigint,payload:{kind},task:int,nth:bigint>>")
+    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder, task, seen = _encoder(vocabulary), TaskContext.get().partitionId(), Counter()
-        for batch in batches:
+        for texts in batches:
             rows = []
-            for doc, text in zip(batch[id_col], batch["text"]):
+            for text in texts:
                 ids = encoder.encode(text) + end
                 n = len(ids) // 4
                 cuts = [0, *range(n % capacity or capacity, n, capacity), n] if n > capacity else [0, n]
+                row = []
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    rows.append((doc, k, a, b - a, keep(ids[4 * a : 4 * b]), task, seen[b - a]))
+                    part = {"piece": k, "start": a, "length": b - a, "payload": keep(ids[4 * a : 4 * b])}
+                    row.append(part | {"task": task, "nth": seen[b - a]})
                     seen[b - a] += 1
-            yield pd.DataFrame(rows, columns=names).astype({id_col: batch[id_col].dtype})
+                rows.append(row)
+            yield pd.Series(rows)
 
-    id_type = texts.schema[id_col].dataType.simpleString()
-    return texts.mapInPandas(
-        pieces, f"`{id_col}` {id_type}, piece int, start long, length long, payload {kind}, task int, nth long"
-    )
+    cut = docs.select(id_col, F.explode(pieces(F.coalesce(text_col, F.lit("")))).alias("piece"))
+    return cut.select(id_col, "piece.*")
 
 
 def _exact(supply: np.ndarray, gap: int, most: int = 3) -> list[int] | None:

@@ -54,14 +54,11 @@ def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id and ``fingerprint`` (long) of every document; null texts have fingerprint 0."""
 
-    def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            marks = np.array([fingerprint(t, shingle) for t in b["text"]], dtype=np.int64)
-            yield b.drop(columns="text").assign(fingerprint=marks)
-
-    texts = docs.select(F.col(id_col).alias(id_col), F.col(text_col).alias("text"))
-    id_type = texts.schema[id_col].dataType.simpleString()
-    return texts.mapInPandas(marked, f"`{id_col}` {id_type}, fingerprint long")
+    @F.pandas_udf("long")
+    def marked(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
+
+    return docs.select(id_col, marked(text_col).alias("fingerprint"))
 
 
 def _flips(bits: int, most: int) -> np.ndarray:

@@ -98,19 +98,16 @@ def count_tokens(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     ``model_file`` must be readable on every executor. Null texts count as empty; each
     repeated row is counted; other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias(id_col), F.coalesce(text_col, F.lit("")).alias("text"))
-    texts = texts.select(id_col, F.octet_length("text").cast("long").alias("n_bytes"), "text")
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("long")
+    def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = _counter(model_file)
-        for b in batches:
-            counts = []
-            for k in range(0, len(b), 500):
-                counts += counter.count_all(b["text"].iloc[k : k + 500].tolist())
-            yield b.drop(columns="text").assign(n_tokens=np.array(counts, dtype=np.int64))
-
-    id_type = texts.schema[id_col].dataType.simpleString()
-    return texts.mapInPandas(counted, f"`{id_col}` {id_type}, n_bytes long, n_tokens long")
+        for texts in batches:
+            counts = [counter.count_all(texts.iloc[k : k + 500].tolist()) for k in range(0, len(texts), 500)]
+            yield pd.Series([n for part in counts for n in part], dtype="int64")
+
+    text = F.coalesce(text_col, F.lit(""))
+    return docs.select(id_col, F.octet_length(text).cast("long").alias("n_bytes"), counted(text).alias("n_tokens"))
 
 
 def token_report(docs: DataFrame, tokenizers: str | None = None, limit: int = 4096) -> DataFrame:
