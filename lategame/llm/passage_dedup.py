@@ -125,7 +125,7 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
     """Stretches of runs that also start in a document with a smaller id.
 
     ``docs`` has ``id``, ``mark`` (tells apart texts under one id) and ``text``. Returns
-    ``id``, ``mark`` and ``runs``: pairs of the first and last word at which such runs start.
+    ``id``, ``mark`` and ``runs``: first and last word at which such runs start, as one number.
     """
     texts = docs.where("id IS NOT NULL")
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -167,7 +167,7 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
     open_ids = F.when(~F.col("sure"), F.col("id"))
     smallest = F.min(open_ids).over(Window.partitionBy("key").orderBy("id"))
     found = runs.withColumn("key", key).withColumn("smallest", smallest).where("sure OR smallest < id")
-    return found.groupBy("id", "mark").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    return found.groupBy("id", "mark").agg(F.collect_list(F.shiftleft(F.col("first").cast("long"), 32) + F.col("last")).alias("runs"))
 
 
 def remove_repeated_passages(
@@ -192,9 +192,9 @@ def remove_repeated_passages(
         for text, runs in zip(texts, repeated):
             words = words_of(text)
             gone = np.zeros(len(words) + 1, dtype=np.int64)
-            for r in runs if runs is not None else ():
-                gone[r["first"]] += 1
-                gone[r["last"] + window] -= 1
+            if runs is not None:
+                np.add.at(gone, runs >> 32, 1)
+                np.add.at(gone, (runs & 0xFFFFFFFF) + window, -1)
             stay = np.cumsum(gone)[:-1] == 0
             kept = b" ".join([words[k] for k in np.flatnonzero(stay)] if runs is not None else words)
             out.append((len(words), len(words) - int(stay.sum()), kept.decode("utf-8", "surrogatepass")))
