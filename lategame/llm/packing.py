@@ -207,9 +207,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     placed = pieces.join(before, ["task", "length"]).join(
         F.broadcast(places), (F.col("length") == F.col("size")) & number.between(F.col("first"), F.col("last"))
     )
-    return placed.withColumn("sequence_id", F.col("sequence") + number - F.col("first")).drop(
-        "task", "nth", "before", "size", "first", "last", "sequence"
-    )
+    own = [c for c in pieces.columns if c not in ("task", "nth")]
+    return placed.select(*own, (F.col("sequence") + number - F.col("first")).alias("sequence_id"), "offset")
 
 
 def packing_report(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:

@@ -51,14 +51,19 @@ def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
     return int(packed.view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and ``fingerprint`` (long) of every document; null texts have fingerprint 0."""
+def _mark(shingle: int):
+    """A function that gives the fingerprint of each text."""
 
     @F.pandas_udf("long")
     def marked(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    return docs.select(id_col, marked(text_col).alias("fingerprint"))
+    return marked
+
+
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The id and ``fingerprint`` (long) of every document; null texts have fingerprint 0."""
+    return docs.select(id_col, _mark(shingle)(text_col).alias("fingerprint"))
 
 
 def _flips(bits: int, most: int) -> np.ndarray:
@@ -162,6 +167,34 @@ def group_by_simhash(
     return marked.join(labels, "fingerprint").select(id_col, "fingerprint", "component_id")
 
 
+def keep_one_per_group(
+    docs: DataFrame,
+    shingle: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """``docs`` with one document of each SimHash group, the one with the smallest id.
+
+    Rows without an id all stay. Where several rows of a group share the smallest id, one of
+    them stays.
+    """
+    groups = stored(group_by_simhash(docs, shingle, max_distance, id_col, text_col), "simhash_groups")
+    groups = groups.select(F.col(id_col).alias("id"), "fingerprint", "component_id").where("id IS NOT NULL")
+    rows = groups.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min("component_id").alias("lowest"))
+    once = rows.where("n = 1 AND id = lowest")
+    kept = docs.join(once, F.col(id_col) == F.col("id"), "left_semi").union(docs.where(F.col(id_col).isNull()))
+    shared = rows.where("n > 1")
+    if shared.isEmpty():
+        return kept
+    # Rows under a shared id are told apart by their fingerprints.
+    several = docs.join(shared, F.col(id_col) == F.col("id"), "left_semi").select(F.struct("*").alias("row"))
+    marked = several.select("row", _mark(shingle)(F.col("row")[text_col]).alias("fingerprint"))
+    first = groups.where("id = component_id").distinct().select("id", "fingerprint", "component_id")
+    own = (marked["fingerprint"] == first["fingerprint"]) & (F.col("row")[id_col] == F.col("id"))
+    return kept.union(marked.join(first, own).dropDuplicates(["component_id"]).select("row.*"))
+
+
 def simhash_report(docs: DataFrame) -> DataFrame:
     """Fingerprint in hexadecimal and group of every document."""
     return group_by_simhash(docs).select(

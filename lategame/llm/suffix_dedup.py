@@ -178,6 +178,22 @@ def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _with_ranges(docs: DataFrame, length: int, text_col: str) -> DataFrame:
+    """``row`` (all columns of an input row), its ``text`` (null: empty) and repeated ``ranges``."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    marks = [F.xxhash64(text).alias("mark"), F.octet_length(text).alias("size"), text.alias("text")]
+    found = repeated_positions(docs.select(*marks), length)
+    return docs.select(F.struct("*").alias("row"), *marks).join(found.hint("shuffle_hash"), ["mark", "size"], "left")
+
+
+def _covered(size: int, ranges: np.ndarray, length: int) -> np.ndarray:
+    """Which bytes of a text lie in a repeated string."""
+    change = np.zeros(size + 1, dtype=np.int64)
+    np.add.at(change, ranges >> 32, 1)
+    np.add.at(change, (ranges & 0xFFFFFFFF) + length, -1)
+    return np.cumsum(change)[:-1] > 0
+
+
 def remove_repeated_strings(
     docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -189,9 +205,6 @@ def remove_repeated_strings(
     (the other bytes, as binary: a cut can fall inside a character). One row per input row;
     null texts are empty; repeated rows are occurrences like any other.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("mark"), F.octet_length(text).alias("size"), text.alias("text"))
-    found = repeated_positions(rows.select("mark", "size", "text"), length)
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def removed(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
@@ -201,16 +214,34 @@ def remove_repeated_strings(
             if ranges is None:
                 out.append((len(data), 0, 0, data))
                 continue
-            change = np.zeros(len(data) + 1, dtype=np.int64)
-            np.add.at(change, ranges >> 32, 1)
-            np.add.at(change, (ranges & 0xFFFFFFFF) + length, -1)
-            gone = np.cumsum(change)[:-1] > 0
+            gone = _covered(len(data), ranges, length)
             spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
             out.append((len(data), int(gone.sum()), spans, np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = rows.join(found.hint("shuffle_hash"), ["mark", "size"], "left")
-    return joined.select(F.col("id").alias(id_col), removed("text", "ranges").alias("left")).select(id_col, "left.*")
+    left = _with_ranges(docs.select(id_col, text_col), length, text_col)
+    return left.select(F.col("row")[id_col].alias(id_col), removed("text", "ranges").alias("left")).select(id_col, "left.*")
+
+
+def cut_repeated_strings(docs: DataFrame, length: int = LENGTH, text_col: str = "text") -> DataFrame:
+    """``docs`` with repeated strings taken out of ``text_col``; all rows and columns stay.
+
+    What a cut leaves of a character goes too. Null texts stay null.
+    """
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, repeated: pd.Series) -> pd.Series:
+        out = []
+        for text, ranges in zip(texts, repeated):
+            if ranges is not None:
+                data = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
+                text = data[~_covered(len(data), ranges, length)].tobytes().decode("utf-8", "ignore")
+            out.append(text)
+        return pd.Series(out, dtype=object)
+
+    left = _with_ranges(docs, length, text_col).select("row", cut("text", "ranges").alias("cut"))
+    kept = F.when(F.col("row")[text_col].isNotNull(), F.col("cut"))
+    return left.select(*[kept.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def repeated_string_report(docs: DataFrame) -> DataFrame:
