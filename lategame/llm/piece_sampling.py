@@ -197,7 +197,8 @@ def sample_pieces(text: Column, key: Column, model_file: str, sharpness: float =
                 a, size = z, 0
         return pd.Series(out)
 
-    return sampled(F.coalesce(text, F.lit("")), F.xxhash64(F.lit(seed), key))
+    # Declared so that a plan which uses the pieces several times still samples them once.
+    return sampled.asNondeterministic()(F.coalesce(text, F.lit("")), F.xxhash64(F.lit(seed), key))
 
 
 def decode_pieces(ids: Column, model_file: str) -> Column:
