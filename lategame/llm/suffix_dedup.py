@@ -93,13 +93,19 @@ def _stretches(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield halves[place], whole, at + first, at + last
 
 
-def _merged(batch: pd.DataFrame, key: list[str]) -> pd.DataFrame:
-    """Settle rows with equal ``key`` in one task: all repeat, and one stays to meet other tasks."""
-    same = batch.duplicated(key, keep=False).to_numpy()
-    later = batch.duplicated(key).to_numpy()
-    batch["times"] = np.where(same & ~later, 2, 1).astype(np.int32)
-    batch["times"] = np.where(later, 0, batch["times"]).astype(np.int32)
-    return batch
+def _merged(rows: pd.DataFrame, key: list[str]) -> pd.DataFrame:
+    """Settle rows with equal ``key`` in one task: they repeat, and one stays to meet other tasks.
+
+    ``times`` becomes 2 for the row that stays and 0 for the settled ones. Settled stretches
+    of a text that follow each other become one.
+    """
+    settled = rows.duplicated(key).to_numpy()
+    rows["times"] = np.where(rows.duplicated(key, keep=False), 2, rows["times"]).astype(np.int32)
+    done = rows[settled]
+    apart = (np.diff(done["mark"], prepend=0) != 0) | (done["first"].to_numpy() != np.roll(done["last"], 1) + 1)
+    apart[:1] = True
+    whole = done[apart].assign(last=done["last"][np.append(apart[1:], True)[: len(done)]].to_numpy(), times=np.int32(0))
+    return pd.concat([rows[~settled], whole])
 
 
 def _table(parts: list[tuple[np.ndarray, ...]], names: list[str]) -> pd.DataFrame:
@@ -113,7 +119,7 @@ def _range(first: Column, last: Column) -> Column:
 
 
 def _listed(ranges: DataFrame) -> DataFrame:
-    return ranges.groupBy("mark", "size").agg(F.collect_list(_range(F.col("first"), F.col("last"))).alias("ranges"))
+    return ranges.groupBy("mark", "size").agg(F.collect_set(_range(F.col("first"), F.col("last"))).alias("ranges"))
 
 
 def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
@@ -125,12 +131,13 @@ def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
 
     def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            parts = []
-            for mark, size, text in b[["mark", "size", "text"]].itertuples(index=False):
+            parts, copied = [], b.duplicated(["mark", "size"], keep=False)
+            once = b.assign(times=np.where(copied, 2, 1)).drop_duplicates(["mark", "size"])
+            for mark, size, text, times in once[["mark", "size", "text", "times"]].itertuples(index=False):
                 for half, whole, first, last in _stretches(text.encode("utf-8", "surrogatepass"), length):
                     n = len(first)
-                    parts.append((half, whole, np.full(n, mark), np.full(n, size), first, last))
-            yield _merged(_table(parts, ["half", "whole", "mark", "size", "first", "last"]), ["half", "whole"])
+                    parts.append((half, whole, np.full(n, mark), np.full(n, size), first, last, np.full(n, times)))
+            yield _merged(_table(parts, ["half", "whole", "mark", "size", "first", "last", "times"]), ["half", "whole"])
 
     long_texts = texts.where(F.col("size") >= length)
     rows = long_texts.mapInPandas(
@@ -154,8 +161,8 @@ def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
     def paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         half = length // 2
         for b in batches:
-            parts = []
-            for mark, size, text, ranges in b[["mark", "size", "text", "ranges"]].itertuples(index=False):
+            parts, once = [], b.drop_duplicates(["mark", "size"])
+            for mark, size, text, ranges in once[["mark", "size", "text", "ranges"]].itertuples(index=False):
                 first, last = np.sort(ranges) >> 32, np.sort(ranges) & 0xFFFFFFFF
                 for at, part in _parts(text.encode("utf-8", "surrogatepass"), length):
                     ranks, end = Ranks(part), at + len(part) - length
@@ -164,16 +171,17 @@ def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
                         spans = zip(np.maximum(first[inside], at), np.minimum(last[inside], end))
                         p = np.concatenate([np.arange(a, z + 1) for a, z in spans]) - at
                         pair = ranks.of(p, p + half), ranks.of(p + half, p + length)
-                        parts.append((_mixed(pair[0] * np.uint64(3) + pair[1]), np.full(len(p), mark), np.full(len(p), size), p + at))
-            yield _merged(_table(parts, ["pair", "mark", "size", "first"]), ["pair"])
+                        rank, n = _mixed(pair[0] * np.uint64(3) + pair[1]), len(p)
+                        parts.append((rank, np.full(n, mark), np.full(n, size), p + at, p + at, np.ones(n, dtype=np.int64)))
+            yield _merged(_table(parts, ["pair", "mark", "size", "first", "last", "times"]), ["pair"])
 
     unclear_texts = long_texts.join(_listed(ranked.where("unclear")).hint("shuffle_hash"), ["mark", "size"])
-    pairs = unclear_texts.mapInPandas(paired, "pair long, mark long, size int, first int, times int")
+    pairs = unclear_texts.mapInPandas(paired, "pair long, mark long, size int, first int, last int, times int")
     pairs = pairs.withColumn("pair", F.when(settled, F.xxhash64("mark", "first")).otherwise(F.col("pair")))
     equal = pairs.withColumn("equal", F.sum("times").over(Window.partitionBy("pair"))).where(settled | (F.col("equal") > 1))
     return _listed(
         ranked.where("repeats").select("mark", "size", "first", "last").union(
-            equal.select("mark", "size", "first", F.col("first").alias("last"))
+            equal.select("mark", "size", "first", "last")
         )
     )
 
