@@ -156,18 +156,23 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
             smallest[order] = ids[row[order[start]]][np.cumsum(start) - 1] if len(h) else 0
             settled = smallest < ids[row]
             a, z = _spans(settled, row, at)
-            known = pd.DataFrame({"run": h[a].view(np.int64), "id": ids[row[a]], "mark": marks[row[a]], "first": at[a], "last": at[z], "sure": True})
-            yield known
             o = np.flatnonzero(~settled)
-            yield pd.DataFrame({"run": h[o].view(np.int64), "id": ids[row[o]], "mark": marks[row[o]], "first": at[o], "last": at[o], "sure": False})
-
-    runs = texts.mapInPandas(sent, "run long, id long, mark long, first int, last int, sure boolean")
-    # Settled stretches need a key of their own, or they would crowd the runs they belong to.
-    key = F.when(F.col("sure"), F.xxhash64("id", "first")).otherwise(F.col("run"))
-    open_ids = F.when(~F.col("sure"), F.col("id"))
-    smallest = F.min(open_ids).over(Window.partitionBy("key").orderBy("id"))
-    found = runs.withColumn("key", key).withColumn("smallest", smallest).where("sure OR smallest < id")
-    return found.groupBy("id", "mark").agg(F.collect_list(F.shiftleft(F.col("first").cast("long"), 32) + F.col("last")).alias("runs"))
+            # Settled stretches get a key of their own, or they would crowd the runs they belong to.
+            own = marks[row[a]].view(np.uint64) + at[a].astype(np.uint64) * _ODD[0]
+            yield pd.DataFrame(
+                {
+                    "run": np.concatenate([own, h[o]]).view(np.int64),
+                    "id": ids[row[np.concatenate([a, o])]],
+                    "mark": marks[row[np.concatenate([a, o])]],
+                    "range": np.concatenate([at[a] << 32 | at[z], at[o] << 32 | at[o]]),
+                    "sure": np.arange(len(a) + len(o)) < len(a),
+                }
+            )
+
+    runs = texts.mapInPandas(sent, "run long, id long, mark long, range long, sure boolean")
+    smallest = F.min("id").over(Window.partitionBy("run").orderBy("id"))
+    found = runs.withColumn("smallest", smallest).where("sure OR smallest < id")
+    return found.groupBy("id", "mark").agg(F.collect_set("range").alias("runs"))
 
 
 def remove_repeated_passages(
