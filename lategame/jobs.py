@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lategame.functions import season_start_year
-from lategame.operators import approx, breakdowns, cleaning, eras, features, leaderboards, players, quality
-from lategame.operators import situations, versions
+from lategame.operators import approx, breakdowns, cleaning, credits, eras, features, leaderboards, players
+from lategame.operators import quality, situations, versions, votes
 from lategame.plans import stages
 from lategame.sources import schemas
 from lategame.sources.tables import Inputs, read_input, read_inputs, read_table, work_dir, write_table
@@ -39,6 +39,13 @@ def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eras.era_summary(_clutch(spark, tables_dir))
 
 
+def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as dataset ``name`` and return what was stored."""
+    out = work_dir(spark, name)
+    write_table(df, out, name)
+    return read_table(spark, out, name)
+
+
 # ------------------------------------------------------------- cleaning
 
 
@@ -61,7 +68,7 @@ def plays_with_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned plays with their game's season, date and teams."""
     i = read_inputs(spark, tables_dir)
     games = cleaning.clean_games(i.games)
-    return cleaning.attach_games(cleaning.clean_plays(i.plays), games, stages.decide_broadcast(games))
+    return cleaning.attach_games(cleaning.clean_plays(i.plays), games)
 
 
 def plays_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,22 +126,22 @@ def points_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top20_clutch_scorers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty named players with the most clutch points."""
-    return leaderboards.top_scorers(_rankings(spark, tables_dir))
+    return _published(spark, leaderboards.top_scorers(_rankings(spark, tables_dir)), "top20_clutch_scorers")
 
 
 def top20_clutch_fg_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty best clutch field-goal rates with at least fifty attempts."""
-    return leaderboards.top_fg_pct(_rankings(spark, tables_dir))
+    return _published(spark, leaderboards.top_fg_pct(_rankings(spark, tables_dir)), "top20_clutch_fg_pct")
 
 
 def high_usage_low_eff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Players using many clutch possessions per game but scoring little per possession."""
-    return leaderboards.high_usage_low_efficiency(_rankings(spark, tables_dir))
+    return _published(spark, leaderboards.high_usage_low_efficiency(_rankings(spark, tables_dir)), "high_usage_low_eff")
 
 
 def low_usage_high_eff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Players using few clutch possessions per game but scoring much per possession."""
-    return leaderboards.low_usage_high_efficiency(_rankings(spark, tables_dir))
+    return _published(spark, leaderboards.low_usage_high_efficiency(_rankings(spark, tables_dir)), "low_usage_high_eff")
 
 
 def scorer_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +151,20 @@ def scorer_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def impact_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One clutch impact rating per named player, with its rank."""
-    return leaderboards.impact_score(_rankings(spark, tables_dir))
+    return leaderboards.impact_score(_rankings(spark, tables_dir), player_block_credit(spark, tables_dir))
+
+
+def player_block_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clutch assists, steals and blocks of the players who made them."""
+    plays = plays_with_games(spark, tables_dir)
+    return credits.player_credits(plays, read_input(spark, tables_dir, "common_player_info", schemas.PLAYER_COLUMNS))
+
+
+def votes_vs_clutch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season: players' clutch scoring rank beside their award-vote rank."""
+    seasons = breakdowns.season_player_clutch_stats(_clutch(spark, tables_dir))
+    players_known = read_input(spark, tables_dir, "common_player_info", ("person_id",))
+    return votes.votes_vs_clutch(seasons, read_table(spark, tables_dir, "mvp_votes"), players_known)
 
 
 # ------------------------------------------------------------- eras
@@ -157,7 +177,7 @@ def era_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def era_bias_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-decade clutch totals and rates."""
-    return _summary(spark, tables_dir)
+    return _published(spark, _summary(spark, tables_dir), "era_bias_summary")
 
 
 def era_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -369,10 +389,8 @@ def quarantine_bad_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = _raw(spark, tables_dir)
     out = work_dir(spark, "quarantine_bad_plays")
     tagged = quality.with_quarantine_reason(i.plays, i.games)
-    write_table(tagged, out, "plays_tagged")
-    stored = read_table(spark, out, "plays_tagged")
-    write_table(stored.filter(F.col("reason").isNull()).drop("reason"), out, "plays_accepted")
-    write_table(stored.filter(F.col("reason").isNotNull()), out, "plays_quarantined")
+    write_table(tagged.filter(F.col("reason").isNull()).drop("reason"), out, "plays_accepted")
+    write_table(tagged.filter(F.col("reason").isNotNull()), out, "plays_quarantined")
     return read_table(spark, out, "plays_quarantined").select("game_id", "eventnum", "ingested_at", "reason")
 
 

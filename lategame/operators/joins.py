@@ -1,23 +1,10 @@
-"""Join helpers: size-checked broadcasting of dimension tables."""
+"""Join helper: an optional broadcast hint for dimension tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every executor. A cleaned game
-# row is about 60 bytes, so this stays well under typical broadcast limits.
-BROADCAST_ROW_LIMIT = 500_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows.
-
-    Runs one job that stops counting after ``max_rows + 1`` rows, so checking a big
-    table costs no more than reading that many rows of it.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def maybe_broadcast(df: DataFrame, broadcast: bool | None) -> DataFrame:
     """Hint ``df`` for a broadcast join when ``broadcast`` is true.
@@ -27,8 +14,3 @@ def maybe_broadcast(df: DataFrame, broadcast: bool | None) -> DataFrame:
     shuffled side turns out small.
     """
     return F.broadcast(df) if broadcast else df
-
-
-def decide_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Broadcast a dimension only when a count proves it small enough."""
-    return has_at_most(df, max_rows)

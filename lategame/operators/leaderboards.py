@@ -156,19 +156,22 @@ IMPACT_WEIGHTS = {
     "clutch_fg_attempts": -0.7,
     "ft_misses": -0.4,
     "clutch_rebounds": 0.5,
-    "clutch_steals": 1.0,
-    "clutch_assists": 0.7,
+    "steals": 1.0,
+    "assists": 0.7,
+    "blocks": 0.7,
     "clutch_turnovers": -1.0,
 }
 
 
-def impact_score(rankings: DataFrame) -> DataFrame:
+def impact_score(rankings: DataFrame, credits: DataFrame) -> DataFrame:
     """Each named player's clutch impact as one number, with its rank.
 
     ``impact_total`` weighs the clutch box line (``IMPACT_WEIGHTS``; a NULL counter
     counts as 0); ``impact_score`` is that per clutch game played, so players with
-    few and many clutch games compare on one scale. Ties share a rank.
+    few and many clutch games compare on one scale. Assists, steals and blocks come from
+    ``credits``, so they help the player who made them. Ties share a rank.
     """
+    rankings = rankings.join(credits.select("player_id", "assists", "steals", "blocks"), "player_id", "left")
     ft_misses = F.col("clutch_ft_attempts") - F.col("clutch_ft_make")
     terms = []
     for col, weight in IMPACT_WEIGHTS.items():
@@ -181,7 +184,8 @@ def impact_score(rankings: DataFrame) -> DataFrame:
         "player_id",
         "player_name",
         "clutch_games_played",
-        total.alias("impact_total"),
+        # Rounded, so that equal box lines tie whatever the order of the terms.
+        F.round(total, 6).alias("impact_total"),
     ).withColumn("impact_score", F.when(F.col("clutch_games_played") > 0, F.col("impact_total") / F.col("clutch_games_played")))
     return competition_rank(scored, "impact_score", "impact_rank").select(
         "player_id", "player_name", "clutch_games_played", "impact_total", "impact_score", "impact_rank"

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lategame.operators import players, situations, versions
+from lategame.operators import situations, versions
 from lategame.plans.stages import build_events
 from lategame.sources import schemas
 from lategame.sources.blocks import BlockTable
@@ -33,8 +33,6 @@ from lategame.streaming.running import PLAYER_PARTIAL, player_partials, player_s
 
 
 LOAD_PARTIAL = T.StructType(list(PLAYER_PARTIAL.fields) + [T.StructField("load_id", T.StringType())])
-_PARTIAL_KEYS = ("player_id", "player_name", "game_id", "load_id")
-_PARTIAL_SUMS = tuple(players.TOTALS)
 
 
 class PlayerStatsStore:
@@ -57,25 +55,25 @@ class PlayerStatsStore:
     def stats_path(self) -> str:
         return posixpath.join(self.root, "player_clutch_stats")
 
-    def load(self, inputs: Inputs, load_id: str = "initial") -> DataFrame:
+    def load(self, inputs: Inputs, load_id: str) -> DataFrame:
         """Store the partials and statistics of a first load of plays."""
         return self.refresh(inputs, load_id)
 
-    def refresh(self, increment: Inputs, load_id: str = "increment") -> DataFrame:
+    def refresh(self, increment: Inputs, load_id: str) -> DataFrame:
         """Add the partials of newly arrived plays and republish the statistics.
 
-        Only the new plays are cleaned, joined and reduced; stored partials of the
-        games they touch are merged with them by a group-by.
+        Only the new plays are cleaned, joined and reduced. ``load_id`` names the load:
+        a new id adds to what is stored, a known one replaces everything that load
+        brought before, also in games that it no longer touches.
         """
         fresh = player_partials(situations.clutch_events(build_events(increment))).withColumn(
             "load_id", F.lit(load_id)
         )
-        touched = self._partials.touched(fresh)
+        earlier = self._partials.read().where(F.col("load_id") == load_id)
+        touched = self._partials.touched(fresh.select("game_id").union(earlier.select("game_id")))
         if touched:
-            rows = self._partials.read(touched).unionByName(fresh.select(*LOAD_PARTIAL.fieldNames()))
-            # One row per key and load: a repeated load brings identical sums.
-            merged = rows.groupBy(*_PARTIAL_KEYS).agg(*[F.max(c).alias(c) for c in _PARTIAL_SUMS])
-            self._partials.replace(merged, touched)
+            others = self._partials.read(touched).where(F.col("load_id") != load_id)
+            self._partials.replace(others.unionByName(fresh.select(*LOAD_PARTIAL.fieldNames())), touched)
         player_stats_from_partials(self._partials.read()).write.mode("overwrite").parquet(self.stats_path)
         return self.stats()
 

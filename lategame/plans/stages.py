@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from lategame.operators import cleaning, eras, features, leaderboards, margins, players, situations
-from lategame.operators.joins import decide_broadcast
 from lategame.sources.tables import Inputs, read_table, write_counted
 
 PLAYS_CLEANED_COLUMNS = cleaning.PLAY_OUTPUT + (
@@ -70,8 +69,8 @@ STARTED, COMPLETE = "started", "complete"
 def build_events(inputs: Inputs, null_safe: bool = False, carry_margin: bool = False, keep=()) -> DataFrame:
     """Clean the raw inputs, join them and derive the event features.
 
-    Both registers are broadcast only when a count shows them small; otherwise the
-    joins shuffle and adaptive execution may still pick a broadcast at run time.
+    Spark broadcasts the registers when their size in bytes permits, at the latest when
+    adaptive execution has measured it.
     ``null_safe`` reads NULL texts as "no marker"; ``carry_margin`` gives plays
     without a stated margin their game's last known margin instead of a tie; ``keep``
     names raw play columns to carry along after the thirteen cleaned ones.
@@ -83,9 +82,7 @@ def build_events(inputs: Inputs, null_safe: bool = False, carry_margin: bool = F
     else:
         plays = cleaning.clean_plays(inputs.plays, keep=keep)
     cleaned = cleaning.attach_players(
-        cleaning.attach_games(plays, games, decide_broadcast(games)),
-        roster,
-        decide_broadcast(roster),
+        cleaning.attach_games(plays, games), roster
     )
     return features.event_features(cleaned, null_safe=null_safe)
 
@@ -264,14 +261,6 @@ def run_through(spark: SparkSession, inputs: Inputs, out_root: str, last: str) -
         run_stage(spark, stage, inputs, out_root)
 
 
-def manifest_from(spark: SparkSession, out_root: str) -> DataFrame:
-    """(dataset, row_count) of every dataset stored under ``out_root``."""
-    rows = [(d, read_table(spark, out_root, d).count()) for d in DATASETS]
-    return spark.createDataFrame(rows, "dataset string, row_count bigint").select(
-        "dataset", F.col("row_count").cast("bigint")
-    )
-
-
 # Reference SQL (DuckDB): the manifest of a complete run over the raw tables.
 _MANIFEST_SOURCES = {
     "plays_cleaned": features.EVENT_FEATURES_SQL,

@@ -22,13 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 8
-_OTHER_BLOCK = "_other"
+# Game ids that make no folder name are spread over this many blocks.
+ODD_BLOCKS = 64
 
 
 def play_block() -> Column:
     """Storage block of a row with a ``game_id``: games numbered close together share a block."""
     prefix = F.substring("game_id", 1, BLOCK_CHARS)
-    return F.coalesce(F.when(prefix.rlike(r"^[0-9A-Za-z]+\z"), prefix), F.lit(_OTHER_BLOCK))
+    odd = F.concat(F.lit("odd_"), F.pmod(F.xxhash64("game_id"), F.lit(ODD_BLOCKS)).cast("string"))
+    return F.when(prefix.rlike(r"^[0-9A-Za-z]+\z"), prefix).otherwise(odd)
 
 
 def single_block() -> Column:
@@ -118,9 +120,11 @@ class BlockTable:
         replayed batch rewrites its own version); by default it is the next number.
         """
         n = self._next if version is None else version
+        # Gathered by block first, large blocks split: files grow with the data alone.
         (
             rows.select(*self.schema.fieldNames())
             .withColumn("block", self.block())
+            .hint("rebalance", "block")
             .write.mode("overwrite")
             .partitionBy("block")
             .parquet(self._version_path(n))

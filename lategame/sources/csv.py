@@ -2,15 +2,16 @@
 
 Shards may sit at any depth, order their columns differently and carry extra
 columns. Spark's CSV reader binds a schema to columns by position, so the reader here
-first learns each shard's header (one distributed pass over the first line of every
-file), then reads each group of shards that share a header with that header's column
+first learns each shard's header (the first line of every file), then reads each group of shards that share a header with that header's column
 order, selects the needed columns by name and casts them to the fixed types.
 """
 
 from __future__ import annotations
 
 import csv as _csv
+import re
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,48 +20,42 @@ from pyspark.sql import types as T
 from lategame.sources import schemas
 from lategame.sources.tables import Inputs
 
-# Raw input names. A CSV file belongs to an input when its file name, or a folder on
-# its path below the root, starts with that name (``game.csv``, ``game/part-0.csv``,
-# ``2024/play_by_play_03.csv``).
 INPUT_NAMES = ("play_by_play", "game", "common_player_info")
 
+# A CSV file belongs to an input when its name without ``.csv``, or a folder on its path
+# below the root, is the input's name, optionally followed by shard marks: ``part``, a
+# number or a single letter after ``_``, ``-`` or ``.`` (``game.csv``, ``game/x.csv``,
+# ``2024/play_by_play_03.csv``, ``play_by_play-part-b.csv``; not ``game_info.csv``).
+_SHARD = re.compile(rf"({'|'.join(INPUT_NAMES)})(?:[-_.](?:part|\d+|[a-z]))*", re.IGNORECASE)
+HEADER_READERS = 16
 
-def _headers(spark: SparkSession, root: str) -> DataFrame:
-    """(path, header) of every CSV file at any depth under ``root``.
 
-    One distributed pass: the first line of each file is the first row of the split
-    that starts at the file's first byte.
-    """
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .text(root)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            "value",
-        )
-        .filter(F.col("block_start") == 0)
-        # Row order inside the split holding a file's first byte is file order.
-        .withColumn("pos", F.monotonically_increasing_id())
-    )
-    return lines.groupBy("path").agg(F.min_by("value", "pos").alias("header"))
+def _csv_files(spark: SparkSession, root: str) -> list[str]:
+    """CSV files at any depth under ``root``; only the listing is read, no content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+    return sorted(r["path"] for r in files.load(root).select("path").collect())
+
+
+def _first_line(spark: SparkSession, path: str) -> str:
+    """The header of one file; Spark stops reading after one row."""
+    row = spark.read.text(path).first()
+    return row["value"] if row else ""
 
 
 def list_shards(spark: SparkSession, root: str) -> dict[str, dict[str, tuple[str, ...]]]:
     """Input name -> {file path: header columns} for the CSV files under ``root``."""
-    base = root.rstrip("/").split("://")[-1]
+    base = root.rstrip("/").split("://")[-1].removeprefix("file:")
+    owned = {}
+    for path in _csv_files(spark, root):
+        below = path[path.index(base) + len(base) :] if base in path else path
+        names = below.removesuffix(".csv").split("/")
+        if match := next((m for m in map(_SHARD.fullmatch, reversed(names)) if m), None):
+            owned[path] = match[1].lower()
     found: dict[str, dict[str, tuple[str, ...]]] = {name: {} for name in INPUT_NAMES}
-    # One row per file: the file listing, which Spark also keeps on the driver.
-    for row in _headers(spark, root).collect():
-        path = row["path"]
-        local = path.split("://")[-1]
-        rel = local[local.index(base) + len(base):] if base in local else local
-        segments = [seg for seg in rel.split("/") if seg]
-        for name in sorted(INPUT_NAMES, key=len, reverse=True):
-            if any(seg.startswith(name) for seg in segments):
-                found[name][path] = tuple(_parse_header(row["header"]))
-                break
+    with ThreadPool(HEADER_READERS) as pool:
+        headers = pool.map(lambda path: _first_line(spark, path), owned)
+    for (path, name), header in zip(owned.items(), headers):
+        found[name][path] = tuple(_parse_header(header))
     return found
 
 
@@ -68,6 +63,14 @@ def _parse_header(line: str) -> list[str]:
     return next(_csv.reader([line.lstrip("\ufeff")]))
 
 
+def _typed(text: F.Column, kind: T.DataType) -> F.Column:
+    """``text`` as a value of ``kind``, NULL where it is none; whole numbers may be written ``4.0``."""
+    if not isinstance(kind, T.IntegralType):
+        return text.try_cast(kind)
+    number = text.try_cast("decimal(38,6)")
+    return F.when(number == F.floor(number), number).try_cast(kind)
+
+
 def read_csv(spark: SparkSession, shards: dict[str, tuple[str, ...]], schema: T.StructType) -> DataFrame:
     """CSV files ``{path: header}`` conformed to ``schema``.
 
@@ -93,11 +96,11 @@ def read_csv(spark: SparkSession, shards: dict[str, tuple[str, ...]], schema: T.
         # Positional names avoid clashes between duplicate or odd header cells.
         raw = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(len(header))])
         position = {name: i for i, name in reversed(list(enumerate(header)))}
-        df = spark.read.schema(raw).option("header", "true").option("mode", "PERMISSIVE").csv(paths)
+        df = spark.read.schema(raw).option("header", "true").option("escape", '"').csv(paths)
         cols = []
         for key, field in wanted.items():
             text = F.nullif(F.col(f"_c{position[by_lower[key]]}"), F.lit(""))
-            value = text if isinstance(field.dataType, T.StringType) else text.try_cast(field.dataType)
+            value = text if isinstance(field.dataType, T.StringType) else _typed(text, field.dataType)
             cols.append(value.alias(field.name))
         parts.append(df.select(*cols))
     return reduce(DataFrame.unionByName, parts)

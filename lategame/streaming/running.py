@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from lategame.functions import known_margin
 from lategame.operators import cleaning, eras, features, players, situations
-from lategame.operators.joins import decide_broadcast
 from lategame.sources import schemas
 from lategame.sources.blocks import BlockTable, single_block
 from lategame.streaming.feed import PartialLog, play_stream, run_to_end, start_logged
@@ -37,7 +36,7 @@ def clutch_event_stream(plays: DataFrame, games: DataFrame, roster: DataFrame, r
     g = cleaning.clean_games(games)
     p = cleaning.clean_players(roster)
     cleaned = cleaning.attach_players(
-        cleaning.attach_games(cleaning.clean_plays(plays), g, decide_broadcast(g)), p, decide_broadcast(p)
+        cleaning.attach_games(cleaning.clean_plays(plays), g), p
     )
     return situations.clutch_events(features.event_features(cleaned), rule)
 
@@ -392,15 +391,19 @@ def run_dedup_plays(spark: SparkSession, feed_dir: str, out_root: str, max_files
 
     def each(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        fresh = batch.distinct().withColumn("arrival_day", _arrival_day())
+        fresh = batch.distinct().withColumn("arrival_day", _arrival_day()).persist()
+        days = [r["arrival_day"] for r in fresh.select("arrival_day").distinct().collect()]
         try:
-            seen = session.read.parquet(sink)
+            # Named days prune the stored partitions; an anti join alone reads them all.
+            seen = session.read.parquet(sink).where(F.col("arrival_day").isin(days))
         except AnalysisException:
             seen = None
+        new = fresh
         if seen is not None:
             cond = [fresh["arrival_day"] == seen["arrival_day"]] + [fresh[c].eqNullSafe(seen[c]) for c in columns]
-            fresh = fresh.join(seen, on=cond, how="left_anti")
-        fresh.write.mode("append").partitionBy("arrival_day").parquet(sink)
+            new = fresh.join(seen, on=cond, how="left_anti")
+        new.write.mode("append").partitionBy("arrival_day").parquet(sink)
+        fresh.unpersist()
 
     query = (
         play_stream(spark, feed_dir, max_files_per_trigger)
@@ -449,8 +452,9 @@ def run_event_time_counts(
     in append mode, when they can no longer change.
     """
     sink, checkpoint = _paths(out_root, "event_time_counts", "checkpoint")
-    dates = cleaning.clean_games(games).select("game_id", "game_date").distinct()
-    plays = play_stream(spark, feed_dir, max_files_per_trigger).join(F.broadcast(dates) if decide_broadcast(dates) else dates, "game_id")
+    # A game registered under two dates counts once, at the earlier one.
+    dates = games.groupBy("game_id").agg(F.min("game_date").alias("game_date"))
+    plays = play_stream(spark, feed_dir, max_files_per_trigger).join(dates, "game_id")
     counts = (
         plays.withColumn("event_time", event_time())
         .filter(F.col("event_time").isNotNull())

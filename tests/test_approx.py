@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from tables_support import tables_dir
 from lategame import jobs
 from lategame.operators import approx, players
 

@@ -72,7 +72,7 @@ def test_registers_are_read_by_name(spark, shards):
 
 
 def test_shard_missing_a_column_fails(spark, shards):
-    _write(shards, "more/play_by_play_bad.csv", "game_id,eventnum\n0020000003,1\n")
+    _write(shards, "more/play_by_play_c.csv", "game_id,eventnum\n0020000003,1\n")
     with pytest.raises(ValueError, match="lacks columns"):
         read_raw(spark, shards)
 
@@ -80,3 +80,20 @@ def test_shard_missing_a_column_fails(spark, shards):
 def test_no_file_is_an_error(spark):
     with pytest.raises(FileNotFoundError):
         read_csv(spark, {}, schemas.GAME)
+
+
+def test_only_files_named_after_an_input_are_read(spark, shards):
+    _write(shards, "game_info.csv", "game_id,attendance\n0020000001,100\n")
+    _write(shards, "player_notes/common.csv", "a,b\n1,2\n")
+    assert len(list_shards(spark, shards)["game"]) == 1
+
+
+def test_doubled_quotes_whole_numbers_with_decimals_and_folders_with_spaces(spark, shards):
+    _write(
+        shards,
+        "late games/play_by_play_2021_07.csv",
+        PLAY_HEADER + "\n" + '0020000001,9.0,1.0,0,4,4:32,TIE,4,4.0,0,0,"Stone ""Ace"", 3PT Jump Shot",\n',
+    )
+    row = {r["eventnum"]: r for r in read_raw(spark, shards).plays.collect()}[9]
+    assert row["player1_id"] == 4 and row["eventmsgtype"] == 1
+    assert row["homedescription"] == 'Stone "Ace", 3PT Jump Shot' and row["visitordescription"] is None

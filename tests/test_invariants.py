@@ -8,9 +8,9 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import normalise, tables_dir
+from tables_support import normalise, tables_dir
 from lategame import jobs
-from lategame.operators import quality, situations
+from lategame.operators import leaderboards, quality, situations
 from lategame.plans import stages
 from lategame.sources.tables import read_inputs
 
@@ -108,5 +108,5 @@ def test_registers_are_broadcast_and_the_period_filter_reaches_the_scan(spark):
 
 
 def test_leaderboards_are_top_k_not_a_global_sort(spark):
-    plan = _plan(jobs.top20_clutch_scorers(spark, tables_dir("sf0.001")))
+    plan = _plan(leaderboards.top_scorers(jobs.clutch_player_rankings(spark, tables_dir("sf0.001"))))
     assert "TakeOrderedAndProject" in plan

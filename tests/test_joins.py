@@ -1,14 +1,8 @@
-"""Size-checked broadcasting of dimension tables."""
+"""The optional broadcast hint of dimension tables."""
 
 from __future__ import annotations
 
-from lategame.operators.joins import decide_broadcast, has_at_most, maybe_broadcast
-
-
-def test_size_check_counts_only_up_to_the_limit(spark):
-    df = spark.range(100)
-    assert has_at_most(df, 100) and not has_at_most(df, 99)
-    assert decide_broadcast(df, max_rows=1000) and not decide_broadcast(df, max_rows=10)
+from lategame.operators.joins import maybe_broadcast
 
 
 def test_the_hint_broadcasts_even_when_automatic_broadcasts_are_off(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import tables_dir
+from tables_support import tables_dir
 from lategame import jobs
 from lategame.operators import leaderboards
 
@@ -30,14 +30,16 @@ def test_competition_rank_per_partition(spark):
 @pytest.mark.parametrize("scale", ["odd"])
 def test_impact_score_matches_a_python_computation(spark, scale):
     rankings = jobs.clutch_player_rankings(spark, tables_dir(scale)).collect()
+    made = {r["player_id"]: r for r in jobs.player_block_credit(spark, tables_dir(scale)).collect()}
     want = {}
     for r in rankings:
+        own = made[r["player_id"]] if r["player_id"] in made else {"steals": 0, "assists": 0, "blocks": 0}
         v = lambda c: 0.0 if r[c] is None else float(r[c])
         ft_miss = None if r["clutch_ft_attempts"] is None or r["clutch_ft_make"] is None else r["clutch_ft_attempts"] - r["clutch_ft_make"]
         total = (v("clutch_points") + 0.4 * v("clutch_fg_make") - 0.7 * v("clutch_fg_attempts")
-                 - 0.4 * (0.0 if ft_miss is None else ft_miss) + 0.5 * v("clutch_rebounds") + v("clutch_steals")
-                 + 0.7 * v("clutch_assists") - v("clutch_turnovers"))
-        want[(r["player_id"], r["player_name"])] = total / r["clutch_games_played"]
+                 - 0.4 * (0.0 if ft_miss is None else ft_miss) + 0.5 * v("clutch_rebounds") + own["steals"]
+                 + 0.7 * (own["assists"] + own["blocks"]) - v("clutch_turnovers"))
+        want[(r["player_id"], r["player_name"])] = round(total, 6) / r["clutch_games_played"]
     keys = list(want)
     ranks = dict(zip(keys, _brute_rank([want[k] for k in keys])))
     got = {(r["player_id"], r["player_name"]): r for r in jobs.impact_score(spark, tables_dir(scale)).collect()}

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import normalise, tables_dir
+from tables_support import normalise, tables_dir
 from lategame import jobs
 from lategame.plans.refresh import KeyedPlayTable, PlayerStatsStore
 from lategame.sources.tables import Inputs, read_inputs
@@ -26,8 +26,8 @@ def test_player_stats_refresh_equals_full_recomputation(spark):
     cut = i.plays.agg(F.median(F.unix_micros("ingested_at"))).first()[0]
     early = F.unix_micros("ingested_at") < F.lit(cut)
     store = PlayerStatsStore(spark, _root())
-    store.load(Inputs(i.plays.filter(early), i.games, i.players))
-    refreshed = store.refresh(Inputs(i.plays.filter(~early), i.games, i.players))
+    store.load(Inputs(i.plays.filter(early), i.games, i.players), "first")
+    refreshed = store.refresh(Inputs(i.plays.filter(~early), i.games, i.players), "second")
     assert normalise(refreshed.collect()) == normalise(jobs.player_clutch_stats(spark, tables_dir(SCALE)).collect())
 
 
@@ -60,8 +60,8 @@ def test_a_reopened_store_continues_from_its_committed_state(spark):
     cut = i.plays.agg(F.median(F.unix_micros("ingested_at"))).first()[0]
     early = F.unix_micros("ingested_at") < F.lit(cut)
     root = _root()
-    PlayerStatsStore(spark, root).load(Inputs(i.plays.filter(early), i.games, i.players))
-    refreshed = PlayerStatsStore(spark, root).refresh(Inputs(i.plays.filter(~early), i.games, i.players))
+    PlayerStatsStore(spark, root).load(Inputs(i.plays.filter(early), i.games, i.players), "first")
+    refreshed = PlayerStatsStore(spark, root).refresh(Inputs(i.plays.filter(~early), i.games, i.players), "second")
     assert normalise(refreshed.collect()) == normalise(jobs.player_clutch_stats(spark, tables_dir(SCALE)).collect())
 
 
@@ -91,3 +91,24 @@ def test_applying_a_load_twice_changes_nothing(spark):
     store.refresh(Inputs(i.plays.filter(~early), i.games, i.players), load_id="b")
     again = store.refresh(Inputs(i.plays.filter(~early), i.games, i.players), load_id="b")
     assert normalise(again.collect()) == normalise(jobs.player_clutch_stats(spark, tables_dir(SCALE)).collect())
+
+
+def test_three_increments_add_up_and_a_corrected_load_replaces_its_rows(spark):
+    i = read_inputs(spark, tables_dir(SCALE), full=True)
+    part = F.pmod(F.xxhash64("game_id", "eventnum"), F.lit(3))
+    store = PlayerStatsStore(spark, _root())
+    # The second load first arrives with everything, then corrected to its own third.
+    loads = {"a": i.plays.filter(part == 0), "b": i.plays, "c": i.plays.filter(part == 2)}
+    for name, plays in loads.items():
+        store.refresh(Inputs(plays, i.games, i.players), name)
+    corrected = store.refresh(Inputs(i.plays.filter(part == 1), i.games, i.players), "b")
+    assert normalise(corrected.collect()) == normalise(jobs.player_clutch_stats(spark, tables_dir(SCALE)).collect())
+
+
+def test_files_of_a_merge_follow_the_blocks_not_the_tasks(spark):
+    plays = read_inputs(spark, tables_dir(SCALE), full=True).plays.filter(F.col("eventnum").isNotNull())
+    root = _root()
+    table = KeyedPlayTable(spark, root)
+    table.merge(plays.repartition(32))
+    files = [f for _, _, names in os.walk(root) for f in names if f.endswith(".parquet")]
+    assert len(files) <= 2 * len(table._blocks)

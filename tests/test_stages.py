@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, normalise, tables_dir
+from tables_support import assert_same_rows, normalise, tables_dir
 from lategame.functions import season_start_year
 from lategame.plans import stages
 from lategame.sources.tables import read_inputs, read_table, table_path, write_table

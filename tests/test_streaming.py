@@ -14,7 +14,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, normalise, tables_dir
+from tables_support import assert_same_rows, normalise, tables_dir
 from lategame import jobs
 from lategame.operators import eras, players
 from lategame.sources.blocks import BlockTable, single_block
