@@ -15,7 +15,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -33,8 +35,8 @@ CAPACITY = 1024
 END_OF_TEXT = 2
 #: How the vocabulary splits texts before merging: contractions, words, numbers, signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words remembered per Python worker, about 100 MB.
-REMEMBERED = 500_000
+#: Words remembered per Python worker, about 200 MB.
+REMEMBERED = 1_000_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -66,7 +68,10 @@ class WordEncoder(dict):
         return ids
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.model.encode_ordinary(text), dtype="<u4").tobytes()
+        ids = array("I", self.model.encode_ordinary(text))
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text; strings of special tokens become those tokens."""
