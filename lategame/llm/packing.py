@@ -90,9 +90,9 @@ def _encoder(vocabulary: str) -> WordEncoder:
     return WordEncoder(vocabulary)
 
 
-def id_list(ids: bytes) -> list[int]:
+def id_list(ids: bytes) -> np.ndarray:
     """The token ids themselves, to keep with each piece (``array<int>``)."""
-    return np.frombuffer(ids, dtype="<u4").astype(np.int32).tolist()
+    return np.frombuffer(ids, dtype="<u4").astype(np.int32)
 
 
 def cut_pieces(

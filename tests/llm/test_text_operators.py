@@ -148,7 +148,7 @@ def test_remembered_words_give_the_vocabulary_library_s_ids():
     parts = ["a", "B", " ", " ", "\n", "\xa0", "\x1c", "é", "'s", "12", "!", "<|endoftext|>", "\t", "日"]
     texts = [t or "" for t in _texts()] + ["".join(rng.choices(parts, k=40)) for _ in range(2000)]
     for t in texts:
-        assert packing.id_list(encoder.encode(t)) == library.encode(t, add_special_tokens=False).ids
+        assert packing.id_list(encoder.encode(t)).tolist() == library.encode(t, add_special_tokens=False).ids
 
 
 def test_packed_pieces_fill_sequences_without_gaps_and_restore_the_ids(docs, rows):
