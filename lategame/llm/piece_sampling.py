@@ -137,7 +137,6 @@ class PieceLattice:
         chars = np.frombuffer("".join(codes).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64)
         ends = np.cumsum([len(w) for w in codes])
         start, end, piece, running = self._forward(chars, ends)
-        target = end + np.minimum(running, 1.0)  # rises from each place to the next
         last = np.searchsorted(end, np.arange(len(chars) + 2), side="left")
 
         word = np.array(words)
@@ -150,7 +149,11 @@ class PieceLattice:
         at, begin = ends[word], ends[word] - length
         while len(at):
             u = _uniform(key, at + shift - first[row])
-            edge = np.clip(np.searchsorted(target, at + u, side="right"), last[at], last[at + 1] - 1)
+            edge, final = last[at], last[at + 1] - 1
+            passed = np.flatnonzero((running[edge] <= u) & (edge < final))
+            while len(passed):  # a few pieces end at each place
+                edge[passed] += 1
+                passed = passed[(running[edge[passed]] <= u[passed]) & (edge[passed] < final[passed])]
             at = start[edge]
             drawn[at + shift] = piece[edge]
             on = at > begin
