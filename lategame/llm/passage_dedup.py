@@ -61,37 +61,50 @@ class RepeatSketch:
         return self._has(self.more[0], self._cells(0, hashes)) & self._has(self.more[1], self._cells(1, hashes))
 
 
+def _packed(plane: np.ndarray) -> bytes:
+    """The set bits of a slice as distances, the four bytes of each apart: sparse slices stay small."""
+    gaps = np.diff(np.flatnonzero(np.unpackbits(plane)), prepend=-1).astype("<u4")
+    return zstandard.ZstdCompressor(level=1).compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    """The slice of ``size`` bytes that ``_packed`` was given."""
+    gaps = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=np.uint8).reshape(4, -1).T
+    bits = np.zeros(size * 8, dtype=np.uint8)
+    bits[np.cumsum(np.ascontiguousarray(gaps).view("<u4").ravel(), dtype=np.int64) - 1] = 1
+    return np.packbits(bits)
+
+
 def merged_sketch(hashes_of, texts: DataFrame, bits: int) -> np.ndarray:
     """The ``more`` counters of one sketch over the hashes of all rows, merged slice by slice."""
 
+    size = min(SLICE, 2 * (1 << bits) // 8)
+
     def filled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sketch, pack = RepeatSketch(bits), zstandard.ZstdCompressor(level=1).compress
+        sketch = RepeatSketch(bits)
         for b in batches:
             for part in hashes_of(b):
                 sketch.add(part)
         once, more = sketch.once.ravel(), sketch.more.ravel()
-        for k in range(0, len(once), SLICE):
-            row = (k // SLICE, pack(once[k : k + SLICE].tobytes()), pack(more[k : k + SLICE].tobytes()))
+        for k in range(0, len(once), size):
+            row = (k // size, _packed(once[k : k + size]), _packed(more[k : k + size]))
             yield pd.DataFrame([row], columns=["slice", "once", "more"])
 
     def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unpack, total = zstandard.ZstdDecompressor().decompress, {}
+        total = {}
         for b in batches:
             for part, *planes in b.itertuples(index=False):
-                once, more = (np.frombuffer(unpack(p), dtype=np.uint8) for p in planes)
+                once, more = (_unpacked(p, size) for p in planes)
                 if part in total:
                     had_once, had_more = total[part]
                     once, more = once | had_once, more | had_more | (once & had_once)
                 total[part] = once, more
-        pack = zstandard.ZstdCompressor(level=1).compress
-        yield pd.DataFrame([(k, pack(more.tobytes())) for k, (_, more) in total.items()], columns=["slice", "more"])
+        yield pd.DataFrame([(k, _packed(more)) for k, (_, more) in total.items()], columns=["slice", "more"])
 
-    slices = max(1, 2 * (1 << bits) // 8 // SLICE)
+    slices = 2 * (1 << bits) // 8 // size
     parts = texts.mapInPandas(filled, "slice int, once binary, more binary").repartition(min(slices, 64), "slice")
-    unpack = zstandard.ZstdDecompressor().decompress
     found = sorted(parts.mapInPandas(merged, "slice int, more binary").toLocalIterator(), key=lambda r: r["slice"])
-    data = b"".join(unpack(r["more"]) for r in found)
-    return np.frombuffer(data, dtype=np.uint8).reshape(2, -1) if data else RepeatSketch(bits).more
+    return np.concatenate([_unpacked(r["more"], size) for r in found]).reshape(2, -1) if found else RepeatSketch(bits).more
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -159,20 +172,24 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
             o = np.flatnonzero(~settled)
             # Settled stretches get a key of their own, or they would crowd the runs they belong to.
             own = marks[row[a]].view(np.uint64) + at[a].astype(np.uint64) * _ODD[0]
+            # What differs from row to row comes first, so that the shuffled rows compress well.
             yield pd.DataFrame(
                 {
                     "run": np.concatenate([own, h[o]]).view(np.int64),
+                    "at": at[np.concatenate([a, o])].astype(np.int32),
+                    "settled": np.concatenate([z - a + 1, np.zeros(len(o), dtype=np.int64)]).astype(np.int32),
                     "id": ids[row[np.concatenate([a, o])]],
                     "mark": marks[row[np.concatenate([a, o])]],
-                    "range": np.concatenate([at[a] << 32 | at[z], at[o] << 32 | at[o]]),
-                    "sure": np.arange(len(a) + len(o)) < len(a),
                 }
             )
 
-    runs = texts.mapInPandas(sent, "run long, id long, mark long, range long, sure boolean")
+    # ``settled`` is the number of runs in a settled stretch, and 0 for a single run still open.
+    runs = texts.mapInPandas(sent, "run long, at int, settled int, id long, mark long")
     smallest = F.min("id").over(Window.partitionBy("run").orderBy("id"))
-    found = runs.withColumn("smallest", smallest).where("sure OR smallest < id")
-    return found.groupBy("id", "mark").agg(F.collect_set("range").alias("runs"))
+    found = runs.withColumn("smallest", smallest).where("settled > 0 OR smallest < id")
+    first = F.col("at").cast("long")
+    last = first + F.greatest(F.col("settled") - 1, F.lit(0))
+    return found.groupBy("id", "mark").agg(F.collect_set(F.shiftleft(first, 32).bitwiseOR(last)).alias("runs"))
 
 
 def remove_repeated_passages(
