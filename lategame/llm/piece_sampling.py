@@ -8,7 +8,7 @@ row's key and the place in the text alone, so the same row always gets the same
 segmentation, wherever and with whatever others it is computed.
 
 No piece continues past the end of a word, so the lattice of a text falls into those of its
-words, and the forward pass runs once for each different word. Characters that the
+words, and the forward pass runs once for each different word; later texts reuse it. Characters that the
 vocabulary lacks are spelled with byte pieces.
 """
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,17 @@ SPACE = "▁"
 #: Stands for a literal "▁" in the text; no valid text holds this code point.
 LITERAL = "\udc81"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-#: Characters whose lattice is built together.
-TOGETHER = 4_000_000
+#: Characters sampled together, and characters of different words whose lattices are remembered.
+TOGETHER = 2_000_000
+REMEMBERED = 4_000_000
+
+
+class _Codes(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = code = len(self)
+        return code
 
 
 def _uniform(key: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -77,6 +87,29 @@ class PieceLattice:
         self.missing = float(self.score_at.min()) - 5.0
         links = sorted((nodes[p[:-1]] << 21 | ord(p[-1]), node) for p, node in nodes.items() if p)
         self.link, self.child = (np.array(c, dtype=np.int64) for c in zip(*links))
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no known words."""
+        self.codes = _Codes()
+        #: Where each known word ends, all of them end to end, and its length.
+        self.ends = self.lengths = np.zeros(0, dtype=np.int64)
+        #: Pieces in order of the place where they end; those of place p start at ``last[p]``.
+        self.start, self.piece = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int32)
+        self.running, self.last = np.zeros(0), np.zeros(2, dtype=np.int32)
+
+    def _learn(self, words: list[str]) -> None:
+        """Add the lattices of new words to the known ones."""
+        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64)
+        lengths = np.array([len(w) for w in words])
+        ends, before, pieces = np.cumsum(lengths), len(self.last) - 2, len(self.start)
+        start, end, piece, running = self._forward(chars, ends)
+        last = np.searchsorted(end, np.arange(1, len(chars) + 2), side="left") + pieces
+        self.ends, self.lengths = np.concatenate([self.ends, ends + before]), np.concatenate([self.lengths, lengths])
+        self.start = np.concatenate([self.start, (start + before).astype(np.int32)])
+        self.piece = np.concatenate([self.piece, piece.astype(np.int32)])
+        self.running = np.concatenate([self.running, running])
+        self.last = np.concatenate([self.last[:-1], last.astype(np.int32)])
 
     def _edges(self, chars: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, end, piece and score of all pieces in the words that ``chars`` holds end to end."""
@@ -119,36 +152,43 @@ class PieceLattice:
             share[a:z] = weight / np.repeat(sums, size)
         order = np.argsort(end, kind="stable")
         start, end, piece, share = start[order], end[order], piece[order], share[order]
-        running = np.cumsum(share)
+        # Added up place by place, so that a word's sums do not depend on the words around it.
         place = np.flatnonzero(np.diff(end, prepend=-1))
-        running -= np.repeat(running[place] - share[place], np.diff(place, append=len(end)))
-        return start, end, piece, running
+        size, step = np.diff(place, append=len(end)), 1
+        while len(place := place[size > step]):
+            size = size[size > step]
+            share[place + step] += share[place + step - 1]
+            step += 1
+        return start, end, piece, share
 
     def sample(self, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
         """One segmentation of each text, drawn with the random numbers of its key."""
-        codes: dict[str, int] = {}
-        words, sizes = [], []
+        if len(self.last) > REMEMBERED:
+            self._forget()
+        known, words, counts, sizes = len(self.codes), [], [], []
         for text in texts:
             parts = _WORDS.findall(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE)) if text else []
-            words += [codes.setdefault(w, len(codes)) for w in parts]
+            words.extend(map(self.codes.__getitem__, parts))
+            counts.append(len(parts))
             sizes.append(len(text) + 1 if text else 0)
         if not words:
             return [np.zeros(0, dtype=np.int32) for _ in texts]
-        chars = np.frombuffer("".join(codes).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64)
-        ends = np.cumsum([len(w) for w in codes])
-        start, end, piece, running = self._forward(chars, ends)
-        last = np.searchsorted(end, np.arange(len(chars) + 2), side="left")
+        if len(self.codes) > known:
+            self._learn(list(islice(self.codes, known, None)))
+        start, piece, running, last = self.start, self.piece, self.running, self.last
 
         word = np.array(words)
-        length = np.diff(ends, prepend=0)[word]
+        length, ends = self.lengths[word], self.ends[word]
         stop = np.cumsum(length)  # where each word ends among all texts
         first = np.cumsum([0, *sizes])
-        row = np.searchsorted(first, stop - 1, side="right") - 1
-        key, shift = keys[row], stop - ends[word]
+        row = np.repeat(np.arange(len(texts)), counts)
+        # A word's places here and among the texts differ by ``shift``, those in its own text by ``own``.
+        key, shift = keys[row], stop - ends
+        own = shift - first[row]
         drawn = np.full(first[-1], -1, dtype=np.int64)
-        at, begin = ends[word], ends[word] - length
+        at, begin = ends, ends - length
         while len(at):
-            u = _uniform(key, at + shift - first[row])
+            u = _uniform(key, at + own)
             edge, final = last[at], last[at + 1] - 1
             passed = np.flatnonzero((running[edge] <= u) & (edge < final))
             while len(passed):  # a few pieces end at each place
@@ -157,7 +197,7 @@ class PieceLattice:
             at = start[edge]
             drawn[at + shift] = piece[edge]
             on = at > begin
-            at, begin, key, shift, row = at[on], begin[on], key[on], shift[on], row[on]
+            at, begin, key, shift, own = at[on], begin[on], key[on], shift[on], own[on]
         return [self._spell(drawn[a:z]) for a, z in zip(first[:-1], first[1:])]
 
     def _spell(self, drawn: np.ndarray) -> np.ndarray:
