@@ -63,16 +63,20 @@ class RepeatSketch:
 
 def _packed(plane: np.ndarray) -> bytes:
     """The set bits of a slice as distances, the four bytes of each apart: sparse slices stay small."""
-    gaps = np.diff(np.flatnonzero(np.unpackbits(plane)), prepend=-1).astype("<u4")
+    filled = np.flatnonzero(plane)
+    bits = np.flatnonzero(np.unpackbits(plane[filled]))
+    gaps = np.diff(filled[bits >> 3] * 8 + (bits & 7), prepend=-1).astype("<u4")
     return zstandard.ZstdCompressor(level=1).compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def _unpacked(data: bytes, size: int) -> np.ndarray:
     """The slice of ``size`` bytes that ``_packed`` was given."""
     gaps = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=np.uint8).reshape(4, -1).T
-    bits = np.zeros(size * 8, dtype=np.uint8)
-    bits[np.cumsum(np.ascontiguousarray(gaps).view("<u4").ravel(), dtype=np.int64) - 1] = 1
-    return np.packbits(bits)
+    at = np.cumsum(np.ascontiguousarray(gaps).view("<u4").ravel(), dtype=np.int64) - 1
+    plane, first = np.zeros(size, dtype=np.uint8), np.flatnonzero(np.diff(at >> 3, prepend=-1))
+    if len(at):
+        plane[at[first] >> 3] = np.bitwise_or.reduceat(np.uint8(128) >> (at & 7).astype(np.uint8), first)
+    return plane
 
 
 def merged_sketch(hashes_of, texts: DataFrame, bits: int) -> np.ndarray:

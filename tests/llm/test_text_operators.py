@@ -100,6 +100,13 @@ def test_passages_of_earlier_documents_are_removed(docs, rows):
     assert Counter(map(tuple, passage_dedup.remove_repeated_passages(docs).collect())) == want
 
 
+def test_sketch_slices_survive_packing():
+    rng = np.random.default_rng(5)
+    for share in (0, 0.001, 0.3, 1):
+        plane = np.packbits(rng.random(8 * 4096) < share)
+        assert (passage_dedup._unpacked(passage_dedup._packed(plane), 4096) == plane).all()
+
+
 def test_repeated_strings_are_removed_everywhere(docs, rows):
     data = [(i, t.encode()) for i, t in rows]
     seen = Counter(b[k : k + 200] for _, b in data for k in range(len(b) - 199))
