@@ -52,22 +52,27 @@ def player_play() -> F.Column:
     return F.col("person1type").isin(*PLAYER_PERSON_TYPES) & F.col("player1_id").isNotNull()
 
 
-def _row_counts(plays: DataFrame) -> DataFrame:
-    """Distinct play rows (all columns, NULL equal to NULL) with their multiplicity."""
-    return plays.groupBy(*plays.columns).agg(F.count("*").alias("n"))
+def _key_counts(plays: DataFrame) -> DataFrame:
+    """Rows and distinct rows (all columns, NULL equal to NULL) under each play key.
 
-
-def duplicate_play_keys(plays: DataFrame) -> DataFrame:
-    """Play keys held by two or more rows: row count and number of distinct versions."""
-    keyed = plays.filter(F.col("eventnum").isNotNull())
+    Rows under one key are told apart by 128 bits of hashes, so only the key and the
+    hashes are shuffled. Hashes skip NULLs, so where they stand is hashed as well.
+    """
+    values = [F.col(c) for c in plays.columns] + [F.col(c).isNull() for c in plays.columns]
+    hashes = [F.xxhash64(F.lit(k), *values).alias(f"hash{k}") for k in range(2)]
     return (
-        _row_counts(keyed)
+        plays.groupBy("game_id", "eventnum", *hashes)
+        .agg(F.count("*").alias("n"))
         .groupBy("game_id", "eventnum")
         .agg(F.sum("n").alias("rows"), F.count("*").alias("versions"))
-        .filter(F.col("rows") >= 2)
     )
 
 
+def duplicate_play_keys(plays: DataFrame) -> DataFrame:
+    """Play keys held by two or more rows: row count and number of distinct versions."""
+    return _key_counts(plays.filter(F.col("eventnum").isNotNull())).filter(F.col("rows") >= 2)
+
+
 def orphan_plays(plays: DataFrame, games: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Games with plays but no register row: play count and first/last arrival."""
     per_game = plays.groupBy("game_id").agg(
@@ -149,29 +154,26 @@ def data_integrity_report(
 ) -> DataFrame:
     """One row per named check with the number of failing rows (or ids).
 
-    The plays are reduced once to distinct rows with multiplicities; every play-level
-    check is a weighted sum over that reduced table.
+    Checks of single plays are sums over one pass that shuffles nothing but the sums;
+    repeated rows and keys come from a second pass over keys and row hashes.
     """
-    rows = _row_counts(plays)
     game_ids = maybe_broadcast(games.select("game_id").distinct().withColumn("has_game", F.lit(True)), broadcast)
     player_ids = maybe_broadcast(
         players.select(F.col("person_id").alias("player1_id")).distinct().withColumn("registered", F.lit(True)),
         broadcast,
     )
-    n = F.col("n")
-    flagged = rows.join(game_ids, on="game_id", how="left").join(player_ids, on="player1_id", how="left")
+    flagged = plays.join(game_ids, on="game_id", how="left").join(player_ids, on="player1_id", how="left")
     play_checks = flagged.agg(
-        F.sum(n - 1).alias("play_row_repeated"),
-        F.sum(F.when(F.col("eventnum").isNull(), n)).alias("play_eventnum_null"),
-        F.sum(F.when(clock_malformed(), n)).alias("play_clock_malformed"),
-        F.sum(F.when(margin_malformed(), n)).alias("play_margin_malformed"),
-        F.sum(F.when(F.col("has_game").isNull(), n)).alias("play_game_missing"),
-        F.sum(F.when(player_play() & F.col("registered").isNull(), n)).alias("play_player_unregistered"),
+        F.count_if(F.col("eventnum").isNull()).alias("play_eventnum_null"),
+        F.count_if(clock_malformed()).alias("play_clock_malformed"),
+        F.count_if(margin_malformed()).alias("play_margin_malformed"),
+        F.count_if(F.col("has_game").isNull()).alias("play_game_missing"),
+        F.count_if(player_play() & F.col("registered").isNull()).alias("play_player_unregistered"),
     )
-    key_rows = (
-        rows.filter(F.col("eventnum").isNotNull())
-        .groupBy("game_id", "eventnum")
-        .agg(F.sum("n").alias("rows"))
+    repeated_key = F.col("eventnum").isNotNull() & (F.col("rows") > 1)
+    repeat_checks = _key_counts(plays).agg(
+        F.sum(F.col("rows") - F.col("versions")).alias("play_row_repeated"),
+        F.sum(F.when(repeated_key, F.col("rows"))).alias("play_key_repeated"),
     )
     game_versions = (
         games.select("game_id", "season_id", "game_date", "team_id_home", "team_id_away")
@@ -182,13 +184,14 @@ def data_integrity_report(
     player_versions = (
         players.select("person_id", "display_first_last").distinct().groupBy("person_id").agg(F.count("*").alias("v"))
     )
-    play_names = [c for c in CHECKS if c in play_checks.columns]
-    per_play = play_checks.select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in play_names]
-    ).unpivot([], play_names, "check", "failing")
+
+    def one_row_each(sums: DataFrame) -> DataFrame:
+        counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in sums.columns]
+        return sums.select(*counts).unpivot([], sums.columns, "check", "failing")
+
     parts = [
-        per_play,
-        _check("play_key_repeated", key_rows, F.sum(F.when(F.col("rows") > 1, F.col("rows")))),
+        one_row_each(play_checks),
+        one_row_each(repeat_checks),
         _check("game_id_conflicting", game_versions, F.count(F.when(F.col("v") > 1, 1))),
         _check("player_id_conflicting", player_versions, F.count(F.when(F.col("v") > 1, 1))),
     ]

@@ -6,10 +6,11 @@ number), so one block holds up to 100 consecutive games. Arriving data mostly
 concerns a few recent games, so an update rereads and rewrites only the blocks it
 touches, whatever the size of the table.
 
-Each update writes its blocks into a version folder ``v<number>``. A version counts
-once Spark has committed it (``_SUCCESS``), so a failed update leaves the previous
-state readable. Earlier versions are kept, so an update can also be redone from the
-state before a given version, which makes replayed stream batches harmless.
+Each update writes its blocks into a version folder ``v<number>`` and then one small file
+in ``manifest`` that names the version holding each block. An update counts once that file
+is there, so a failed one leaves the previous state readable. Earlier versions are kept, so
+an update can also be redone from the state before a given version, which makes replayed
+stream batches harmless.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BLOCK_CHARS = 8
 # Game ids that make no folder name are spread over this many blocks.
 ODD_BLOCKS = 64
+MANIFEST = "block string, version long"
 
 
 def play_block() -> Column:
@@ -38,23 +41,6 @@ def single_block() -> Column:
     return F.lit("all")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists; resolving a named path needs no Spark job."""
-    try:
-        spark.read.text(path)
-    except AnalysisException:
-        return False
-    return True
-
-
-def list_data_files(spark: SparkSession, pattern: str) -> list[str]:
-    """Data files matching ``pattern`` (Spark's listing skips hidden files such as ``_SUCCESS``)."""
-    try:
-        return [r["path"] for r in spark.read.format("binaryFile").load(pattern).select("path").collect()]
-    except AnalysisException:
-        return []
-
-
 class BlockTable:
     """A table stored in blocks, each block replaced as a whole by numbered versions."""
 
@@ -63,38 +49,38 @@ class BlockTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.block = block
-        self._versions, self._next = self._discover()
+        self._updates = self._discover()
+        self._states: dict[int, dict[str, int]] = {}
 
     def _version_path(self, n: int) -> str:
         return posixpath.join(self.root, f"v{n:09d}")
 
-    def _block_path(self, n: int, block: str) -> str:
-        return posixpath.join(self._version_path(n), f"block={block}")
-
-    def _discover(self) -> tuple[dict[str, list[int]], int]:
-        """Committed versions of every stored block, and the next version number."""
-        def version_of(path: str) -> int:
-            return int(next(seg for seg in path.split("/") if seg.startswith("v") and seg[1:].isdigit())[1:])
-
-        found: dict[int, set[str]] = {}
-        for path in list_data_files(self.spark, posixpath.join(self.root, "v*", "block=*", "*.parquet")):
-            block = next(seg for seg in path.split("/") if seg.startswith("block="))[len("block="):]
-            found.setdefault(version_of(path), set()).add(block)
-        versions: dict[str, list[int]] = {}
-        for n in sorted(found):
-            if path_exists(self.spark, posixpath.join(self._version_path(n), "_SUCCESS")):
-                for block in found[n]:
-                    versions.setdefault(block, []).append(n)
-        return versions, max(found, default=-1) + 1
-
-    def _current(self, block: str, before: int | None) -> int | None:
-        kept = [n for n in self._versions.get(block, []) if before is None or n < before]
-        return max(kept) if kept else None
+    def _manifest_path(self, n: int) -> str:
+        return posixpath.join(self.root, "manifest", f"v{n:09d}")
+
+    def _discover(self) -> list[int]:
+        """Numbers of the committed updates; each has one manifest file."""
+        files = self.spark.read.format("binaryFile")
+        try:
+            found = files.load(posixpath.join(self.root, "manifest", "v*", "*.parquet")).inputFiles()
+        except AnalysisException:
+            return []
+        return sorted({int(path.split("/")[-2][1:]) for path in found})
+
+    def _state(self, before: int | None = None) -> dict[str, int]:
+        """Block -> the version that holds it, after the newest update below ``before``."""
+        earlier = [n for n in self._updates if before is None or n < before]
+        if not earlier:
+            return {}
+        if earlier[-1] not in self._states:
+            rows = self.spark.read.schema(MANIFEST).parquet(self._manifest_path(earlier[-1])).collect()
+            self._states[earlier[-1]] = {r["block"]: r["version"] for r in rows}
+        return self._states[earlier[-1]]
 
     @property
     def blocks(self) -> dict[str, int]:
         """Block -> its current version."""
-        return {b: max(ns) for b, ns in self._versions.items()}
+        return dict(self._state())
 
     def touched(self, rows: DataFrame) -> list[str]:
         """The blocks of ``rows`` (at most one value per block)."""
@@ -102,13 +88,9 @@ class BlockTable:
 
     def read(self, blocks=None, before: int | None = None) -> DataFrame:
         """The rows of ``blocks`` (all when None) as of the newest version below ``before``."""
-        chosen = sorted(self._versions) if blocks is None else list(blocks)
-        paths = []
-        for b in chosen:
-            n = self._current(b, before)
-            # An update that left a block empty writes no folder for it.
-            if n is not None and path_exists(self.spark, self._block_path(n, b)):
-                paths.append(self._block_path(n, b))
+        state = self._state(before)
+        chosen = state if blocks is None else state.keys() & set(blocks)
+        paths = [posixpath.join(self._version_path(state[b]), f"block={b}") for b in sorted(chosen)]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
@@ -119,7 +101,7 @@ class BlockTable:
         ``version`` numbers the update explicitly (a stream passes its batch id, so a
         replayed batch rewrites its own version); by default it is the next number.
         """
-        n = self._next if version is None else version
+        n = max(self._updates, default=-1) + 1 if version is None else version
         # Gathered by block first, large blocks split: files grow with the data alone.
         (
             rows.select(*self.schema.fieldNames())
@@ -129,8 +111,14 @@ class BlockTable:
             .partitionBy("block")
             .parquet(self._version_path(n))
         )
-        for b in blocks:
-            kept = [v for v in self._versions.get(b, []) if v != n]
-            self._versions[b] = sorted(kept + [n])
-        self._next = max(self._next, n + 1)
+        # Blocks left empty have no files and drop out of the table.
+        with_block = T.StructType([*self.schema.fields, T.StructField("block", T.StringType())])
+        files = self.spark.read.schema(with_block).parquet(self._version_path(n)).inputFiles()
+        state = {b: v for b, v in self._state(before=n).items() if b not in set(blocks)}
+        state |= {path.split("/")[-2].removeprefix("block="): n for path in files}
+        manifest = self.spark.createDataFrame(list(state.items()), MANIFEST).coalesce(1)
+        manifest.write.mode("overwrite").parquet(self._manifest_path(n))
+        self._updates = sorted({*self._updates, n})
+        # A replay needs the state before the last update, nothing older.
+        self._states = {k: v for k, v in self._states.items() if k in self._updates[-2:]} | {n: state}
         return n

@@ -1,26 +1,21 @@
-"""The play feed read as a stream, and the per-batch partial-aggregate log.
+"""The play feed read as a stream, and state that every micro-batch is folded into.
 
 Structured Streaming aggregations cannot count distinct values exactly. The feed
 monitors therefore reduce each micro-batch to partial aggregates at a grain that
-includes the distinct keys (e.g. hour x game), write them under
-``<root>/batch=<id>`` and merge the log when the current table is needed. Writing a
-batch replaces that batch's folder, so a batch replayed after a restart overwrites
-its own earlier attempt instead of adding to it; together with the query's
-checkpoint this gives exactly-once results. (The running player and decade totals
-keep their state in ``lategame.sources.blocks`` instead, so each batch touches only
-its own games.)
+includes the distinct keys (e.g. hour x game) and merge them into a stored table of such
+partials. Only the blocks of games that a batch touches are reread and rewritten. A batch
+replayed after a restart starts from the state before it, so together with the query's
+checkpoint each batch counts exactly once.
 """
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from lategame.sources import schemas
+from lategame.sources.blocks import BlockTable
 
 
 def play_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,24 +26,6 @@ def play_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     return reader.parquet(source_dir)
 
 
-class PartialLog:
-    """Append-only log of per-batch partial aggregates under one folder."""
-
-    def __init__(self, root: str, schema: T.StructType):
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def write(self, partials: DataFrame, batch_id: int) -> None:
-        partials.write.mode("overwrite").parquet(posixpath.join(self.root, f"batch={batch_id}"))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every logged partial row (the ``batch`` column dropped); empty before the first batch."""
-        try:
-            return spark.read.schema(self.schema).parquet(self.root).select(*self.schema.fieldNames())
-        except AnalysisException:
-            return spark.createDataFrame([], self.schema)
-
-
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query to finish, surfacing its failure if it had one."""
     query.awaitTermination()
@@ -56,21 +33,27 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-def start_logged(
+def run_folded(
     stream: DataFrame,
     partial: Callable[[DataFrame], DataFrame],
-    log: PartialLog,
+    merge: Callable[[DataFrame], DataFrame],
+    state: BlockTable,
     checkpoint: str,
-    after_batch: Callable[[SparkSession, int], None] | None = None,
-    available_now: bool = True,
-):
-    """Start a query that logs ``partial(batch)`` for every micro-batch of ``stream``."""
+) -> DataFrame:
+    """Fold ``partial(batch)`` of every waiting micro-batch into ``state`` and return its rows.
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        log.write(partial(batch), batch_id)
-        if after_batch is not None:
-            after_batch(batch.sparkSession, batch_id)
+    ``merge`` combines partial rows with equal keys; it must not depend on their order.
+    """
 
-    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    def each(batch: DataFrame, batch_id: int) -> None:
+        fresh = partial(batch).persist()
+        touched = state.touched(fresh)
+        if touched:
+            stored = state.read(touched, before=batch_id)
+            state.replace(merge(stored.unionByName(fresh)), touched, version=batch_id)
+        fresh.unpersist()
+
+    run_to_end(
+        stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    return state.read()

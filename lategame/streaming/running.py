@@ -20,7 +20,7 @@ from lategame.functions import known_margin
 from lategame.operators import cleaning, eras, features, players, situations
 from lategame.sources import schemas
 from lategame.sources.blocks import BlockTable, single_block
-from lategame.streaming.feed import PartialLog, play_stream, run_to_end, start_logged
+from lategame.streaming.feed import play_stream, run_folded, run_to_end
 
 
 def _paths(out_root: str, *names: str) -> list[str]:
@@ -111,7 +111,7 @@ def add_batch_to_totals(partials: BlockTable, totals: BlockTable, clutch: DataFr
     batch replayed after a failure replaces its own earlier attempt. Returns the
     player totals after the batch.
     """
-    fresh = player_partials(clutch)
+    fresh = player_partials(clutch).persist()
     touched = partials.touched(fresh)
     stored = partials.read(touched, before=batch_id)
     seen = stored.select(*_PAIR).withColumn("_seen", F.lit(True)).alias("s")
@@ -136,6 +136,7 @@ def add_batch_to_totals(partials: BlockTable, totals: BlockTable, clutch: DataFr
         .agg(*[F.sum(c).alias(c) for c in summed])
     )
     totals.replace(new_totals, ["all"], version=batch_id)
+    fresh.unpersist()
     return totals.read()
 
 
@@ -201,7 +202,7 @@ def add_batch_to_era_totals(
     before ``batch_id``, so a replayed batch replaces its own earlier attempt.
     Returns the decade totals after the batch.
     """
-    c = eras.with_era(clutch)
+    c = eras.with_era(clutch).select("era", "game_id", "player_id", *eras.ERA_TOTALS).persist()
     fresh_games = c.select("era", "game_id").distinct()
     touched = era_games.touched(fresh_games)
     stored_games = era_games.read(touched, before=batch_id)
@@ -229,6 +230,7 @@ def add_batch_to_era_totals(
         .agg(*[(F.coalesce(F.sum(c), F.lit(0)) if c in ("clutch_games", "unique_players") else F.sum(c)).alias(c) for c in summed])
     )
     totals.replace(new_totals, ["all"], version=batch_id)
+    c.unpersist()
     return totals.read()
 
 
@@ -273,12 +275,16 @@ def hourly_partials(plays: DataFrame) -> DataFrame:
     )
 
 
+def merge_hourly(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("window_start", "game_id").agg(F.sum("n").alias("n"))
+
+
 def run_ingest_hourly_counts(spark: SparkSession, feed_dir: str, out_root: str, max_files_per_trigger=None) -> DataFrame:
     """Plays and distinct games per hour of arrival."""
-    log_root, checkpoint = _paths(out_root, "partials", "checkpoint")
-    log = PartialLog(log_root, HOURLY_PARTIAL)
-    run_to_end(start_logged(play_stream(spark, feed_dir, max_files_per_trigger), hourly_partials, log, checkpoint))
-    return log.read(spark).groupBy("window_start").agg(
+    root, checkpoint = _paths(out_root, "partials", "checkpoint")
+    state = BlockTable(spark, root, HOURLY_PARTIAL)
+    plays = play_stream(spark, feed_dir, max_files_per_trigger)
+    return run_folded(plays, hourly_partials, merge_hourly, state, checkpoint).groupBy("window_start").agg(
         F.sum("n").alias("plays"), F.count_distinct("game_id").alias("games")
     )
 
@@ -295,9 +301,12 @@ def arrival_partials(plays: DataFrame) -> DataFrame:
     return plays.groupBy("game_id", "ingested_at").agg(F.count("*").alias("n"))
 
 
-def late_plays_from_partials(partials: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+def merge_arrivals(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("game_id", "ingested_at").agg(F.sum("n").alias("n"))
+
+
+def late_plays_from_partials(merged: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per game: first arrival, plays, plays arriving over a day later, largest delay."""
-    merged = partials.groupBy("game_id", "ingested_at").agg(F.sum("n").alias("n"))
     firsts = merged.groupBy("game_id").agg(
         F.min("ingested_at").alias("first_ingested_at"), F.max("ingested_at").alias("_last")
     )
@@ -323,10 +332,10 @@ def late_plays_from_partials(partials: DataFrame, late_after_seconds: int = LATE
 
 def run_late_plays_by_game(spark: SparkSession, feed_dir: str, out_root: str, max_files_per_trigger=None) -> DataFrame:
     """Per game, how many plays arrived more than a day after its first play."""
-    log_root, checkpoint = _paths(out_root, "partials", "checkpoint")
-    log = PartialLog(log_root, ARRIVAL_PARTIAL)
-    run_to_end(start_logged(play_stream(spark, feed_dir, max_files_per_trigger), arrival_partials, log, checkpoint))
-    return late_plays_from_partials(log.read(spark))
+    root, checkpoint = _paths(out_root, "partials", "checkpoint")
+    state = BlockTable(spark, root, ARRIVAL_PARTIAL)
+    plays = play_stream(spark, feed_dir, max_files_per_trigger)
+    return late_plays_from_partials(run_folded(plays, arrival_partials, merge_arrivals, state, checkpoint))
 
 
 MARGIN_PARTIAL = T.StructType(
@@ -354,21 +363,21 @@ def margin_partials(plays: DataFrame) -> DataFrame:
     return stated.groupBy("game_id").agg(F.max(F.struct("period", "eventnum", "score_margin")).alias("latest"))
 
 
+def merge_margins(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("game_id").agg(F.max("latest").alias("latest"))
+
+
 def run_game_last_margin(spark: SparkSession, feed_dir: str, out_root: str, max_files_per_trigger=None) -> DataFrame:
     """Each game's latest stated margin by play position, whatever the arrival order.
 
     The greatest struct is an associative, commutative merge, so batches may arrive in
     any order and the result is the same.
     """
-    log_root, checkpoint = _paths(out_root, "partials", "checkpoint")
-    log = PartialLog(log_root, MARGIN_PARTIAL)
-    run_to_end(start_logged(play_stream(spark, feed_dir, max_files_per_trigger), margin_partials, log, checkpoint))
-    return (
-        log.read(spark)
-        .groupBy("game_id")
-        .agg(F.max("latest").alias("latest"))
-        .select("game_id", "latest.period", "latest.eventnum", "latest.score_margin")
-    )
+    root, checkpoint = _paths(out_root, "partials", "checkpoint")
+    state = BlockTable(spark, root, MARGIN_PARTIAL)
+    plays = play_stream(spark, feed_dir, max_files_per_trigger)
+    latest = run_folded(plays, margin_partials, merge_margins, state, checkpoint)
+    return latest.select("game_id", "latest.period", "latest.eventnum", "latest.score_margin")
 
 
 # ---------------------------------------------------------------- de-duplication
