@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tables_support import normalise, tables_dir
 from lategame import jobs
 from lategame.plans.refresh import KeyedPlayTable, PlayerStatsStore
+from lategame.sources.blocks import BlockTable
 from lategame.sources.tables import Inputs, read_inputs
 
 SCALE = "odd"
@@ -112,3 +113,15 @@ def test_files_of_a_merge_follow_the_blocks_not_the_tasks(spark):
     table.merge(plays.repartition(32))
     files = [f for _, _, names in os.walk(root) for f in names if f.endswith(".parquet")]
     assert len(files) <= 2 * len(table._blocks)
+
+
+def test_a_block_left_empty_stays_empty_after_reopening(spark):
+    root = _root()
+    rows = spark.createDataFrame([("0021400001", 1), ("0021500001", 2)], "game_id string, n int")
+    table = BlockTable(spark, root, rows.schema)
+    table.replace(rows, table.touched(rows))
+    table.replace(rows.limit(0), ["00214000"])
+    for t in (table, BlockTable(spark, root, rows.schema)):
+        assert t.blocks == {"00215000": 0}
+        assert [tuple(r) for r in t.read().collect()] == [("0021500001", 2)]
+        assert t.read(before=1).count() == 2
