@@ -150,10 +150,11 @@ def group_by_simhash(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The ``fingerprint`` (long) and ``component_id`` of every document.
+    """The ``fingerprint`` (long), ``component_id`` and ``root`` of every document.
 
     ``component_id`` is the smallest id reachable over fingerprints that differ in at most
-    ``max_distance`` bits. One row per input row; rows without an id take no part in
+    ``max_distance`` bits, and ``root`` the smallest such fingerprint. Groups can share a
+    ``component_id`` where ids repeat, but never a ``root``. One row per input row; rows without an id take no part in
     choosing the smallest. Texts without words share fingerprint 0.
     """
     marked = stored(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
@@ -163,8 +164,8 @@ def group_by_simhash(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    labels = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return marked.join(labels, "fingerprint").select(id_col, "fingerprint", "component_id")
+    labels = rooted.join(smallest, "root").select("fingerprint", "component_id", "root")
+    return marked.join(labels, "fingerprint").select(id_col, "fingerprint", "component_id", "root")
 
 
 def keep_one_per_group(
@@ -180,7 +181,7 @@ def keep_one_per_group(
     them stays.
     """
     groups = stored(group_by_simhash(docs, shingle, max_distance, id_col, text_col), "simhash_groups")
-    groups = groups.select(F.col(id_col).alias("id"), "fingerprint", "component_id").where("id IS NOT NULL")
+    groups = groups.select(F.col(id_col).alias("id"), "fingerprint", "component_id", "root").where("id IS NOT NULL")
     rows = groups.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min("component_id").alias("lowest"))
     once = rows.where("n = 1 AND id = lowest")
     kept = docs.join(once, F.col(id_col) == F.col("id"), "left_semi").union(docs.where(F.col(id_col).isNull()))
@@ -190,9 +191,9 @@ def keep_one_per_group(
     # Rows under a shared id are told apart by their fingerprints.
     several = docs.join(shared, F.col(id_col) == F.col("id"), "left_semi").select(F.struct("*").alias("row"))
     marked = several.select("row", _mark(shingle)(F.col("row")[text_col]).alias("fingerprint"))
-    first = groups.where("id = component_id").distinct().select("id", "fingerprint", "component_id")
+    first = groups.where("id = component_id").distinct().select("id", "fingerprint", "root")
     own = (marked["fingerprint"] == first["fingerprint"]) & (F.col("row")[id_col] == F.col("id"))
-    return kept.union(marked.join(first, own).dropDuplicates(["component_id"]).select("row.*"))
+    return kept.union(marked.join(first, own).dropDuplicates(["root"]).select("row.*"))
 
 
 def simhash_report(docs: DataFrame) -> DataFrame:

@@ -149,6 +149,12 @@ def test_simhash_groups_are_the_components_of_close_fingerprints(docs, rows):
     assert Counter(r["doc_id"] for r in kept) == Counter([*(i for i in firsts if i is not None), None])
 
 
+def test_different_documents_under_one_id_all_stay(spark):
+    texts = ["the sun rises over the old stone bridge", "a recipe for bread needs flour water and salt"]
+    df = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[0])], "doc_id long, text string")
+    assert sorted(r["text"] for r in simhash_dedup.keep_one_per_group(df).collect()) == sorted(texts)
+
+
 def test_remembered_words_give_the_vocabulary_library_s_ids():
     encoder, library = packing.WordEncoder(BYTES), tokenizers.Tokenizer.from_file(BYTES)
     rng = random.Random(2)
