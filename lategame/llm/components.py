@@ -8,12 +8,27 @@ it was, and they end with each node linked to the smallest node of its component
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lategame.llm.storage import stored
 
 
+def smallest_linked(n: int, pairs: np.ndarray) -> np.ndarray:
+    """For each of ``n`` items the first item it is linked with, directly or not."""
+    root = np.arange(n)
+    while True:
+        before = root.copy()
+        low = np.minimum(root[pairs[:, 0]], root[pairs[:, 1]])
+        np.minimum.at(root, pairs[:, 0], low)
+        np.minimum.at(root, pairs[:, 1], low)
+        np.minimum.at(root, before, root)
+        root = root[root]
+        if (root == before).all():
+            return root
+
+
 def _toward_smallest(links: DataFrame, above: bool) -> DataFrame:
     """Replace each node's links by links to its smallest neighbour."""
     down = links.select("a", "b")

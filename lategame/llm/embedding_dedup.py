@@ -1,13 +1,13 @@
-"""Find near-duplicate embeddings by sorting them along random projections.
+"""Find near-duplicate embeddings by comparing all vectors that share a random hash.
 
-Each pass hashes a vector to the signs of 62 random projections, written one after the
-other, and sorts all vectors by that number. Similar vectors share the leading signs and
-so stand close together; each is compared with its next neighbours in that order. Links
-found in any pass count, and their connected components are the groups.
+Each pass hashes a vector to the signs of a few random projections and compares all vectors
+with equal signs. A link is counted in the first pass in which its two ends meet. The number
+of passes follows from the number of vectors, so that a link at the threshold is found with
+probability ``RECALL`` in a table of any size, and a closer one with a higher one. Up to some
+ten thousand vectors no signs are needed: all pairs are compared.
 
-A group of very many near copies has more links than neighbour windows can show. All
-members within half the permitted angle of the group's first vector are certain to be
-linked with each other, so their links are counted instead of searched.
+Equal vectors are compared once, with their number as weight. Links are summed up where they
+are found and never listed, so a large group costs comparisons but no rows.
 """
 
 from __future__ import annotations
@@ -20,13 +20,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lategame.llm.components import connected_components
+from lategame.llm.components import connected_components, smallest_linked
 from lategame.llm.storage import stored
 from lategame.llm.vectors import dimension, finite, matrix
 
-PASSES = 24
-NEIGHBOURS = 10
-SIGNS = 62
+#: Share of the links at the threshold that are found.
+RECALL = 0.9999
+#: Vectors that are compared with as many others at a time; larger sets are split.
+BLOCK = 2048
+#: Comparisons that take as long as moving one vector to where it is compared.
+MOVED = 4000
 _SEED = 7
 
 
@@ -35,47 +38,78 @@ def _unit(vector: Column) -> Column:
     return F.when(norm > 0, F.transform(vector, lambda x: x / norm))
 
 
-def _cosine(a: Column, b: Column) -> Column:
-    """Inner product of unit vectors; missing components count as zero."""
-    products = F.zip_with(a, b, lambda x, y: F.coalesce(x * y, F.lit(0.0)))
-    return F.aggregate(products, F.lit(0.0), lambda s, x: s + x)
+def plan_passes(count: int, threshold: float, recall: float = RECALL) -> tuple[int, int]:
+    """Signs per pass and passes that find links with the least work among ``count`` vectors."""
+    same = 1 - math.acos(max(-1.0, min(threshold, 1.0))) / math.pi
 
+    def passes(signs: int) -> int:
+        met = same**signs
+        return 1 if met >= recall else math.ceil(math.log1p(-recall) / math.log1p(-met)) if met > 1e-12 else 1 << 60
 
-def near_pairs(units: DataFrame, threshold: float, passes: int = PASSES, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Pairs (``a`` < ``b``) of ids whose unit vectors have a cosine of ``threshold`` or more.
+    def work(signs: int) -> float:
+        together = count / 2**signs
+        return passes(signs) * (MOVED * math.ceil(together / BLOCK) + together)
 
-    ``units`` has the columns ``id`` (long, unique) and ``unit``. Every vector is compared
-    with its next ``neighbours`` in the order of each pass.
+    signs = min(range(31), key=work)
+    return signs, passes(signs)
+
+
+def near_links(vectors: DataFrame, threshold: float, signs: int, passes: int) -> DataFrame:
+    """Links between unit vectors with a cosine of ``threshold`` or more, summed up.
+
+    ``vectors`` has the columns ``id`` (long, unique), ``unit`` and ``weight`` (long). Returns
+    ``id``, ``links`` (weight of vectors linked to it) and ``lowest`` (an id that it is linked
+    with, directly or not, or its own). An id can have several rows; their ``links`` add up.
     """
-    width = dimension(units, "unit")
-    planes = np.random.default_rng(_SEED).standard_normal((passes, width, SIGNS))
-    weights = 1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64)
+    width = dimension(vectors, "unit")
 
-    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        planes = np.random.default_rng(_SEED).standard_normal((passes, width, signs))
+        places = 1 << np.arange(signs, dtype=np.int64)
         for b in batches:
             x = matrix(b["unit"], width)
-            for k in range(passes):
-                yield b.assign(turn=k, key=(x @ planes[k] > 0) @ weights)
-
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for b in batches:
-            b = b if rest is None else pd.concat([rest, b], ignore_index=True)
-            x, ids, turn = matrix(b["unit"], width), b["id"].to_numpy(), b["turn"].to_numpy()
-            for step in range(1, min(neighbours, len(b) - 1) + 1):
-                near = np.einsum("ij,ij->i", x[:-step], x[step:]) >= threshold
-                near &= turn[:-step] == turn[step:]
-                p, q = ids[:-step][near], ids[step:][near]
-                yield pd.DataFrame({"a": np.minimum(p, q), "b": np.maximum(p, q)})
-            rest = b.tail(neighbours)  # to compare with the next batch
-
-    sorted_passes = (
-        units.select("id", "unit")
-        .mapInPandas(keyed, "id long, unit array<double>, turn int, key long")
-        .repartitionByRange("turn", "key", "id")
-        .sortWithinPartitions("turn", "key", "id")
+            codes = np.stack([(x @ p > 0) @ places for p in planes], axis=1).astype(np.int32)
+            yield b.assign(codes=list(codes))
+
+    def linked(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        turn, _, one, other = key
+        group = group.sort_values("id", ignore_index=True)
+        x, weight, part = matrix(group["unit"], width), group["weight"].to_numpy(), group["part"].to_numpy()
+        earlier = np.stack(group["codes"].to_numpy())[:, :turn]
+        links, root = np.zeros(len(x), dtype=np.int64), np.arange(len(x))
+        left, right = np.flatnonzero(part == one), np.flatnonzero(part == other)
+        for k in range(0, len(left), 256):
+            rows = left[k : k + 256]
+            near = x[rows] @ x[right].T >= threshold
+            near &= rows[:, None] != right
+            some = near.any(axis=1)
+            rows, near = rows[some], near[some]
+            for t in range(turn if len(rows) else 0):  # not those that met before
+                near &= earlier[rows, t][:, None] != earlier[right, t]
+            links[rows] += near @ weight[right]
+            if one != other:
+                links[right] += weight[rows] @ near
+            a, b = np.nonzero(near)
+            if len(a):
+                pairs = np.stack([rows[a], right[b]], axis=1)
+                root = smallest_linked(len(x), np.concatenate([pairs, np.stack([np.arange(len(x)), root], axis=1)]))
+        found, ids = links > 0, group["id"].to_numpy()
+        return pd.DataFrame({"id": ids[found], "links": links[found], "lowest": ids[root[found]]})
+
+    fields = "id long, unit array<double>, weight long"
+    coded = stored(vectors.select("id", "unit", "weight").mapInPandas(hashed, f"{fields}, codes array<int>"), "hashed_vectors")
+    met = coded.select("id", F.posexplode("codes").alias("turn", "code"))
+    large = met.groupBy("turn", "code").count().where(F.col("count") > BLOCK)
+    large = stored(large.select("turn", "code", F.ceil(F.col("count") / BLOCK).cast("int").alias("parts")), "large_sets")
+    dealt = (
+        coded.select("*", F.posexplode("codes").alias("turn", "code"))
+        .join(F.broadcast(large), ["turn", "code"], "left")
+        .withColumn("parts", F.coalesce("parts", F.lit(1)))
+        .withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("id", "unit", "weight", "codes", "turn", "code", "part", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("other"))
     )
-    return sorted_passes.mapInPandas(compared, "a long, b long").where("a != b").distinct()
+    return dealt.groupBy("turn", "code", "one", "other").applyInPandas(linked, "id long, links long, lowest long")
 
 
 def group_near_vectors(
@@ -94,38 +128,24 @@ def group_near_vectors(
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), _unit(usable).alias("unit"))
     units = stored(rows.groupBy("id").agg(F.min("unit").alias("unit")), "unit_vectors")
     there = units.where("id IS NOT NULL AND unit IS NOT NULL")
-    pairs = stored(near_pairs(there, threshold), "near_pairs")
-    groups = connected_components(pairs)
-
-    # Members within half the angle of the group's first vector are all linked.
-    half = math.cos(math.acos(threshold) / 2) + 1e-9
-    first = there.select(F.col("id").alias("root"), F.col("unit").alias("centre"))
-    members = groups.union(groups.select("root", "root").distinct()).distinct()
-    placed = (
-        members.join(there, F.col("node") == F.col("id"))
-        .join(first, "root")
-        .select("node", "root", (_cosine(F.col("unit"), F.col("centre")) >= half).alias("inner"))
-    )
-    placed = stored(placed, "group_members")
-    crowd = placed.where("inner").groupBy("root").agg(F.count(F.lit(1)).alias("crowd"))
-    ends = pairs.select("a", "b").union(pairs.select("b", "a"))
-    a, b = placed.alias("p").select(F.col("node").alias("a"), F.col("inner").alias("a_in")), placed.select(
-        F.col("node").alias("b"), F.col("inner").alias("b_in")
-    )
-    searched = ends.join(a, "a").join(b, "b").where("NOT (a_in AND b_in)").groupBy("a").agg(F.count(F.lit(1)).alias("found"))
-    counted = (
-        placed.join(crowd, "root", "left")
-        .join(searched, F.col("node") == F.col("a"), "left")
+    distinct = stored(there.groupBy("unit").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight")), "distinct_vectors")
+    links = stored(near_links(distinct, threshold, *plan_passes(distinct.count(), threshold)), "near_links")
+    groups = connected_components(links.select("id", "lowest")).withColumnRenamed("node", "id")
+    counts = links.groupBy("id").agg(F.sum("links").alias("links"))
+    found = (
+        distinct.join(counts, "id", "left")
+        .join(groups, "id", "left")
         .select(
-            "node",
-            "root",
-            (F.when(F.col("inner"), F.col("crowd") - 1).otherwise(0) + F.coalesce("found", F.lit(0))).alias("n"),
+            "unit",
+            (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n"),
+            F.coalesce("root", "id").alias("root"),
         )
     )
-    return units.join(counted, F.col("id") == F.col("node"), "left").select(
+    known = F.col("id").isNotNull()
+    return units.join(found.where("n > 0"), "unit", "left").select(
         F.col("id").alias(id_col),
-        F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("root", "id").alias("component_id"),
+        F.coalesce(F.when(known, F.col("n")), F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce(F.when(known, F.col("root")), "id").alias("component_id"),
     )
 
 

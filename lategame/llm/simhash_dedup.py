@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lategame.llm.components import connected_components
+from lategame.llm.components import connected_components, smallest_linked
 from lategame.llm.storage import stored
 
 SHINGLE_WORDS = 4
@@ -100,20 +100,6 @@ def _near(values: np.ndarray, left: np.ndarray, bits: int, radius: int) -> Itera
     yield np.unique(np.stack([owner[:-1][same], owner[1:][same]], axis=1), axis=0)
 
 
-def _smallest_linked(n: int, pairs: np.ndarray) -> np.ndarray:
-    """For each of ``n`` items the first item it is linked with, directly or not."""
-    root = np.arange(n)
-    while True:
-        before = root.copy()
-        low = np.minimum(root[pairs[:, 0]], root[pairs[:, 1]])
-        np.minimum.at(root, pairs[:, 0], low)
-        np.minimum.at(root, pairs[:, 1], low)
-        np.minimum.at(root, before, root)
-        root = root[root]
-        if (root == before).all():
-            return root
-
-
 def near_links(marks: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Links between distinct fingerprints at most ``max_distance`` (even) bits apart.
 
@@ -136,7 +122,7 @@ def near_links(marks: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
         found = [*_near(values, left, rest, radius), np.zeros((0, 2), dtype=np.int64)]
         pairs = np.concatenate(found)
         apart = np.bitwise_count(values["v"][pairs[:, 0]] ^ values["v"][pairs[:, 1]])
-        root = _smallest_linked(len(marks), pairs[apart <= max_distance])
+        root = smallest_linked(len(marks), pairs[apart <= max_distance])
         moved = root != np.arange(len(marks))
         return pd.DataFrame({"a": marks[moved], "b": marks[root[moved]]})
 

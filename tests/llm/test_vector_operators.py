@@ -39,6 +39,25 @@ def test_links_and_groups_equal_brute_force(vectors):
     assert all(rows[i]["n_links"] == 0 and rows[i]["kept"] for i in range(1000, 1005))
 
 
+def test_all_links_of_copies_and_of_wide_groups_are_counted(spark, monkeypatch):
+    """Made-up vectors: 600 copies beside a smaller id, and 300 vectors 0.90 to 0.97 apart."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(1500, 16))
+    first, second = np.linalg.qr(rng.normal(size=(16, 2)))[0].T
+    x[0], x[1:601] = first, 0.93 * first + np.sqrt(1 - 0.93**2) * second
+    x[700:1000] = x[700] + rng.normal(0, 0.2, (300, 16))
+    df = spark.createDataFrame([(k, [float(v) for v in row]) for k, row in enumerate(x)], "vec_id long, embedding array<double>")
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    want = ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+    assert want[1] == 600
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 128)
+    for plan in [(0, 1), (3, 24)]:
+        monkeypatch.setattr(embedding_dedup, "plan_passes", lambda *_: plan)
+        rows = sorted(embedding_dedup.near_vector_report(df).collect())
+        assert [r["n_links"] for r in rows] == want
+        assert {r["component_id"] for r in rows[:601]} == {0}
+
+
 def test_search_equals_brute_force_with_ties(vectors):
     ids, x, _ = _valid(vectors)
     whole, want = np.floor(1024 * x), []
