@@ -58,6 +58,13 @@ def test_all_links_of_copies_and_of_wide_groups_are_counted(spark, monkeypatch):
         assert {r["component_id"] for r in rows[:601]} == {0}
 
 
+def test_larger_tables_get_more_passes():
+    for count in (10**3, 10**5, 10**7, 10**9):
+        signs, passes = embedding_dedup.plan_passes(count, 0.9)
+        met = (1 - np.arccos(0.9) / np.pi) ** signs
+        assert 1 - (1 - met) ** passes >= embedding_dedup.RECALL
+
+
 def test_search_equals_brute_force_with_ties(vectors):
     ids, x, _ = _valid(vectors)
     whole, want = np.floor(1024 * x), []
