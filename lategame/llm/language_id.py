@@ -24,8 +24,10 @@ EMBEDDED = 6
 #: Training sample: about so many texts per language, and so many characters of each.
 TEXTS_PER_LANGUAGE = 1500
 SAMPLE_CHARS = 1200
-#: Languages learned at most, the most frequent ones.
-MOST_LANGUAGES = 200
+#: Texts in the sample over all languages; with very many languages each has fewer.
+TEXTS = 300_000
+#: Training steps for each language, where there are many.
+STEPS_PER_LANGUAGE = 4
 UNKNOWN = "und"
 
 
@@ -104,6 +106,7 @@ def train(texts: list[str], labels: list[str], steps: int = 700, batch: int = 96
     """Fit the network to labelled texts with Adam; the same input gives the same network."""
     rng, languages = np.random.default_rng(11), sorted(set(labels))
     code = {name: k for k, name in enumerate(languages)}
+    steps = max(steps, STEPS_PER_LANGUAGE * len(languages))
     parts = [windows(t.encode("utf-8", "replace")) for t in texts]
     x = np.concatenate(parts)
     y = np.repeat([code[name] for name in labels], [len(p) for p in parts])
@@ -130,21 +133,23 @@ def held_out(identity: Column) -> Column:
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> ByteNetwork | None:
     """Train on about ``TEXTS_PER_LANGUAGE`` labelled texts per language, none of them held out.
 
-    The sample is drawn by a hash of the id, so it is the same every time. Returns None when no
+    Every label is learned that has a text with letters outside the held-out ones. The sample is drawn by a hash of the id, so it is the same every time. Returns None when no
     text with letters has a label.
     """
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("lang"))
     labelled = labelled.where(~held_out(F.col("id")) & F.col("id").isNotNull() & F.col("lang").isNotNull())
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    counts = labelled.groupBy("lang").count().collect()
     if not counts:
         return None
-    share = F.create_map(*[F.lit(v) for r in counts for v in (r["lang"], TEXTS_PER_LANGUAGE / r["count"])])
+    each = min(TEXTS_PER_LANGUAGE, max(TEXTS // len(counts), 20))
+    shares = docs.sparkSession.createDataFrame([(r["lang"], each / r["count"]) for r in counts], "lang string, share double")
     draw = F.pmod(F.xxhash64(F.lit("draw"), "id"), F.lit(1 << 20)) / (1 << 20)
     start = F.pmod(F.xxhash64("id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
     sample = (
-        labelled.where((draw < share[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
+        labelled.join(F.broadcast(shares), "lang")
+        .where((draw < F.col("share")) & F.col("text").rlike(r"\p{L}"))
         .select("id", "lang", F.substr("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
-        .limit(2 * TEXTS_PER_LANGUAGE * len(counts))
+        .limit(2 * each * len(counts))
         .toPandas()
         .sort_values(["id", "text"])
     )

@@ -205,6 +205,16 @@ def test_language_is_learned_from_labels_alone(spark):
     assert all(0 <= r["score"] <= 1 for r in got.values())
 
 
+def test_rare_languages_are_learned_too(spark):
+    """Made-up languages of six words each, more than two hundred of them."""
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(220 * 6)]
+    made = [(k, " ".join(rng.choices(words[k % 220 * 6 :][:6], k=30)), f"x{k % 220}") for k in range(220 * 10)]
+    df = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r["lang_pred"] for r in language_id.language_report(df).collect()}
+    assert sum(got[k] == name for k, _, name in made) >= 0.98 * len(made)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("FALSE")
     for result in (
