@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from lategame.llm import language_id, packing, secret_scan, simhash_dedup, suffix_dedup
 from lategame.llm.storage import documents, stored
 
-#: Documents whose best language is less probable than this are not recognised. Very short
-#: texts often score low, so the limit is little above what a guess among few languages has.
-LEAST_SCORE = 0.3
-
 
 def _counted(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars`` brought up to date."""
@@ -29,14 +25,16 @@ def _counted(docs: DataFrame) -> DataFrame:
 def recognised_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters or without a recognisable language.
 
-    The classifier learns from the labels in ``docs``. Without any labels it cannot judge, so
+    The classifier learns from the labels in ``docs``, and junk from scrambled texts. The score
+    that a document needs is one that short clean texts reach. Without any labels it cannot judge, so
     only documents without letters go.
     """
-    network = language_id.fit(docs)
+    network = language_id.fit(docs, junk=True)
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    least = language_id.least_score(docs, network)
     judged = docs.select(F.struct("*").alias("row"), language_id.identify(docs, network).alias("found"))
-    return judged.where((F.col("found.lang") != language_id.UNKNOWN) & (F.col("found.score") >= LEAST_SCORE)).select("row.*")
+    return judged.where((F.col("found.lang") != language_id.UNKNOWN) & (F.col("found.score") >= least)).select("row.*")
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

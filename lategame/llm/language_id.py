@@ -3,6 +3,9 @@
 The network is trained here, on the labels of a bounded sample. A window of bytes is
 embedded, filters of several widths slide over it, each keeps its highest response, and a
 softmax over those gives the language. A text is judged by all of its windows.
+
+To tell texts from junk made of letters, the network can also learn scrambled texts as one
+more class. That class is never a result: it only takes probability from the languages.
 """
 
 from __future__ import annotations
@@ -28,6 +31,9 @@ SAMPLE_CHARS = 1200
 TEXTS = 300_000
 #: Training steps for each language, where there are many.
 STEPS_PER_LANGUAGE = 4
+#: Share of short clean texts that may score below ``least_score``, and their characters.
+BELOW = 0.002
+SHORT_CHARS = 40
 UNKNOWN = "und"
 
 
@@ -49,11 +55,11 @@ class ByteNetwork:
     offset: np.ndarray
 
     @classmethod
-    def fresh(cls, languages: list[str], rng: np.random.Generator) -> ByteNetwork:
+    def fresh(cls, languages: list[str], rng: np.random.Generator, classes: int) -> ByteNetwork:
         n, small = len(WIDTHS) * FILTERS, lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
         zeros = lambda k: np.zeros(k, dtype=np.float32)
         filters = small(max(WIDTHS) * EMBEDDED, n) * cls.reach()
-        return cls(languages, small(256, EMBEDDED), filters, zeros(n), small(n, len(languages)), zeros(len(languages)))
+        return cls(languages, small(256, EMBEDDED), filters, zeros(n), small(n, classes), zeros(classes))
 
     @staticmethod
     def reach() -> np.ndarray:
@@ -78,7 +84,7 @@ class ByteNetwork:
         return z / z.sum(axis=1, keepdims=True)
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        """Probabilities of the languages for each window."""
+        """Probabilities of the languages, and of junk if learned, for each window."""
         parts = [x[k : k + TOGETHER] for k in range(0, len(x), TOGETHER)]
         return np.concatenate([self.probabilities(self.pooled(p)[1].max(axis=1)) for p in parts])
 
@@ -102,17 +108,42 @@ class ByteNetwork:
         return [embedding, filters, back.sum(axis=0), hidden.T @ error, error.sum(axis=0)]
 
 
-def train(texts: list[str], labels: list[str], steps: int = 700, batch: int = 96, rate: float = 0.01) -> ByteNetwork:
-    """Fit the network to labelled texts with Adam; the same input gives the same network."""
+def scrambled(texts: list[str], count: int) -> list[str]:
+    """``count`` texts without sense: shuffled, with random letters, or of few letters."""
+    rng, made = np.random.default_rng(12), []
+    latin = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    for k, place in enumerate(rng.integers(0, len(texts), count)):
+        chars = np.array(list(texts[place]))
+        if k % 4 == 0:
+            chars = rng.permutation(chars)
+        elif k % 4 == 1:
+            chars = np.where(np.char.isalpha(chars), rng.choice(latin, len(chars)), chars)
+        else:
+            chars = rng.choice(latin if k % 4 == 2 else rng.choice(latin, rng.integers(1, 4)), len(chars))
+        made.append("".join(chars))
+    return made
+
+
+def train(
+    texts: list[str], labels: list[str], steps: int = 700, batch: int = 96, rate: float = 0.01, junk: bool = False
+) -> ByteNetwork:
+    """Fit the network to labelled texts with Adam; the same input gives the same network.
+
+    With ``junk``, scrambled texts are learned as one more class after the languages.
+    """
     rng, languages = np.random.default_rng(11), sorted(set(labels))
     code = {name: k for k, name in enumerate(languages)}
-    steps = max(steps, STEPS_PER_LANGUAGE * len(languages))
+    codes, classes = [code[name] for name in labels], len(languages) + junk
+    if junk:
+        count = max(len(texts) // len(languages), 100)
+        texts, codes = texts + scrambled(texts, count), codes + [len(languages)] * count
+    steps = max(steps, STEPS_PER_LANGUAGE * classes)
     parts = [windows(t.encode("utf-8", "replace")) for t in texts]
     x = np.concatenate(parts)
-    y = np.repeat([code[name] for name in labels], [len(p) for p in parts])
+    y = np.repeat(codes, [len(p) for p in parts])
     # Each language is drawn equally often.
-    share = 1 / np.bincount(y, minlength=len(languages))[y]
-    network = ByteNetwork.fresh(languages, rng)
+    share = 1 / np.bincount(y, minlength=classes)[y]
+    network = ByteNetwork.fresh(languages, rng, classes)
     weights = [network.embedding, network.filters, network.bias, network.output, network.offset]
     mean, spread = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step in range(1, steps + 1):
@@ -130,7 +161,9 @@ def held_out(identity: Column) -> Column:
     return F.coalesce(F.crc32(identity.cast("string")) % 4 == 2, F.lit(False))
 
 
-def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang") -> ByteNetwork | None:
+def fit(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang", junk: bool = False
+) -> ByteNetwork | None:
     """Train on about ``TEXTS_PER_LANGUAGE`` labelled texts per language, none of them held out.
 
     Every label is learned that has a text with letters outside the held-out ones. The sample is drawn by a hash of the id, so it is the same every time. Returns None when no
@@ -153,7 +186,7 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_c
         .toPandas()
         .sort_values(["id", "text"])
     )
-    return train(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None
+    return train(sample["text"].tolist(), sample["lang"].tolist(), junk=junk) if len(sample) else None
 
 
 def identify(docs: DataFrame, network: ByteNetwork | None, text_col: str = "text") -> Column:
@@ -177,7 +210,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None, text_col: str = "text
                 first = np.cumsum([0, *(len(p) for p in parts)])
                 each = network.predict(np.concatenate(parts)).astype(np.float64)
                 scores.append(np.add.reduceat(each, first[:-1]) / np.diff(first)[:, None])
-            p = np.concatenate(scores)
+            p = np.concatenate(scores)[:, : len(network.languages)]
             yield pd.DataFrame(
                 {"lang": np.array(network.languages, dtype=object)[p.argmax(axis=1)], "score": np.minimum(p.max(axis=1), 1.0)}
             )
@@ -186,6 +219,21 @@ def identify(docs: DataFrame, network: ByteNetwork | None, text_col: str = "text
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), judged(text)).otherwise(unknown)
 
 
+def least_score(
+    docs: DataFrame, network: ByteNetwork, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang"
+) -> float:
+    """The score that all but a share of ``BELOW`` of short clean texts reach.
+
+    It is read off the beginnings of labelled documents that were held out from training.
+    Where these are too few to show it, it is what a guess among all classes scores.
+    """
+    clean = docs.where(held_out(F.col(id_col)) & F.col(label_col).isNotNull())
+    short = clean.select(F.substring(text_col, 1, SHORT_CHARS).alias("text")).where(F.col("text").rlike(r"\p{L}{2}"))
+    scores = short.select(identify(short, network, "text")["score"].alias("score"))
+    seen = scores.agg(F.count("score").alias("n"), F.percentile_approx("score", BELOW, 10_000).alias("least")).first()
+    return seen["least"] if seen["n"] * BELOW >= 1 else 1 / len(network.offset)
+
+
 def language_report(docs: DataFrame) -> DataFrame:
     """Predicted language of every document, and whether it was kept from training."""
     found = docs.select("doc_id", identify(docs, fit(docs)).alias("found"))

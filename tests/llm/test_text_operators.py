@@ -12,6 +12,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
+import corpus_pipeline
 from lategame.llm import language_id, packing, passage_dedup, piece_sampling, secret_scan, simhash_dedup, suffix_dedup
 from lategame.llm import token_count
 
@@ -215,6 +216,18 @@ def test_rare_languages_are_learned_too(spark):
     assert sum(got[k] == name for k, _, name in made) >= 0.98 * len(made)
 
 
+def test_letter_junk_goes_and_short_clean_texts_stay(spark):
+    """Made-up languages and random letters."""
+    rng, words = random.Random(3), {"aa": ["bado", "kimu", "zaro"], "bb": ["thren", "schul", "pfenk"]}
+    made = [(k, " ".join(rng.choices(words[name], k=rng.randint(4, 40))), name) for k in range(2400) for name in [("aa", "bb")[k % 2]]]
+    short = [(3000 + k, " ".join(rng.choices(words["aa"], k=4)), None) for k in range(50)]
+    junk = [(4000 + k, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=200)), None) for k in range(50)]
+    df = spark.createDataFrame([*made, *short, *junk], "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.recognised_language(spark, df, "").collect()}
+    assert len(kept & set(range(2400))) >= 0.99 * 2400
+    assert len(kept & set(range(3000, 3050))) >= 49 and len(kept & set(range(4000, 4050))) <= 1
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("FALSE")
     for result in (
