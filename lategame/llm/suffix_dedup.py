@@ -1,4 +1,4 @@
-"""Remove every stretch of text that occurs more than once, by prefix doubling.
+"""Remove every stretch of text that occurs more than once, by names of half-length strings.
 
 Whether the string of ``length`` bytes at a position is unique follows from ranks of
 half-length strings: a position's rank is joined with the rank half a length further on,
