@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lategame.llm import embedding_dedup, language_id, packing, passage_dedup, piece_sampling, secret_scan
-from lategame.llm import simhash_dedup, suffix_dedup, token_count, vector_search
+from lategame.llm import simhash_dedup, source_mix, spelling, suffix_dedup, token_count, vector_search, whitening
 from lategame.llm.storage import documents, embeddings
 
 
@@ -62,3 +62,18 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reproducible sampled segmentation of every document."""
     return piece_sampling.sampled_pieces_report(documents(spark, tables_dir))
+
+
+def source_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources at target weights takes."""
+    return source_mix.mix_sources(documents(spark, tables_dir))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words of all documents with the spelling that each is a variant of."""
+    return spelling.spelling_variants(documents(spark, tables_dir))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    return whitening.whiten(embeddings(spark, tables_dir))
