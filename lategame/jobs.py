@@ -8,16 +8,21 @@ what they read back, so the returned frame's lineage starts at the stored files.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lategame.functions import season_start_year
-from lategame.operators import approx, breakdowns, cleaning, credits, eras, features, leaderboards, players
-from lategame.operators import quality, situations, versions, votes
+from lategame.operators import approx, breakdowns, cleaning, credits, eras, features, flow, intervals, leaderboards
+from lategame.operators import lineups, names, networks, players, quality, scoring, situations, versions, votes
+from lategame.operators import win_probability as chances
 from lategame.plans import stages
 from lategame.sources import schemas
 from lategame.sources.tables import Inputs, read_input, read_inputs, read_table, work_dir, write_table
 
+logger = logging.getLogger(__name__)
+
 
 def _events(spark: SparkSession, tables_dir: str, null_safe: bool = False) -> DataFrame:
     return stages.build_events(read_inputs(spark, tables_dir), null_safe=null_safe)
@@ -343,6 +348,74 @@ def clutch_win_loss_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.clutch_win_loss_split(events, games)
 
 
+# ------------------------------------------------------------- games, line-ups and ratings
+
+
+def game_flow_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per game: lead changes, ties, largest leads, longest run and the winner's comeback."""
+    return flow.game_flow_summary(read_input(spark, tables_dir, "play_by_play", (*flow.POSITION, "scoremargin")))
+
+
+def final_score_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered final scores beside the points that the plays add up to."""
+    return scoring.final_score_check(
+        _raw(spark, tables_dir).plays, read_input(spark, tables_dir, "game", ("game_id", "pts_home", "pts_away"))
+    )
+
+
+def _win_probability(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    results = read_input(spark, tables_dir, "game", ("game_id", "wl_home"))
+    events = chances.events_with_results(carry_margin_clutch_events(spark, tables_dir), results)
+    return chances.predict_late_seasons(_published(spark, events, "events_with_results"))
+
+
+def clutch_win_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The home team's chance to win at each clutch event since 2015, learned from earlier seasons.
+
+    The error on these seasons is logged beside that of always giving the training mean.
+    """
+    predicted, error = _win_probability(spark, tables_dir)
+    logger.info("held-out error of the win probability: %s", error.first().asDict())
+    return predicted
+
+
+def clutch_win_probability_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean squared error of the win probability since 2015, beside that of the training mean."""
+    return _win_probability(spark, tables_dir)[1]
+
+
+def on_court_plus_minus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per game and player: points scored and allowed while on court."""
+    return lineups.on_court_plus_minus(_raw(spark, tables_dir).plays)
+
+
+def passing_network_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passers ranked by how important those are whom they set up."""
+    pairs = networks.passes(_raw(spark, tables_dir).plays)
+    return networks.passing_network_rank(pairs, lambda df, name: _published(spark, df, name))
+
+
+def team_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season: teams rated by whom they beat and lost to."""
+    return networks.team_strength(
+        read_input(spark, tables_dir, "game", ("game_id", "season_id", "team_id_home", "team_id_away", "wl_home"))
+    )
+
+
+def clutch_rate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named players' clutch field-goal rate with its 95 percent interval."""
+    clutch = _published(spark, _clutch(spark, tables_dir), "clutch_events")
+    return intervals.clutch_rate_intervals(
+        players.player_rankings(players.player_stats(clutch)), breakdowns.player_game_clutch_log(clutch)
+    )
+
+
+def vote_names_to_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registered player behind each name in the award votes."""
+    register = read_input(spark, tables_dir, "common_player_info", ("person_id", "display_first_last", "from_year", "to_year"))
+    return names.vote_names_to_players(read_table(spark, tables_dir, "mvp_votes"), register)
+
+
 # ------------------------------------------------------------- data quality
 
 
