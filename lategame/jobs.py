@@ -410,6 +410,17 @@ def clutch_rate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def mvp_vote_share_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Award-vote shares since 2015 predicted from season statistics, learned from earlier seasons.
+
+    The error on these seasons is logged beside that of always giving the earlier mean.
+    """
+    totals = _published(spark, votes.season_totals(_events(spark, tables_dir, null_safe=True)), "season_totals")
+    predicted, error = votes.predict_vote_shares(totals, read_table(spark, tables_dir, "mvp_votes"))
+    logger.info("held-out error of the vote shares: %s", error.first().asDict())
+    return predicted
+
+
 def vote_names_to_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The registered player behind each name in the award votes."""
     register = read_input(spark, tables_dir, "common_player_info", ("person_id", "display_first_last", "from_year", "to_year"))

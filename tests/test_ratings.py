@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tables_support import tables_dir
 from lategame import jobs
-from lategame.operators import flow, intervals, lineups, names, networks, scoring, win_probability
+from lategame.operators import flow, intervals, lineups, names, networks, scoring, votes, win_probability
 from lategame.sources.tables import read_input, read_table, work_dir
 
 
@@ -185,6 +185,15 @@ def test_win_chances_without_earlier_seasons_are_even(spark):
     assert predicted.first()["home_win_probability"] == 0.5 and error.first()["mean_error"] == 0.25
 
 
+def test_predicted_vote_shares_beat_the_earlier_mean(spark):
+    folder = tables_dir("sf0.1")
+    totals = votes.season_totals(jobs.event_features(spark, folder))
+    predicted, error = votes.predict_vote_shares(totals, read_table(spark, folder, "mvp_votes"))
+    error = error.first()
+    assert error["players"] > 500 and error["model_error"] < 0.7 * error["mean_error"]
+    assert predicted.where("predicted_share BETWEEN 0 AND 1 AND season_start_year >= 2015").count() == error["players"]
+
+
 # ---------------------------------------------------------------- names
 
 
@@ -202,8 +211,8 @@ def test_vote_names_find_their_players(spark, misspelled):
             k = rng.choice([k for k, c in enumerate(name) if c != " "])
             name = name[:k] + rng.choice(["", "q", "q" + name[k]]) + name[k + 1 :]
         want[season, name] = ids
-    votes = spark.createDataFrame(list(want), "season_start_year int, player_name string")
-    got = {(r["season_start_year"], r["player_name"]): r["player_id"] for r in names.vote_names_to_players(votes, register).collect()}
+    asked = spark.createDataFrame(list(want), "season_start_year int, player_name string")
+    got = {(r["season_start_year"], r["player_name"]): r["player_id"] for r in names.vote_names_to_players(asked, register).collect()}
     assert got.keys() == want.keys()
     answered = [k for k, v in got.items() if v is not None]
     right = [k for k in answered if got[k] in want[k]]
@@ -213,7 +222,7 @@ def test_vote_names_find_their_players(spark, misspelled):
 
 def test_case_accents_and_spaces_do_not_matter(spark):
     register = spark.createDataFrame([(1, "Jö Késtïvö", 1990, 1999), (2, "Ba Ta", 1990, None)], "person_id long, display_first_last string, from_year int, to_year int")
-    asked = ["jo kestivo", " JÖ  KÉSTIVO ", "Kestivo, Jo", "Jo Kestiv", "Somebody Else", "", None]
-    votes = spark.createDataFrame([(1995, a) for a in asked], "season_start_year int, player_name string")
-    got = {r["player_name"]: r["player_id"] for r in names.vote_names_to_players(votes, register).collect()}
-    assert got == {**dict.fromkeys(asked[:4], 1), "Somebody Else": None, "": None}
+    spellings = ["jo kestivo", " JÖ  KÉSTIVO ", "Kestivo, Jo", "Jo Kestiv", "Somebody Else", "", None]
+    asked = spark.createDataFrame([(1995, a) for a in spellings], "season_start_year int, player_name string")
+    got = {r["player_name"]: r["player_id"] for r in names.vote_names_to_players(asked, register).collect()}
+    assert got == {**dict.fromkeys(spellings[:4], 1), "Somebody Else": None, "": None}
