@@ -10,7 +10,7 @@ Layout:
 
 * ``lategame.functions``  column expressions (text flags, clock, margin, seasons, ratios)
 * ``lategame.sources``    readers and writers for Parquet and CSV inputs and outputs,
-                          and tables stored in versioned blocks of games
+                          and tables kept current by replacing partitions
 * ``lategame.operators``  cleaning, features, situations, player and era aggregates,
                           leaderboards, data-quality checks, versioning, sketches
 * ``lategame.plans``      the five stored stages, the resumable end-to-end run and the

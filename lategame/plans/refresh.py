@@ -1,59 +1,41 @@
 """Incremental upkeep of stored results as new plays arrive.
 
 ``PlayerStatsStore`` keeps player clutch statistics current without reprocessing old
-plays. It stores per (player id, player name, game, load) partial sums; a refresh
-computes the partials of the new plays only and republishes the player table from
-the stored partials. Partial sums keep SQL semantics under merging (a sum of sums
-skips NULLs and stays NULL only when every part is NULL), and the distinct-game count
-counts distinct games over the partials, so the refreshed table equals a full
-recomputation.
-
-``KeyedPlayTable`` merges batches of arriving plays into a table keyed by
-(game_id, eventnum), keeping each key's latest version.
-
-Both store their rows in blocks of consecutive games
-(``lategame.sources.blocks.BlockTable``): an update rewrites only the blocks it
-touches, as a new version that becomes visible once Spark has committed it.
+plays. Each load is reduced to sums per (player id, player name, game), stored as the load's own
+partition; the player table is merged from all of them. Partial sums keep SQL semantics under
+merging (a sum of sums skips NULLs and stays NULL only when every part is NULL), and the
+distinct-game count counts distinct games over the partials, so the refreshed table equals a
+full recomputation.
+
+``KeyedPlayTable`` merges batches of arriving plays into a table keyed by (game_id, eventnum),
+keeping each key's latest version. The table is partitioned by groups of consecutive games, and
+Spark's dynamic partition overwrite replaces only those that a batch touches.
 """
 
 from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lategame.operators import situations, versions
 from lategame.plans.stages import build_events
 from lategame.sources import schemas
-from lategame.sources.blocks import BlockTable
-from lategame.sources.tables import Inputs
+from lategame.sources.tables import Inputs, read_partitioned, replace_partitions, write_batch
 from lategame.streaming.running import PLAYER_PARTIAL, player_partials, player_stats_from_partials
 
-
-LOAD_PARTIAL = T.StructType(list(PLAYER_PARTIAL.fields) + [T.StructField("load_id", T.StringType())])
+# Leading characters of a game id (kind, season and hundreds of the game number) that games stored together share.
+GAME_GROUP_CHARS = 8
 
 
 class PlayerStatsStore:
-    """Stored player clutch statistics that can be refreshed with new plays.
-
-    Each load of plays is reduced to per (player id, player name, game) sums tagged
-    with the load's id and stored as a ``BlockTable``, so a refresh rewrites only the
-    blocks of games its plays touch. Applying a load again replaces its own rows
-    rather than adding to them, so a refresh that failed at any point can simply be
-    run again. The published table is merged from the stored partials, never from
-    earlier plays.
-    """
+    """Stored player clutch statistics that can be refreshed with new plays."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self._partials = BlockTable(spark, posixpath.join(self.root, "partials"), LOAD_PARTIAL)
-
-    @property
-    def stats_path(self) -> str:
-        return posixpath.join(self.root, "player_clutch_stats")
+        self.partials_path = posixpath.join(root.rstrip("/"), "partials")
+        self.stats_path = posixpath.join(root.rstrip("/"), "player_clutch_stats")
 
     def load(self, inputs: Inputs, load_id: str) -> DataFrame:
         """Store the partials and statistics of a first load of plays."""
@@ -66,53 +48,43 @@ class PlayerStatsStore:
         a new id adds to what is stored, a known one replaces everything that load
         brought before, also in games that it no longer touches.
         """
-        fresh = player_partials(situations.clutch_events(build_events(increment))).withColumn(
-            "load_id", F.lit(load_id)
-        )
-        earlier = self._partials.read().where(F.col("load_id") == load_id)
-        touched = self._partials.touched(fresh.select("game_id").union(earlier.select("game_id")))
-        if touched:
-            others = self._partials.read(touched).where(F.col("load_id") != load_id)
-            self._partials.replace(others.unionByName(fresh.select(*LOAD_PARTIAL.fieldNames())), touched)
-        player_stats_from_partials(self._partials.read()).write.mode("overwrite").parquet(self.stats_path)
+        write_batch(player_partials(situations.clutch_events(build_events(increment))), self.partials_path, load_id)
+        partials = read_partitioned(self.spark, self.partials_path, PLAYER_PARTIAL)
+        player_stats_from_partials(partials).write.mode("overwrite").parquet(self.stats_path)
         return self.stats()
 
     def stats(self) -> DataFrame:
         return self.spark.read.parquet(self.stats_path)
 
 
-class KeyedPlayTable:
-    """A play table keyed by (game_id, eventnum) holding each key's latest version.
+def game_group() -> Column:
+    """The part of the keyed play table that a game is stored in."""
+    return F.concat(F.lit("g"), F.substring("game_id", 1, GAME_GROUP_CHARS))
 
-    Stored as a ``BlockTable``: a merge rereads and rewrites only the blocks of games
-    its batch touches.
-    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        schema = versions.to_versions(spark.createDataFrame([], schemas.PLAY_BY_PLAY)).schema
-        self._store = BlockTable(spark, root, schema)
+class KeyedPlayTable:
+    """A play table keyed by (game_id, eventnum) holding each key's latest version."""
 
-    @property
-    def _blocks(self) -> dict[str, int]:
-        return self._store.blocks
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.schema = versions.to_versions(spark.createDataFrame([], schemas.PLAY_BY_PLAY)).schema
 
-    @property
-    def schema(self):
-        return self._store.schema
+    def _stored(self) -> DataFrame:
+        return read_partitioned(self.spark, self.root, self.schema, by="games")
 
-    def merge(self, batch_plays: DataFrame) -> int:
+    def merge(self, batch_plays: DataFrame) -> None:
         """Insert new keys of a batch of raw plays and replace older versions.
 
         The merge keeps the greatest version per key, so applying a batch twice, or
         batches in any order, yields the same table.
         """
-        incoming = versions.to_versions(batch_plays)
-        touched = self._store.touched(incoming)
-        if not touched:
-            return -1
-        rows = self._store.read(touched).unionByName(incoming)
-        return self._store.replace(versions.latest_versions(rows), touched)
+        incoming = versions.to_versions(batch_plays).withColumn("games", game_group())
+        # A value per group of games; named groups prune the stored partitions.
+        touched = [r["games"] for r in incoming.select("games").distinct().collect()]
+        if touched:
+            rows = self._stored().where(F.col("games").isin(touched)).unionByName(incoming)
+            replace_partitions(versions.latest_versions(rows).withColumn("games", game_group()), self.root, by="games")
 
     def table(self) -> DataFrame:
         """The current keyed table."""
-        return self._store.read().select(*versions.VERSION_COLUMNS)
+        return self._stored().select(*versions.VERSION_COLUMNS)

@@ -5,9 +5,12 @@ from __future__ import annotations
 import posixpath
 import uuid
 from dataclasses import dataclass
+from urllib.parse import quote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lategame.sources import schemas
 
@@ -94,6 +97,32 @@ def write_counted(df: DataFrame, root: str, name: str) -> int:
     return int(observation.get.get("rows", 0))
 
 
+def write_batch(rows: DataFrame, root: str, batch: object) -> None:
+    """Store ``rows`` as what ``batch`` adds to the table under ``root``.
+
+    Each batch has a partition of its own, so storing one again replaces what it brought before.
+    """
+    rows.write.mode("overwrite").parquet(posixpath.join(root, f"batch={quote(str(batch), safe='')}"))
+
+
+def replace_partitions(rows: DataFrame, root: str, by: str) -> None:
+    """Store ``rows`` in the table under ``root``; only the partitions that they lie in are replaced."""
+    # Gathered by partition first, large ones split: files grow with the data alone.
+    gathered = rows.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    gathered.partitionBy(by).parquet(root)
+
+
+def read_partitioned(spark: SparkSession, root: str, schema: T.StructType, by: str = "batch") -> DataFrame:
+    """The rows of all partitions under ``root``, with the column ``by``; none if nothing was stored yet."""
+    schema = T.StructType([*schema.fields, T.StructField(by, T.StringType())])
+    try:
+        return spark.read.schema(schema).parquet(root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate data: ``spark.checkpoint.dir``.
 

@@ -1,11 +1,10 @@
-"""The play feed read as a stream, and state that every micro-batch is folded into.
-
-Structured Streaming aggregations cannot count distinct values exactly. The feed
-monitors therefore reduce each micro-batch to partial aggregates at a grain that
-includes the distinct keys (e.g. hour x game) and merge them into a stored table of such
-partials. Only the blocks of games that a batch touches are reread and rewritten. A batch
-replayed after a restart starts from the state before it, so together with the query's
-checkpoint each batch counts exactly once.
+"""The play feed read as a stream, and partial results that every micro-batch adds.
+
+Structured Streaming aggregations cannot count distinct values exactly. So each micro-batch is reduced
+to partial aggregates at a grain that includes the distinct keys (e.g. hour x game), which are stored as
+the batch's own partition of a Parquet table. A batch replayed after a restart replaces its partition,
+so together with the query's checkpoint each batch counts exactly once. Results are merged from all
+partitions by a group-by, whatever the order of the batches.
 """
 
 from __future__ import annotations
@@ -13,9 +12,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from lategame.sources import schemas
-from lategame.sources.blocks import BlockTable
+from lategame.sources.tables import read_partitioned, write_batch
 
 
 def play_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,27 +33,25 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-def run_folded(
+def run_partials(
     stream: DataFrame,
     partial: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame], DataFrame],
-    state: BlockTable,
+    root: str,
+    schema: T.StructType,
     checkpoint: str,
+    publish: Callable[[DataFrame], None] | None = None,
+    output_mode: str = "append",
 ) -> DataFrame:
-    """Fold ``partial(batch)`` of every waiting micro-batch into ``state`` and return its rows.
+    """Store ``partial(batch)`` of every waiting micro-batch under ``root`` and return all stored partials.
 
-    ``merge`` combines partial rows with equal keys; it must not depend on their order.
+    ``publish``, if given, gets all partials stored so far after each batch.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        fresh = partial(batch).persist()
-        touched = state.touched(fresh)
-        if touched:
-            stored = state.read(touched, before=batch_id)
-            state.replace(merge(stored.unionByName(fresh)), touched, version=batch_id)
-        fresh.unpersist()
-
-    run_to_end(
-        stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    return state.read()
+        write_batch(partial(batch).select(*schema.fieldNames()), root, batch_id)
+        if publish:
+            publish(read_partitioned(batch.sparkSession, root, schema))
+
+    writer = stream.writeStream.foreachBatch(each).outputMode(output_mode)
+    run_to_end(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return read_partitioned(stream.sparkSession, root, schema)

@@ -12,15 +12,14 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lategame.functions import known_margin
 from lategame.operators import cleaning, eras, features, players, situations
 from lategame.sources import schemas
-from lategame.sources.blocks import BlockTable, single_block
-from lategame.streaming.feed import play_stream, run_folded, run_to_end
+from lategame.streaming.feed import play_stream, run_partials, run_to_end
 
 
 def _paths(out_root: str, *names: str) -> list[str]:
@@ -91,174 +90,60 @@ def player_stats_from_partials(partials: DataFrame) -> DataFrame:
     return players.with_rates(totals)
 
 
-PLAYER_TOTALS = T.StructType(
-    [
-        T.StructField("player_id", T.LongType()),
-        T.StructField("player_name", T.StringType()),
-        T.StructField("clutch_games_played", T.LongType()),
-    ]
-    + [T.StructField(dst, T.LongType()) for dst in players.TOTALS.values()]
-)
-_PAIR = ("player_id", "player_name", "game_id")
-
-
-def add_batch_to_totals(partials: BlockTable, totals: BlockTable, clutch: DataFrame, batch_id: int) -> DataFrame:
-    """Fold one batch of clutch events into stored player-game partials and player totals.
-
-    Only the game blocks the batch touches are reread and rewritten. A player's games
-    played grows by the (player, game) pairs not stored before; the sums grow by the
-    batch's sums. Both stores are rebuilt from their state *before* ``batch_id``, so a
-    batch replayed after a failure replaces its own earlier attempt. Returns the
-    player totals after the batch.
-    """
-    fresh = player_partials(clutch).persist()
-    touched = partials.touched(fresh)
-    stored = partials.read(touched, before=batch_id)
-    seen = stored.select(*_PAIR).withColumn("_seen", F.lit(True)).alias("s")
-    f = fresh.alias("f")
-    marked = f.join(seen, [F.col(f"f.{k}").eqNullSafe(F.col(f"s.{k}")) for k in _PAIR], "left").select(
-        "f.*", F.col("s._seen")
-    )
-    delta = marked.groupBy("player_id", "player_name").agg(
-        F.count(F.when(F.col("_seen").isNull(), 1)).alias("clutch_games_played"),
-        *[F.sum(src).alias(dst) for src, dst in players.TOTALS.items()],
-    )
-    if touched:
-        merged = stored.unionByName(fresh.select(*PLAYER_PARTIAL.fieldNames())).groupBy(*_PAIR).agg(
-            *[F.sum(c).alias(c) for c in players.TOTALS]
-        )
-        partials.replace(merged, touched, version=batch_id)
-    summed = ["clutch_games_played", *players.TOTALS.values()]
-    new_totals = (
-        totals.read(before=batch_id)
-        .unionByName(delta.select(*PLAYER_TOTALS.fieldNames()))
-        .groupBy("player_id", "player_name")
-        .agg(*[F.sum(c).alias(c) for c in summed])
-    )
-    totals.replace(new_totals, ["all"], version=batch_id)
-    fresh.unpersist()
-    return totals.read()
-
-
 def run_player_totals(
     spark: SparkSession, feed_dir: str, games: DataFrame, roster: DataFrame, out_root: str, max_files_per_trigger=None
 ) -> DataFrame:
-    """Keep per-player clutch statistics current; publish the table after every batch.
-
-    Each micro-batch costs work in proportion to the batch, the game blocks it touches
-    and the number of players, not to the history of the stream.
-    """
-    partials_root, totals_root, checkpoint, published = _paths(
-        out_root, "partials", "totals", "checkpoint", "player_clutch_stats"
-    )
-    partials = BlockTable(spark, partials_root, PLAYER_PARTIAL)
-    totals = BlockTable(spark, totals_root, PLAYER_TOTALS, block=single_block)
+    """Keep per-player clutch statistics current; publish the table after every batch."""
+    root, checkpoint, published = _paths(out_root, "partials", "checkpoint", "player_clutch_stats")
+    stream = clutch_event_stream(play_stream(spark, feed_dir, max_files_per_trigger), games, roster)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        current = add_batch_to_totals(partials, totals, batch, batch_id)
-        players.with_rates(current).write.mode("overwrite").parquet(published)
+    def publish(partials: DataFrame) -> None:
+        player_stats_from_partials(partials).write.mode("overwrite").parquet(published)
 
-    stream = clutch_event_stream(play_stream(spark, feed_dir, max_files_per_trigger), games, roster)
-    query = (
-        stream.writeStream.foreachBatch(each)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
-    try:
-        return spark.read.parquet(published)
-    except AnalysisException:
-        return players.with_rates(totals.read())
+    partials = run_partials(stream, player_partials, root, PLAYER_PARTIAL, checkpoint, publish)
+    return player_stats_from_partials(partials)
 
 
 # ---------------------------------------------------------------- running decade summary
 
-ERA_GAMES = T.StructType([T.StructField("era", T.StringType()), T.StructField("game_id", T.StringType())])
-ERA_PLAYERS = T.StructType([T.StructField("era", T.StringType()), T.StructField("player_id", T.LongType())])
-ERA_TOTALS = T.StructType(
+ERA_PARTIAL = T.StructType(
     [
         T.StructField("era", T.StringType()),
-        T.StructField("clutch_events", T.LongType()),
-        T.StructField("clutch_games", T.LongType()),
-        T.StructField("unique_players", T.LongType()),
+        T.StructField("game_id", T.StringType()),
+        T.StructField("player_id", T.LongType()),
+        T.StructField("events", T.LongType()),
     ]
-    + [T.StructField(dst, T.LongType()) for dst in eras.ERA_TOTALS.values()]
+    + [T.StructField(src, T.LongType()) for src in eras.ERA_TOTALS]
 )
 
 
-def _new_per_era(fresh: DataFrame, stored: DataFrame, key: str, name: str) -> DataFrame:
-    return fresh.join(stored, on=["era", key], how="left_anti").groupBy("era").agg(F.count("*").alias(name))
-
+def era_partials(clutch: DataFrame) -> DataFrame:
+    """Per (decade, game, actor): events and counter sums of one batch of clutch events."""
+    return (
+        eras.with_era(clutch)
+        .groupBy("era", "game_id", "player_id")
+        .agg(F.count("*").alias("events"), *[F.sum(src).alias(src) for src in eras.ERA_TOTALS])
+    )
 
-def add_batch_to_era_totals(
-    era_games: BlockTable, era_players: BlockTable, totals: BlockTable, clutch: DataFrame, batch_id: int
-) -> DataFrame:
-    """Fold one batch of clutch events into the decade totals.
 
-    Distinct games and actors per decade grow by the (decade, game) and (decade, actor)
-    pairs not stored before; the game pairs live in blocks of games, so only the
-    blocks the batch touches are reread. Every store is rebuilt from its state
-    before ``batch_id``, so a replayed batch replaces its own earlier attempt.
-    Returns the decade totals after the batch.
-    """
-    c = eras.with_era(clutch).select("era", "game_id", "player_id", *eras.ERA_TOTALS).persist()
-    fresh_games = c.select("era", "game_id").distinct()
-    touched = era_games.touched(fresh_games)
-    stored_games = era_games.read(touched, before=batch_id)
-    new_games = _new_per_era(fresh_games, stored_games, "game_id", "clutch_games")
-    if touched:
-        era_games.replace(stored_games.unionByName(fresh_games).distinct(), touched, version=batch_id)
-
-    fresh_players = c.filter(F.col("player_id").isNotNull()).select("era", "player_id").distinct()
-    stored_players = era_players.read(before=batch_id)
-    new_players = _new_per_era(fresh_players, stored_players, "player_id", "unique_players")
-    era_players.replace(stored_players.unionByName(fresh_players).distinct(), ["all"], version=batch_id)
-
-    delta = (
-        c.groupBy("era")
-        .agg(F.count("*").alias("clutch_events"), *[F.sum(src).alias(dst) for src, dst in eras.ERA_TOTALS.items()])
-        .join(new_games, on="era", how="left")
-        .join(new_players, on="era", how="left")
-        .select(*ERA_TOTALS.fieldNames())
-    )
-    summed = [f for f in ERA_TOTALS.fieldNames() if f != "era"]
-    new_totals = (
-        totals.read(before=batch_id)
-        .unionByName(delta)
-        .groupBy("era")
-        .agg(*[(F.coalesce(F.sum(c), F.lit(0)) if c in ("clutch_games", "unique_players") else F.sum(c)).alias(c) for c in summed])
+def era_summary_from_partials(partials: DataFrame) -> DataFrame:
+    """Merge the partials of all batches into the decade summary."""
+    totals = partials.groupBy("era").agg(
+        F.sum("events").alias("clutch_events"),
+        F.count_distinct("game_id").alias("clutch_games"),
+        F.count_distinct("player_id").alias("unique_players"),
+        *[F.sum(src).alias(dst) for src, dst in eras.ERA_TOTALS.items()],
     )
-    totals.replace(new_totals, ["all"], version=batch_id)
-    c.unpersist()
-    return totals.read()
+    return eras.with_era_rates(totals)
 
 
 def run_era_summary(
     spark: SparkSession, feed_dir: str, games: DataFrame, roster: DataFrame, out_root: str, max_files_per_trigger=None
 ) -> DataFrame:
-    """Keep the per-decade clutch summary current while plays arrive.
-
-    Each micro-batch costs work in proportion to the batch, the game blocks it touches
-    and the (decade, actor) pairs, not to the history of the stream.
-    """
-    games_root, players_root, totals_root, checkpoint = _paths(out_root, "era_games", "era_players", "totals", "checkpoint")
-    era_games = BlockTable(spark, games_root, ERA_GAMES)
-    era_players = BlockTable(spark, players_root, ERA_PLAYERS, block=single_block)
-    totals = BlockTable(spark, totals_root, ERA_TOTALS, block=single_block)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        add_batch_to_era_totals(era_games, era_players, totals, batch, batch_id)
-
+    """Keep the per-decade clutch summary current while plays arrive."""
+    root, checkpoint = _paths(out_root, "partials", "checkpoint")
     stream = clutch_event_stream(play_stream(spark, feed_dir, max_files_per_trigger), games, roster)
-    query = (
-        stream.writeStream.foreachBatch(each)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
-    return eras.with_era_rates(totals.read())
+    return era_summary_from_partials(run_partials(stream, era_partials, root, ERA_PARTIAL, checkpoint))
 
 
 # ---------------------------------------------------------------- feed monitors
@@ -275,16 +160,11 @@ def hourly_partials(plays: DataFrame) -> DataFrame:
     )
 
 
-def merge_hourly(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("window_start", "game_id").agg(F.sum("n").alias("n"))
-
-
 def run_ingest_hourly_counts(spark: SparkSession, feed_dir: str, out_root: str, max_files_per_trigger=None) -> DataFrame:
     """Plays and distinct games per hour of arrival."""
     root, checkpoint = _paths(out_root, "partials", "checkpoint")
-    state = BlockTable(spark, root, HOURLY_PARTIAL)
     plays = play_stream(spark, feed_dir, max_files_per_trigger)
-    return run_folded(plays, hourly_partials, merge_hourly, state, checkpoint).groupBy("window_start").agg(
+    return run_partials(plays, hourly_partials, root, HOURLY_PARTIAL, checkpoint).groupBy("window_start").agg(
         F.sum("n").alias("plays"), F.count_distinct("game_id").alias("games")
     )
 
@@ -333,9 +213,67 @@ def late_plays_from_partials(merged: DataFrame, late_after_seconds: int = LATE_A
 def run_late_plays_by_game(spark: SparkSession, feed_dir: str, out_root: str, max_files_per_trigger=None) -> DataFrame:
     """Per game, how many plays arrived more than a day after its first play."""
     root, checkpoint = _paths(out_root, "partials", "checkpoint")
-    state = BlockTable(spark, root, ARRIVAL_PARTIAL)
     plays = play_stream(spark, feed_dir, max_files_per_trigger)
-    return late_plays_from_partials(run_folded(plays, arrival_partials, merge_arrivals, state, checkpoint))
+    return late_plays_from_partials(merge_arrivals(run_partials(plays, arrival_partials, root, ARRIVAL_PARTIAL, checkpoint)))
+
+
+# ---------------------------------------------------------------- outages
+
+OUTAGE_SECONDS = 20 * 60
+
+SPELL_PARTIAL = T.StructType(
+    [
+        T.StructField("game_id", T.StringType()),
+        T.StructField("slot", T.LongType()),
+        T.StructField("first", T.TimestampType()),
+        T.StructField("last", T.TimestampType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
+
+
+def spell_partials(plays: DataFrame, silence: int = OUTAGE_SECONDS) -> DataFrame:
+    """Per game and time slot as long as the shortest silence: first and last arrival, and rows.
+
+    Arrivals within a slot are never an outage apart, so nothing else of them matters.
+    """
+    slot = F.floor(F.unix_micros("ingested_at") / (silence * 1_000_000)).alias("slot")
+    return plays.groupBy("game_id", slot).agg(
+        F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"), F.count("*").alias("n")
+    )
+
+
+def outages_from_partials(partials: DataFrame, silence: int = OUTAGE_SECONDS) -> DataFrame:
+    """Silences of over ``silence`` seconds within each game's arrivals, and the plays until the next one."""
+    slots = partials.groupBy("game_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
+    in_order = Window.partitionBy("game_id").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros("before")
+    spells = (
+        slots.withColumn("before", F.lag("last").over(in_order))
+        .withColumn("start", F.when(pause > silence * 1_000_000, F.struct("before", "first")))
+        .withColumn("outage", F.last("start", ignorenulls=True).over(in_order))
+    )
+    seconds = F.floor((F.unix_micros("outage_end") - F.unix_micros("outage_start")) / 1_000_000)
+    return (
+        spells.where("outage IS NOT NULL")
+        .groupBy("game_id", F.col("outage.before").alias("outage_start"), F.col("outage.first").alias("outage_end"))
+        .agg(F.sum("n").alias("plays_after"))
+        .select("game_id", "outage_start", "outage_end", seconds.cast("bigint").alias("outage_seconds"), "plays_after")
+    )
+
+
+def run_feed_outages(spark: SparkSession, feed_dir: str, out_root: str, max_files_per_trigger=None) -> DataFrame:
+    """Silences of the feed within each game after which more plays came; published after every batch.
+
+    A late row that falls into an outage splits, shortens or ends it.
+    """
+    root, checkpoint, published = _paths(out_root, "partials", "checkpoint", "outages")
+
+    def publish(partials: DataFrame) -> None:
+        outages_from_partials(partials).write.mode("overwrite").parquet(published)
+
+    plays = play_stream(spark, feed_dir, max_files_per_trigger)
+    return outages_from_partials(run_partials(plays, spell_partials, root, SPELL_PARTIAL, checkpoint, publish))
 
 
 MARGIN_PARTIAL = T.StructType(
@@ -363,10 +301,6 @@ def margin_partials(plays: DataFrame) -> DataFrame:
     return stated.groupBy("game_id").agg(F.max(F.struct("period", "eventnum", "score_margin")).alias("latest"))
 
 
-def merge_margins(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("game_id").agg(F.max("latest").alias("latest"))
-
-
 def run_game_last_margin(spark: SparkSession, feed_dir: str, out_root: str, max_files_per_trigger=None) -> DataFrame:
     """Each game's latest stated margin by play position, whatever the arrival order.
 
@@ -374,10 +308,9 @@ def run_game_last_margin(spark: SparkSession, feed_dir: str, out_root: str, max_
     any order and the result is the same.
     """
     root, checkpoint = _paths(out_root, "partials", "checkpoint")
-    state = BlockTable(spark, root, MARGIN_PARTIAL)
     plays = play_stream(spark, feed_dir, max_files_per_trigger)
-    latest = run_folded(plays, margin_partials, merge_margins, state, checkpoint)
-    return latest.select("game_id", "latest.period", "latest.eventnum", "latest.score_margin")
+    partials = run_partials(plays, margin_partials, root, MARGIN_PARTIAL, checkpoint)
+    return partials.groupBy("game_id").agg(F.max("latest").alias("latest")).select("game_id", "latest.period", "latest.eventnum", "latest.score_margin")
 
 
 # ---------------------------------------------------------------- de-duplication
@@ -445,6 +378,16 @@ def event_time() -> F.Column:
     return F.when(F.hour(stamp) < NEXT_DAY_BEFORE_HOUR, stamp + F.expr("INTERVAL 1 DAY")).otherwise(stamp)
 
 
+WINDOW_COUNTS = T.StructType(
+    [
+        T.StructField("game_id", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("plays", T.LongType()),
+    ]
+)
+
+
 def run_event_time_counts(
     spark: SparkSession,
     feed_dir: str,
@@ -456,11 +399,12 @@ def run_event_time_counts(
 ) -> DataFrame:
     """Plays per (game, event-time hour), each window closed once the watermark passes it.
 
-    Plays whose event time is older than the watermark when they arrive are dropped by
-    the streaming aggregation, as a live dashboard would; windows are emitted once,
-    in append mode, when they can no longer change.
+    Plays of a window that was closed when they arrived are dropped by the streaming aggregation, as a
+    live dashboard would. Each micro-batch reports the windows that it changed with their counts so far, so
+    windows still open when the feed pauses appear as well. Which plays are late depends on the order in
+    which files arrive, that is, on their modification times.
     """
-    sink, checkpoint = _paths(out_root, "event_time_counts", "checkpoint")
+    root, checkpoint = _paths(out_root, "event_time_counts", "checkpoint")
     # A game registered under two dates counts once, at the earlier one.
     dates = games.groupBy("game_id").agg(F.min("game_date").alias("game_date"))
     plays = play_stream(spark, feed_dir, max_files_per_trigger).join(dates, "game_id")
@@ -472,18 +416,9 @@ def run_event_time_counts(
         .agg(F.count("*").alias("plays"))
         .select("game_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "plays")
     )
-    query = (
-        counts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(sink)
-    )
-    run_to_end(query)
-    try:
-        return spark.read.parquet(sink)
-    except AnalysisException:
-        return spark.createDataFrame([], "game_id string, window_start timestamp, window_end timestamp, plays bigint")
+    changed = run_partials(counts, lambda batch: batch, root, WINDOW_COUNTS, checkpoint, output_mode="update")
+    # Counts only grow, so the largest is the latest.
+    return changed.groupBy("game_id", "window_start", "window_end").agg(F.max("plays").alias("plays"))
 
 
 # Reference SQL (DuckDB) of the final states over the whole play table.
@@ -501,6 +436,19 @@ SELECT p.game_id, f.first_ingested_at, COUNT(*) AS plays,
 FROM play_by_play p JOIN f USING (game_id) GROUP BY p.game_id, f.first_ingested_at, f.last
 """
 
+FEED_OUTAGES_SQL = """
+WITH arrivals AS (SELECT game_id, ingested_at, COUNT(*) AS n FROM play_by_play GROUP BY ALL),
+marked AS (SELECT *, LAG(ingested_at) OVER w AS before FROM arrivals WINDOW w AS (PARTITION BY game_id ORDER BY ingested_at)),
+spells AS (
+  SELECT *, SUM(CAST(epoch_us(ingested_at) - epoch_us(before) > 1200000000 AS INTEGER))
+              OVER (PARTITION BY game_id ORDER BY ingested_at) AS spell
+  FROM marked)
+SELECT game_id, arg_min(before, ingested_at) AS outage_start, MIN(ingested_at) AS outage_end,
+       (epoch_us(MIN(ingested_at)) - epoch_us(arg_min(before, ingested_at))) // 1000000 AS outage_seconds,
+       CAST(SUM(n) AS BIGINT) AS plays_after
+FROM spells WHERE spell > 0 GROUP BY game_id, spell
+"""
+
 GAME_LAST_MARGIN_SQL = """
 SELECT game_id, period, eventnum, score_margin FROM (
   SELECT game_id, period, eventnum, score_margin,

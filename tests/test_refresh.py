@@ -5,15 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tables_support import normalise, tables_dir
 from lategame import jobs
 from lategame.plans.refresh import KeyedPlayTable, PlayerStatsStore
-from lategame.sources.blocks import BlockTable
-from lategame.sources.tables import Inputs, read_inputs
+from lategame.sources.tables import Inputs, read_inputs, read_partitioned, write_batch
 
 SCALE = "odd"
 
@@ -41,19 +38,24 @@ def test_keyed_merge_in_any_order_and_twice_equals_latest_versions(spark):
         table.merge(part)
     want = normalise(jobs.latest_play_versions(spark, tables_dir(SCALE)).collect())
     assert normalise(table.table().collect()) == want
-    # A new handle on the same folder finds the committed blocks again.
+    # A new handle on the same folder finds the stored rows again.
     assert normalise(KeyedPlayTable(spark, root).table().collect()) == want
 
 
-def test_keyed_merge_rewrites_only_touched_blocks(spark):
+def _folders(root):
+    """When the files of each stored partition were written."""
+    return {d: max(os.path.getmtime(os.path.join(root, d, f)) for f in os.listdir(os.path.join(root, d))) for d in os.listdir(root) if "=" in d}
+
+
+def test_keyed_merge_rewrites_only_touched_partitions(spark):
     plays = read_inputs(spark, tables_dir(SCALE), full=True).plays.filter(F.col("eventnum").isNotNull())
     one_game = plays.select("game_id").first()["game_id"]
-    table = KeyedPlayTable(spark, _root())
+    root = _root()
+    table = KeyedPlayTable(spark, root)
     table.merge(plays)
-    before = dict(table._blocks)
+    before = _folders(root)
     table.merge(plays.filter(F.col("game_id") == one_game))
-    changed = {b for b in table._blocks if table._blocks[b] != before.get(b)}
-    assert changed == {one_game[:8]}
+    assert {d for d, at in _folders(root).items() if at != before.get(d)} == {f"games=g{one_game[:8]}"}
 
 
 def test_a_reopened_store_continues_from_its_committed_state(spark):
@@ -66,23 +68,6 @@ def test_a_reopened_store_continues_from_its_committed_state(spark):
     assert normalise(refreshed.collect()) == normalise(jobs.player_clutch_stats(spark, tables_dir(SCALE)).collect())
 
 
-def test_an_uncommitted_version_is_ignored(spark):
-    plays = read_inputs(spark, tables_dir(SCALE), full=True).plays.filter(F.col("eventnum").isNotNull())
-    root = _root()
-    table = KeyedPlayTable(spark, root)
-    table.merge(plays)
-    want = normalise(table.table().collect())
-    # A later version folder holding data but no commit marker, as a merge that died mid-write leaves.
-    block = sorted(table._blocks)[0]
-    partial = os.path.join(root, "v000000009", f"block={block}")
-    os.makedirs(partial)
-    empty = pa.Table.from_pylist([], schema=pa.schema([(f.name, pa.string()) for f in table.schema.fields[:1]]))
-    pq.write_table(empty, os.path.join(partial, "part-0.parquet"))
-    reopened = KeyedPlayTable(spark, root)
-    assert reopened._blocks[block] == table._blocks[block]
-    assert normalise(reopened.table().collect()) == want
-
-
 def test_applying_a_load_twice_changes_nothing(spark):
     i = read_inputs(spark, tables_dir(SCALE), full=True)
     cut = i.plays.agg(F.median(F.unix_micros("ingested_at"))).first()[0]
@@ -106,22 +91,20 @@ def test_three_increments_add_up_and_a_corrected_load_replaces_its_rows(spark):
     assert normalise(corrected.collect()) == normalise(jobs.player_clutch_stats(spark, tables_dir(SCALE)).collect())
 
 
-def test_files_of_a_merge_follow_the_blocks_not_the_tasks(spark):
+def test_files_of_a_merge_follow_the_partitions_not_the_tasks(spark):
     plays = read_inputs(spark, tables_dir(SCALE), full=True).plays.filter(F.col("eventnum").isNotNull())
     root = _root()
-    table = KeyedPlayTable(spark, root)
-    table.merge(plays.repartition(32))
+    KeyedPlayTable(spark, root).merge(plays.repartition(32))
     files = [f for _, _, names in os.walk(root) for f in names if f.endswith(".parquet")]
-    assert len(files) <= 2 * len(table._blocks)
+    assert len(files) <= 2 * len(_folders(root))
 
 
-def test_a_block_left_empty_stays_empty_after_reopening(spark):
+def test_a_batch_stored_again_empty_leaves_nothing(spark):
     root = _root()
-    rows = spark.createDataFrame([("0021400001", 1), ("0021500001", 2)], "game_id string, n int")
-    table = BlockTable(spark, root, rows.schema)
-    table.replace(rows, table.touched(rows))
-    table.replace(rows.limit(0), ["00214000"])
-    for t in (table, BlockTable(spark, root, rows.schema)):
-        assert t.blocks == {"00215000": 0}
-        assert [tuple(r) for r in t.read().collect()] == [("0021500001", 2)]
-        assert t.read(before=1).count() == 2
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "game_id string, n int")
+    assert read_partitioned(spark, os.path.join(root, "missing"), rows.schema).count() == 0
+    write_batch(rows, root, "2024-01-05 10:00/x=1")
+    write_batch(rows.limit(1), root, 7)
+    assert read_partitioned(spark, root, rows.schema).count() == 3
+    write_batch(rows.limit(0), root, "2024-01-05 10:00/x=1")
+    assert [tuple(r) for r in read_partitioned(spark, root, rows.schema).collect()] == [("a", 1, "7")]

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from tables_support import assert_same_rows, normalise, tables_dir
 from lategame import jobs
-from lategame.operators import eras, players
-from lategame.sources.blocks import BlockTable, single_block
-from lategame.sources.tables import read_inputs, table_path
+from lategame.sources import schemas
+from lategame.sources.tables import read_inputs, read_partitioned, table_path, write_batch
 from lategame.streaming import running
 
 SCALE = "odd"
@@ -97,11 +96,36 @@ def test_game_last_margin_stream(spark, feed):
     assert_same_rows(got, running.GAME_LAST_MARGIN_SQL, SCALE)
 
 
-def test_event_time_counts_never_exceed_plays(spark, feed, registers):
-    got = running.run_event_time_counts(spark, feed, registers[0], _out(), max_files_per_trigger=1)
-    assert got.columns == ["game_id", "window_start", "window_end", "plays"]
-    total = got.agg(F.sum("plays")).first()[0] or 0
-    assert 0 < total <= spark.read.parquet(feed).count()
+def test_outages_stream(spark, feed):
+    got = running.run_feed_outages(spark, feed, _out(), max_files_per_trigger=1)
+    assert_same_rows(got, running.FEED_OUTAGES_SQL, SCALE)
+
+
+def _clock_feed(spark, batches):
+    """Made-up plays of one game, a file per batch, written one after the other."""
+    folder = _out()
+    for wall_clocks in batches:
+        plays = spark.createDataFrame([("g", clock) for clock in wall_clocks], "game_id string, wctimestring string")
+        empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.PLAY_BY_PLAY if f.name not in plays.columns]
+        plays.select("*", *empty).coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def _window_counts(spark, folder):
+    games = spark.createDataFrame([("g", "2020-01-05")], "game_id string, game_date string").withColumn("game_date", F.to_date("game_date"))
+    rows = running.run_event_time_counts(spark, folder, games, _out(), max_files_per_trigger=1).collect()
+    return {(r["window_start"].hour, r["plays"]) for r in rows}
+
+
+def test_event_time_counts_every_play_that_is_not_late(spark):
+    folder = _clock_feed(spark, [["7:05 PM", "7:50 PM"], ["7:55 PM", "8:10 PM", "9:30 PM"], ["10:15 PM"]])
+    assert _window_counts(spark, folder) == _window_counts(spark, folder) == {(19, 3), (20, 1), (21, 1), (22, 1)}
+
+
+def test_event_time_counts_leave_out_plays_of_closed_windows(spark):
+    # A batch is held against the watermark that the one before it started with.
+    folder = _clock_feed(spark, [["1:05 PM"], ["9:30 PM"], ["9:40 PM"], ["9:45 PM", "1:10 PM"]])
+    assert _window_counts(spark, folder) == {(13, 1), (21, 3)}
 
 
 def _restart(spark, run):
@@ -143,27 +167,39 @@ def test_event_time_rolls_past_midnight_to_the_next_day(spark):
     assert got == ["2020-01-05 23:58:00", "2020-01-06 00:03:00", "2020-01-05 19:30:00", None]
 
 
-def test_a_replayed_batch_replaces_its_own_attempt(spark):
-    clutch = jobs.clutch_engineering(spark, tables_dir(SCALE))
-    first, second = clutch.randomSplit([1.0, 1.0], seed=11)
-    root = _out()
-    partials = BlockTable(spark, os.path.join(root, "partials"), running.PLAYER_PARTIAL)
-    totals = BlockTable(spark, os.path.join(root, "totals"), running.PLAYER_TOTALS, block=single_block)
-    running.add_batch_to_totals(partials, totals, first, 0)
-    running.add_batch_to_totals(partials, totals, second, 1)
-    # The same batch again, as after a failure before the query recorded it.
-    replayed = running.add_batch_to_totals(partials, totals, second, 1)
-    _same(players.with_rates(replayed), jobs.player_clutch_stats(spark, tables_dir(SCALE)))
+def test_outages_stream_restart_with_late_rows(spark):
+    got = _restart(spark, lambda src, out: running.run_feed_outages(spark, src, out, 1))
+    assert_same_rows(got, running.FEED_OUTAGES_SQL, SCALE)
+
+
+def test_a_late_row_splits_or_ends_an_outage(spark):
+    """Made-up arrivals at given minutes; the late ones fall into the silence between 0 and 60."""
 
+    def outages(*batches):
+        root = _out()
+        for k, minutes in enumerate(batches):
+            plays = spark.createDataFrame([("g", 60 * m) for m in minutes], "game_id string, s long")
+            plays = plays.select("game_id", F.timestamp_seconds("s").alias("ingested_at"))
+            write_batch(running.spell_partials(plays), root, k)
+        found = running.outages_from_partials(read_partitioned(spark, root, running.SPELL_PARTIAL))
+        start, end = F.unix_seconds("outage_start") / 60, F.unix_seconds("outage_end") / 60
+        return sorted(tuple(r) for r in found.select(start, end, "outage_seconds", "plays_after").collect())
 
-def test_a_replayed_batch_leaves_decade_totals_exact(spark):
+    assert outages([0, 60, 61]) == [(0, 60, 3600, 2)]
+    assert outages([0, 60, 61], [30]) == [(0, 30, 1800, 1), (30, 60, 1800, 2)]
+    assert outages([0, 60, 61], [20, 40]) == []
+    assert outages([0, 60, 61], [20]) == [(20, 60, 2400, 2)]
+
+
+def test_a_replayed_batch_replaces_its_own_attempt(spark):
     clutch = jobs.clutch_engineering(spark, tables_dir(SCALE))
-    first, second = clutch.randomSplit([1.0, 1.0], seed=5)
-    root = _out()
-    era_games = BlockTable(spark, os.path.join(root, "g"), running.ERA_GAMES)
-    era_players = BlockTable(spark, os.path.join(root, "p"), running.ERA_PLAYERS, block=single_block)
-    totals = BlockTable(spark, os.path.join(root, "t"), running.ERA_TOTALS, block=single_block)
-    running.add_batch_to_era_totals(era_games, era_players, totals, first, 0)
-    running.add_batch_to_era_totals(era_games, era_players, totals, second, 1)
-    replayed = running.add_batch_to_era_totals(era_games, era_players, totals, second, 1)
-    _same(eras.with_era_rates(replayed), jobs.era_bias_summary(spark, tables_dir(SCALE)))
+    first, second = clutch.randomSplit([1.0, 1.0], seed=11)
+    for partial, schema, merged, job in (
+        (running.player_partials, running.PLAYER_PARTIAL, running.player_stats_from_partials, jobs.player_clutch_stats),
+        (running.era_partials, running.ERA_PARTIAL, running.era_summary_from_partials, jobs.era_bias_summary),
+    ):
+        root = _out()
+        # The second batch comes twice, as after a failure before the query recorded it.
+        for k, batch in enumerate((first, second, second)):
+            write_batch(partial(batch), root, min(k, 1))
+        _same(merged(read_partitioned(spark, root, schema)), job(spark, tables_dir(SCALE)))
