@@ -19,6 +19,7 @@ from lategame.operators import lineups, names, networks, players, quality, scori
 from lategame.operators import win_probability as chances
 from lategame.plans import stages
 from lategame.sources import schemas
+from lategame.sources.csv import read_raw
 from lategame.sources.tables import Inputs, read_input, read_inputs, read_table, work_dir, write_table
 
 logger = logging.getLogger(__name__)
@@ -245,6 +246,16 @@ def clutch_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stages.run_all(spark, read_inputs(spark, tables_dir), out).manifest
 
 
+def raw_folder_to_rankings(spark: SparkSession, csv_root: str) -> DataFrame:
+    """All stages from a downloaded folder of CSV files; returns the stored player rankings.
+
+    Files named exactly like an input are read at any depth, others are left alone.
+    """
+    out = work_dir(spark, "raw_folder_to_rankings")
+    stages.run_all(spark, read_raw(spark, csv_root, exact=True), out)
+    return read_table(spark, out, "clutch_player_rankings")
+
+
 def resume_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A run stopped after the second stage, then restarted on the same output folder."""
     out = work_dir(spark, "resume_end_to_end")

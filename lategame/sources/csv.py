@@ -22,11 +22,12 @@ from lategame.sources.tables import Inputs
 
 INPUT_NAMES = ("play_by_play", "game", "common_player_info")
 
-# A CSV file belongs to an input when its name without ``.csv``, or a folder on its path
-# below the root, is the input's name, optionally followed by shard marks: ``part``, a
-# number or a single letter after ``_``, ``-`` or ``.`` (``game.csv``, ``game/x.csv``,
-# ``2024/play_by_play_03.csv``, ``play_by_play-part-b.csv``; not ``game_info.csv``).
+# A CSV file belongs to an input when its name without ``.csv`` is the input's name, optionally followed
+# by shard marks: ``part``, a number or a single letter after ``_``, ``-`` or ``.`` (``game.csv``,
+# ``play_by_play-part-b.csv``; not ``game_info.csv``). Files with a mark alone for a name, as Spark writes
+# them, belong to the nearest folder above them that is named so (``game/part-00000.csv``).
 _SHARD = re.compile(rf"({'|'.join(INPUT_NAMES)})(?:[-_.](?:part|\d+|[a-z]))*", re.IGNORECASE)
+_PART = re.compile(r"part-.*|\d+", re.IGNORECASE)
 HEADER_READERS = 16
 
 
@@ -42,15 +43,27 @@ def _first_line(spark: SparkSession, path: str) -> str:
     return row["value"] if row else ""
 
 
-def list_shards(spark: SparkSession, root: str) -> dict[str, dict[str, tuple[str, ...]]]:
-    """Input name -> {file path: header columns} for the CSV files under ``root``."""
+def _owner(names: list[str], exact: bool) -> str | None:
+    """The input that a file belongs to, given the folders below the root and the file's name."""
+    *folders, name = names
+    if exact:
+        return name if name in INPUT_NAMES else None
+    above = reversed(folders) if _PART.fullmatch(name) else ()
+    match = next((m for m in map(_SHARD.fullmatch, (name, *above)) if m), None)
+    return match and match[1].lower()
+
+
+def list_shards(spark: SparkSession, root: str, exact: bool = False) -> dict[str, dict[str, tuple[str, ...]]]:
+    """Input name -> {file path: header columns} for the CSV files under ``root``.
+
+    With ``exact``, only files named ``play_by_play.csv``, ``game.csv`` or ``common_player_info.csv`` count.
+    """
     base = root.rstrip("/").split("://")[-1].removeprefix("file:")
     owned = {}
     for path in _csv_files(spark, root):
         below = path[path.index(base) + len(base) :] if base in path else path
-        names = below.removesuffix(".csv").split("/")
-        if match := next((m for m in map(_SHARD.fullmatch, reversed(names)) if m), None):
-            owned[path] = match[1].lower()
+        if owner := _owner(below.removesuffix(".csv").split("/"), exact):
+            owned[path] = owner
     found: dict[str, dict[str, tuple[str, ...]]] = {name: {} for name in INPUT_NAMES}
     with ThreadPool(HEADER_READERS) as pool:
         headers = pool.map(lambda path: _first_line(spark, path), owned)
@@ -106,12 +119,12 @@ def read_csv(spark: SparkSession, shards: dict[str, tuple[str, ...]], schema: T.
     return reduce(DataFrame.unionByName, parts)
 
 
-def read_raw(spark: SparkSession, root: str, full: bool = False) -> Inputs:
-    """The three raw inputs from CSV shards anywhere under ``root``.
+def read_raw(spark: SparkSession, root: str, full: bool = False, exact: bool = False) -> Inputs:
+    """The three raw inputs from CSV shards anywhere under ``root``; a missing input is an error.
 
-    By default only the columns the late-game jobs use are read.
+    By default only the columns the late-game jobs use are read. See :func:`list_shards` for ``exact``.
     """
-    shards = list_shards(spark, root)
+    shards = list_shards(spark, root, exact)
 
     def one(name, columns):
         schema = schemas.INPUTS[name] if full else schemas.project(schemas.INPUTS[name], columns)

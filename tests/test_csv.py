@@ -88,6 +88,23 @@ def test_only_files_named_after_an_input_are_read(spark, shards):
     assert len(list_shards(spark, shards)["game"]) == 1
 
 
+def test_other_files_in_a_folder_named_like_an_input_are_left_alone(spark, shards):
+    _write(shards, "game/game_info.csv", "game_id,attendance\n0020000001,100\n")
+    _write(shards, "play_by_play/notes.csv", "a,b\n1,2\n")
+    found = list_shards(spark, shards)
+    assert len(found["game"]) == 1 and len(found["play_by_play"]) == 2
+
+
+def test_exact_names_only(spark, shards):
+    _write(shards, "registers/game.csv", "game_id,season_id,game_date,team_id_home,team_id_away\n0020000001,22000,2000-11-01,1,2\n")
+    found = list_shards(spark, shards, exact=True)
+    assert {name: [path.split("/")[-1] for path in paths] for name, paths in found.items()} == {
+        name: [f"{name}.csv"] for name in ("play_by_play", "game", "common_player_info")
+    }
+    with pytest.raises(FileNotFoundError):
+        read_raw(spark, os.path.join(shards, "registers"), exact=True)
+
+
 def test_doubled_quotes_whole_numbers_with_decimals_and_folders_with_spaces(spark, shards):
     _write(
         shards,
