@@ -35,8 +35,10 @@ CAPACITY = 1024
 END_OF_TEXT = 2
 #: How the vocabulary splits texts before merging: contractions, words, numbers, signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words remembered per Python worker, about 200 MB.
-REMEMBERED = 1_000_000
+#: Words remembered per Python worker, about 50 MB.
+REMEMBERED = 250_000
+#: Token ids handed back to Spark at a time.
+TOGETHER = 500_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -105,32 +107,36 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenise documents, end each with an end-of-text id and cut those over ``capacity``.
 
-    All pieces of a long document but its first are full. Returns the id, ``piece``,
+    All pieces of a long document but its first are full. Null texts are empty and, like these, one piece with
+    the end-of-text id alone. Repeated rows are packed each time. Returns the id, ``piece``,
     ``start``, ``length``, ``payload`` (what the given function makes of the piece's
     ids), and ``task`` and ``nth``: the piece is the ``nth`` of its length in that task.
     """
     keep, kind = payload
     end = np.array([END_OF_TEXT], dtype="<u4").tobytes()
 
-    @F.pandas_udf(f"array<struct<piece:int,start:bigint,length:bigint,payload:{kind},task:int,nth:bigint>>")
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder, task, seen = _encoder(vocabulary), TaskContext.get().partitionId(), Counter()
-        for texts in batches:
-            rows = []
-            for text in texts:
+    columns = ["id", "piece", "start", "length", "payload", "task", "nth"]
+
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder, task, seen, rows, size = _encoder(vocabulary), TaskContext.get().partitionId(), Counter(), [], 0
+        for batch in batches:
+            for identity, text in zip(batch["id"], batch["text"]):
                 ids = encoder.encode(text) + end
                 n = len(ids) // 4
                 cuts = [0, *range(n % capacity or capacity, n, capacity), n] if n > capacity else [0, n]
-                row = []
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    part = {"piece": k, "start": a, "length": b - a, "payload": keep(ids[4 * a : 4 * b])}
-                    row.append(part | {"task": task, "nth": seen[b - a]})
+                    rows.append((identity, k, a, b - a, keep(ids[4 * a : 4 * b]), task, seen[b - a]))
                     seen[b - a] += 1
-                rows.append(row)
-            yield pd.Series(rows)
+                    size += b - a
+                    if size >= TOGETHER:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows, size = [], 0
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
 
-    cut = docs.select(id_col, F.explode(pieces(F.coalesce(text_col, F.lit("")))).alias("piece"))
-    return cut.select(id_col, "piece.*")
+    schema = f"id {docs.schema[id_col].dataType.simpleString()}, piece int, start long, length long, payload {kind}, task int, nth long"
+    read = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    return read.mapInPandas(pieces, schema).withColumnRenamed("id", id_col)
 
 
 def _exact(supply: np.ndarray, gap: int, most: int = 3) -> list[int] | None:
@@ -195,7 +201,8 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give every piece of :func:`cut_pieces` a ``sequence_id`` and an ``offset`` in it.
 
-    Sequences are filled from 0 without gaps. An empty table stays empty.
+    Sequences are filled from 0 without gaps. Every piece has one place, whatever its id and however
+    often it is repeated. An empty table stays empty.
     """
     pieces = stored(pieces, "pieces")
     spark = pieces.sparkSession
