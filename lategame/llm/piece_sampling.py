@@ -30,8 +30,8 @@ SPACE = "▁"
 LITERAL = "\udc81"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: Characters sampled together, and characters of different words whose lattices are remembered.
-TOGETHER = 2_000_000
-REMEMBERED = 4_000_000
+TOGETHER = 400_000
+REMEMBERED = 1_500_000
 
 
 class _Codes(dict):
@@ -224,21 +224,23 @@ def _lattice(model_file: str, sharpness: float) -> PieceLattice:
 
 
 def sample_pieces(text: Column, key: Column, model_file: str, sharpness: float = 1.0, seed: int = 0) -> Column:
-    """A sampled segmentation (``array<int>``) of each text, reproducible for its key and seed.
+    """A sampled segmentation of each text, reproducible for its key and seed.
 
+    A struct of ``piece_ids`` (``array<int>``) and ``lossless``: whether they decode to the same text.
     Null and empty texts have no pieces. Rows with equal text and key get equal pieces.
     """
 
-    @F.pandas_udf("array<int>")
-    def sampled(texts: pd.Series, keys: pd.Series) -> pd.Series:
-        lattice, out, texts = _lattice(model_file, sharpness), [], texts.tolist()
+    @F.pandas_udf("piece_ids array<int>, lossless boolean")
+    def sampled(texts: pd.Series, keys: pd.Series) -> pd.DataFrame:
+        lattice, out, same, texts = _lattice(model_file, sharpness), [], [], texts.tolist()
         marks, a, size = keys.to_numpy(dtype=np.int64).view(np.uint64), 0, 0
         for z, text in enumerate(texts, 1):
             size += len(text)
             if size >= TOGETHER or z == len(texts):
                 out += lattice.sample(texts[a:z], marks[a:z])
+                same += [lattice.decode(ids) == t for ids, t in zip(out[a:z], texts[a:z])]
                 a, size = z, 0
-        return pd.Series(out)
+        return pd.DataFrame({"piece_ids": pd.Series(out, dtype=object), "lossless": same})
 
     # Declared so that a plan which uses the pieces several times still samples them once.
     return sampled.asNondeterministic()(F.coalesce(text, F.lit("")), F.xxhash64(F.lit(seed), key))
@@ -258,6 +260,5 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
 def sampled_pieces_report(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """A sampled segmentation of every document, and whether it decodes to the same text."""
     model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    pieces = docs.select("doc_id", "text", sample_pieces(F.col("text"), F.col("doc_id"), model).alias("piece_ids"))
-    same = decode_pieces(F.col("piece_ids"), model) == F.coalesce("text", F.lit(""))
-    return pieces.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", same.alias("lossless"))
+    sampled = docs.select("doc_id", sample_pieces(F.col("text"), F.col("doc_id"), model).alias("s"))
+    return sampled.select("doc_id", F.size("s.piece_ids").cast("long").alias("n_pieces"), "s.piece_ids", "s.lossless")
