@@ -32,6 +32,8 @@ SPACES = r"\x20\x09-\x0D"
 FITTED = 4
 #: Bits of the draw that one counting step settles; two steps leave a millionth of a group to rank.
 DIGIT = 10
+#: Tasks that documents of one source and length are spread over.
+SPREAD = 16
 
 
 def count_words(text: Column) -> Column:
@@ -135,9 +137,10 @@ def plan_mix(lengths: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
 
 
 def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """Documents with the plan of their source and length."""
-    plan = plan.withColumnsRenamed({"source": "of", "size": "words"})
-    return rows.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("words"))).drop("of", "words")
+    """Documents with the plan of their source and length; those of a frequent length are spread out."""
+    plan = plan.withColumnsRenamed({"source": "of", "size": "words"}).withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    own = (F.col("size") == F.col("words")) & (F.pmod("draw", F.lit(SPREAD)) == F.col("spread"))
+    return rows.join(plan, F.col("source").eqNullSafe(F.col("of")) & own).drop("of", "words", "spread")
 
 
 def mix_sources(
