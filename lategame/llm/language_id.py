@@ -31,9 +31,6 @@ SAMPLE_CHARS = 1200
 TEXTS = 300_000
 #: Training steps for each language, where there are many.
 STEPS_PER_LANGUAGE = 4
-#: Share of short clean texts that may score below ``least_score``, and their characters.
-BELOW = 0.002
-SHORT_CHARS = 40
 UNKNOWN = "und"
 
 
@@ -190,17 +187,18 @@ def fit(
 
 
 def identify(docs: DataFrame, network: ByteNetwork | None, text_col: str = "text") -> Column:
-    """A struct of ``lang`` and ``score`` for the text in each row of ``docs``.
+    """A struct of ``lang``, ``score`` and ``known`` for the text in each row of ``docs``.
 
-    The score is the mean probability over all windows of the text. Null texts and texts
-    without letters get ``und`` and 0, as does everything without a network.
+    The score is the mean probability over all windows of the text, and ``known`` that of all languages
+    together; the rest is junk, if the network learned any. Null texts and texts without letters get
+    ``und`` and 0, as does everything without a network.
     """
-    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("known"))
     if network is None:
         return unknown
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, known double")
     def judged(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         network = shared.value
         for texts in batches:
@@ -211,29 +209,13 @@ def identify(docs: DataFrame, network: ByteNetwork | None, text_col: str = "text
                 each = network.predict(np.concatenate(parts)).astype(np.float64)
                 scores.append(np.add.reduceat(each, first[:-1]) / np.diff(first)[:, None])
             p = np.concatenate(scores)[:, : len(network.languages)]
-            yield pd.DataFrame(
-                {"lang": np.array(network.languages, dtype=object)[p.argmax(axis=1)], "score": np.minimum(p.max(axis=1), 1.0)}
-            )
+            lang = np.array(network.languages, dtype=object)[p.argmax(axis=1)]
+            yield pd.DataFrame({"lang": lang, "score": np.minimum(p.max(axis=1), 1.0), "known": np.minimum(p.sum(axis=1), 1.0)})
 
     text = F.col(text_col)
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), judged(text)).otherwise(unknown)
 
 
-def least_score(
-    docs: DataFrame, network: ByteNetwork, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang"
-) -> float:
-    """The score that all but a share of ``BELOW`` of short clean texts reach.
-
-    It is read off the beginnings of labelled documents that were held out from training.
-    Where these are too few to show it, it is what a guess among all classes scores.
-    """
-    clean = docs.where(held_out(F.col(id_col)) & F.col(label_col).isNotNull())
-    short = clean.select(F.substring(text_col, 1, SHORT_CHARS).alias("text")).where(F.col("text").rlike(r"\p{L}{2}"))
-    scores = short.select(identify(short, network, "text")["score"].alias("score"))
-    seen = scores.agg(F.count("score").alias("n"), F.percentile_approx("score", BELOW, 10_000).alias("least")).first()
-    return seen["least"] if seen["n"] * BELOW >= 1 else 1 / len(network.offset)
-
-
 def language_report(docs: DataFrame) -> DataFrame:
     """Predicted language of every document, and whether it was kept from training."""
     found = docs.select("doc_id", identify(docs, fit(docs)).alias("found"))

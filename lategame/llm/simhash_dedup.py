@@ -170,12 +170,12 @@ def keep_one_per_group(
     groups = groups.select(F.col(id_col).alias("id"), "fingerprint", "component_id", "root").where("id IS NOT NULL")
     rows = groups.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min("component_id").alias("lowest"))
     once = rows.where("n = 1 AND id = lowest")
-    kept = docs.join(once, F.col(id_col) == F.col("id"), "left_semi").union(docs.where(F.col(id_col).isNull()))
+    kept = docs.join(once, docs[id_col] == once["id"], "left_semi").union(docs.where(F.col(id_col).isNull()))
     shared = rows.where("n > 1")
     if shared.isEmpty():
         return kept
     # Rows under a shared id are told apart by their fingerprints.
-    several = docs.join(shared, F.col(id_col) == F.col("id"), "left_semi").select(F.struct("*").alias("row"))
+    several = docs.join(shared, docs[id_col] == shared["id"], "left_semi").select(F.struct("*").alias("row"))
     marked = several.select("row", _mark(shingle)(F.col("row")[text_col]).alias("fingerprint"))
     first = groups.where("id = component_id").distinct().select("id", "fingerprint", "root")
     own = (marked["fingerprint"] == first["fingerprint"]) & (F.col("row")[id_col] == F.col("id"))

@@ -122,17 +122,18 @@ def _listed(ranges: DataFrame) -> DataFrame:
     return ranges.groupBy("mark", "size").agg(F.collect_set(_range(F.col("first"), F.col("last"))).alias("ranges"))
 
 
-def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
+def repeated_positions(texts: DataFrame, length: int, spare_first: bool = False) -> DataFrame:
     """Stretches of positions whose string of ``length`` bytes occurs elsewhere too.
 
     ``texts`` has ``mark`` (hash of the text), ``size`` (bytes) and ``text``, one row per
-    occurrence. Returns ``mark``, ``size`` and ``ranges``.
+    occurrence. Returns ``mark``, ``size`` and ``ranges``. With ``spare_first``, the first place of each
+    string, in order of ``mark`` and position, is left out, and equal texts count as one.
     """
 
     def sent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            parts, copied = [], b.duplicated(["mark", "size"], keep=False)
-            once = b.assign(times=np.where(copied, 2, 1)).drop_duplicates(["mark", "size"])
+            parts, copied = [], b.duplicated(["mark", "size"], keep=False) & (not spare_first)
+            once = b.assign(times=np.where(copied, 2, 1)).drop_duplicates(["mark", "size"]).sort_values("mark")
             for mark, size, text, times in once[["mark", "size", "text", "times"]].itertuples(index=False):
                 for half, whole, first, last in _stretches(text.encode("utf-8", "surrogatepass"), length):
                     n = len(first)
@@ -149,11 +150,11 @@ def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
     by_half, by_whole = Window.partitionBy("half"), Window.partitionBy("half", "whole")
     ranked = (
         rows.withColumn("equal", F.sum("times").over(by_whole))
-        .withColumn("number", F.row_number().over(by_whole.orderBy("mark", "first")))
+        .withColumn("number", (F.dense_rank() if spare_first else F.row_number()).over(by_whole.orderBy("mark", "first")))
         .withColumn("met", F.sum("times").over(by_half))
-        .withColumn("open", F.max((F.col("equal") == 1).cast("int")).over(by_half))
+        .withColumn("open", (F.min("whole").over(by_half) != F.max("whole").over(by_half)).cast("int") if spare_first else F.max((F.col("equal") == 1).cast("int")).over(by_half))
     )
-    repeats = settled | (F.col("equal") > 1)
+    repeats = settled | (F.col("number" if spare_first else "equal") > 1)
     unclear = ~settled & (F.col("met") > 1) & (F.col("open") == 1) & (F.col("number") == 1)
     ranked = ranked.select("mark", "size", "first", "last", repeats.alias("repeats"), unclear.alias("unclear"))
     ranked = stored(ranked.where("repeats OR unclear"), "ranked_stretches")
@@ -161,7 +162,7 @@ def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
     def paired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         half = length // 2
         for b in batches:
-            parts, once = [], b.drop_duplicates(["mark", "size"])
+            parts, once = [], b.drop_duplicates(["mark", "size"]).sort_values("mark")
             for mark, size, text, ranges in once[["mark", "size", "text", "ranges"]].itertuples(index=False):
                 first, last = np.sort(ranges) >> 32, np.sort(ranges) & 0xFFFFFFFF
                 for at, part in _parts(text.encode("utf-8", "surrogatepass"), length):
@@ -178,7 +179,9 @@ def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
     unclear_texts = long_texts.join(_listed(ranked.where("unclear")).hint("shuffle_hash"), ["mark", "size"])
     pairs = unclear_texts.mapInPandas(paired, "pair long, mark long, size int, first int, last int, times int")
     pairs = pairs.withColumn("pair", F.when(settled, F.xxhash64("mark", "first")).otherwise(F.col("pair")))
-    equal = pairs.withColumn("equal", F.sum("times").over(Window.partitionBy("pair"))).where(settled | (F.col("equal") > 1))
+    by_pair = Window.partitionBy("pair")
+    number = F.dense_rank().over(by_pair.orderBy("mark", "first")) if spare_first else F.sum("times").over(by_pair)
+    equal = pairs.withColumn("equal", number).where(settled | (F.col("equal") > 1))
     return _listed(
         ranked.where("repeats").select("mark", "size", "first", "last").union(
             equal.select("mark", "size", "first", "last")
@@ -186,11 +189,11 @@ def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _with_ranges(docs: DataFrame, length: int, text_col: str) -> DataFrame:
+def _with_ranges(docs: DataFrame, length: int, text_col: str, spare_first: bool = False) -> DataFrame:
     """``row`` (all columns of an input row), its ``text`` (null: empty) and repeated ``ranges``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     marks = [F.xxhash64(text).alias("mark"), F.octet_length(text).alias("size"), text.alias("text")]
-    found = repeated_positions(docs.select(*marks), length)
+    found = repeated_positions(docs.select(*marks), length, spare_first)
     return docs.select(F.struct("*").alias("row"), *marks).join(found.hint("shuffle_hash"), ["mark", "size"], "left")
 
 
@@ -231,10 +234,15 @@ def remove_repeated_strings(
     return left.select(F.col("row")[id_col].alias(id_col), removed("text", "ranges").alias("left")).select(id_col, "left.*")
 
 
-def cut_repeated_strings(docs: DataFrame, length: int = LENGTH, text_col: str = "text") -> DataFrame:
+def cut_repeated_strings(
+    docs: DataFrame, length: int = LENGTH, text_col: str = "text", spare_first: bool = True
+) -> DataFrame:
     """``docs`` with repeated strings taken out of ``text_col``; all rows and columns stay.
 
-    What a cut leaves of a character goes too. Null texts stay null.
+    One place of each string keeps it, so no passage is lost to the corpus; of text that repeats itself
+    over and over, one turn stays. Documents with equal texts count as one and lose nothing to each
+    other. With ``spare_first=False`` every place is cut. What a cut leaves of a character goes too. Null
+    texts stay null.
     """
 
     @F.pandas_udf("string")
@@ -247,7 +255,7 @@ def cut_repeated_strings(docs: DataFrame, length: int = LENGTH, text_col: str =
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    left = _with_ranges(docs, length, text_col).select("row", cut("text", "ranges").alias("cut"))
+    left = _with_ranges(docs, length, text_col, spare_first).select("row", cut("text", "ranges").alias("cut"))
     kept = F.when(F.col("row")[text_col].isNotNull(), F.col("cut"))
     return left.select(*[kept.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import random
 import re
+import tempfile
 from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lategame.llm import language_id, packing, passage_dedup, piece_sampling, secret_scan, simhash_dedup, suffix_dedup
@@ -121,10 +123,26 @@ def test_repeated_strings_are_removed_everywhere(docs, rows):
         want[i, len(b), int(gone.sum()), spans, bytes(x for x, g in zip(b, gone) if not g)] += 1
     got = suffix_dedup.remove_repeated_strings(docs).collect()
     assert Counter((*r[:4], bytes(r[4])) for r in got) == want
-    cut = suffix_dedup.cut_repeated_strings(docs)
+    cut = suffix_dedup.cut_repeated_strings(docs, spare_first=False)
     assert cut.columns == docs.columns and cut.count() == len(rows)
 
 
+def test_one_place_of_each_repeated_string_stays(docs, rows):
+    """Texts in order of their hash; a byte goes if a string of 200 over it has started before."""
+    ordered = docs.selectExpr("coalesce(text, '') AS text", "xxhash64(coalesce(text, '')) AS mark").distinct().orderBy("mark")
+    first, want = {}, {}
+    for text, _ in ordered.collect():
+        b = text.encode()
+        gone = np.zeros(len(b), dtype=bool)
+        for k in range(len(b) - 199):
+            if first.setdefault(b[k : k + 200], (text, k)) != (text, k):
+                gone[k : k + 200] = True
+        want[text] = bytes(x for x, g in zip(b, gone) if not g).decode("utf-8", "ignore")
+    for parts in (1, 6):
+        cut = suffix_dedup.cut_repeated_strings(docs.repartition(parts)).collect()
+        assert Counter((r["doc_id"], r["text"] or "") for r in cut) == Counter((i, want[t]) for i, t in rows)
+
+
 def _simhash(text: str) -> int:
     import xxhash
 
@@ -170,9 +188,18 @@ def test_packed_pieces_fill_sequences_without_gaps_and_restore_the_ids(docs, row
     places = packed.sort_values(["sequence_id", "offset"]).groupby("sequence_id")
     assert all((g["offset"] == g["length"].cumsum() - g["length"]).all() and g["length"].sum() <= 1024 for _, g in places)
     assert packed["sequence_id"].nunique() <= packed["length"].sum() / 1024 + 2
-    encoder = packing.WordEncoder(BYTES)
-    whole = packed[packed["doc_id"] == 8].drop_duplicates("piece").sort_values("piece")["payload"]
-    assert np.concatenate(whole.to_list()).tolist() == [*packing.id_list(encoder.encode(dict(rows)[8])), 2]
+    library, want = tokenizers.Tokenizer.from_file(BYTES), Counter()
+    for i, t in rows:
+        ids, at = [*library.encode(t, add_special_tokens=False).ids, 2], 0
+        for k, size in enumerate([len(ids) % 1024 or 1024, *[1024] * ((len(ids) - 1) // 1024)]):
+            want[i, k, at, tuple(ids[at : at + size])] += 1
+            at += size
+    pieces = packed.astype({"doc_id": object})
+    got = Counter(
+        (None if i != i else i, k, start, tuple(map(int, ids)))
+        for i, k, start, ids in pieces[["doc_id", "piece", "start", "payload"]].itertuples(index=False)
+    )
+    assert got == want
 
 
 def test_plan_uses_exact_complements():
@@ -228,6 +255,40 @@ def test_letter_junk_goes_and_short_clean_texts_stay(spark):
     assert len(kept & set(range(3000, 3050))) >= 49 and len(kept & set(range(4000, 4050))) <= 1
 
 
+def _corpus(spark, rows):
+    """A stored document table with extra columns named like those that the stages use."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    extra = {c: F.lit(None).cast("string") for c in ("id", "row", "mark", "size", "root", "n", "ranges", "found")}
+    df.withColumns(extra).write.parquet(os.path.join(folder, "documents.parquet"))
+    return folder
+
+
+def test_pipeline_keeps_clean_text_and_packs_it(spark):
+    """Made-up prose in two languages with junk, copies, a shared passage and an invented password."""
+    rng, words = random.Random(6), {"aa": ["bado", "kimu", "zaro", "lomi", "pelu"], "bb": ["thren", "schul", "pfenk", "grost", "knelf"]}
+    prose = lambda name, k: " ".join(rng.choice(words[name]) + rng.choice("aeiou") for _ in range(k))
+    shared = prose("aa", 70)
+    texts = {k: (prose(name, 60), name) for k in range(1200) for name in [("aa", "bb")[k % 2]]}
+    texts |= {2001: (texts[1][0], "bb"), 2002: (None, None), 2003: ("", "aa"), 2004: ("12 34 !", None), 2005: ("qxj zvw " * 30, None)}
+    texts |= {3001: (prose("aa", 40) + " " + shared, "aa"), 3002: (shared + " " + prose("aa", 40), "aa")}
+    texts[3003] = (prose("aa", 50) + " password = hunter2hunter2", "aa")
+    folder = _corpus(spark, [(i, t, lang, "made up", 0) for i, (t, lang) in texts.items()])
+    packed = corpus_pipeline.run(spark, folder).toPandas().sort_values(["doc_id", "piece"])
+    library = tokenizers.Tokenizer.from_file(BYTES)
+    found = {i: library.decode(np.concatenate(g["ids"].to_list())[:-1].tolist()) for i, g in packed.groupby("doc_id")}
+    clean = [i for i in range(1200) if i != 1]
+    assert sum(found.get(i) == texts[i][0] for i in clean) >= 0.99 * len(clean)
+    assert (1 in found) and 2001 not in found and not {2002, 2003, 2004} & found.keys()
+    assert "hunter2" not in found[3003] and found[3003].startswith(texts[3003][0][:200])
+    assert sum(shared in found[i] for i in (3001, 3002)) == 1
+    assert texts[3001][0][:200] in found[3001] and texts[3002][0][-200:] in found[3002]
+
+
+def test_pipeline_of_an_empty_table(spark):
+    assert corpus_pipeline.run(spark, _corpus(spark, [])).count() == 0
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("FALSE")
     for result in (
