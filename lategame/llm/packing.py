@@ -35,8 +35,8 @@ CAPACITY = 1024
 END_OF_TEXT = 2
 #: How the vocabulary splits texts before merging: contractions, words, numbers, signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words remembered per Python worker, about 50 MB.
-REMEMBERED = 250_000
+#: Words remembered per Python worker, about 150 MB.
+REMEMBERED = 1_000_000
 #: Token ids handed back to Spark at a time.
 TOGETHER = 500_000
 
