@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from lategame.functions import season_start_year
 from lategame.operators import approx, breakdowns, cleaning, credits, eras, features, flow, intervals, leaderboards
-from lategame.operators import lineups, names, networks, players, quality, scoring, situations, versions, votes
+from lategame.operators import lineups, names, networks, players, possessions, quality, scoring, situations, versions
+from lategame.operators import votes, win_added
 from lategame.operators import win_probability as chances
 from lategame.plans import stages
 from lategame.sources import schemas
@@ -413,6 +414,18 @@ def team_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def team_possession_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and team: points scored and allowed per 100 possessions."""
+    games = read_input(spark, tables_dir, "game", ("game_id", "season_id", "team_id_home", "team_id_away", "wl_home"))
+    return possessions.team_possession_ratings(_raw(spark, tables_dir).plays, games)
+
+
+def clutch_win_probability_added(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player: how far their late scoring moved their team's chance to win."""
+    late = win_added.late_plays(_raw(spark, tables_dir).plays, read_input(spark, tables_dir, "game", ("game_id", "wl_home")))
+    return win_added.win_probability_added(_published(spark, late, "late_plays"))
+
+
 def clutch_rate_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Named players' clutch field-goal rate with its 95 percent interval."""
     clutch = _published(spark, _clutch(spark, tables_dir), "clutch_events")

@@ -76,20 +76,25 @@ def passing_network_rank(pairs: DataFrame, keep: Callable[[DataFrame, str], Data
         now = now.select(*own, sum((F.lit(float(m)) * F.col(f"w{k + 1}") for k, m in enumerate(mix)), F.lit(0.0)).alias("w0"))
 
 
-def season_pairings(games: DataFrame) -> DataFrame:
-    """Per season, team and opponent: ``games`` and ``wins``, from games whose register rows agree."""
+def decided_games(games: DataFrame) -> DataFrame:
+    """``game_id``, ``season_start_year``, ``home``, ``away`` and ``result`` of games whose register rows agree on a winner."""
     facts = {"season_start_year": season_start_year("season_id"), "home": F.col("team_id_home"), "away": F.col("team_id_away"), "result": F.col("wl_home")}
     known = games.groupBy("game_id").agg(*[f(c).alias(f"{n}_{name}") for name, c in facts.items() for n, f in (("low", F.min), ("high", F.max))])
     for name in facts:
         known = known.where(F.col(f"low_{name}") == F.col(f"high_{name}")).withColumnRenamed(f"low_{name}", name)
-    known = known.where("home <> away AND result IN ('W', 'L')")
+    return known.where("home <> away AND result IN ('W', 'L')").select("game_id", *facts)
+
+
+def season_pairings(games: DataFrame) -> DataFrame:
+    """Per season, team and opponent: ``games`` and ``wins``, from :func:`decided_games`."""
     won = (F.col("result") == "W").cast("int")
     sides = F.array(
         F.struct(F.col("home").alias("team_id"), F.col("away").alias("opponent"), won.alias("won")),
         F.struct(F.col("away").alias("team_id"), F.col("home").alias("opponent"), (1 - won).alias("won")),
     )
     return (
-        known.select("season_start_year", F.explode(sides).alias("s"))
+        decided_games(games)
+        .select("season_start_year", F.explode(sides).alias("s"))
         .groupBy("season_start_year", "s.team_id", "s.opponent")
         .agg(F.count("*").alias("games"), F.sum("s.won").alias("wins"))
     )

@@ -280,6 +280,9 @@ UNION ALL SELECT 'player_id_conflicting', (SELECT COUNT(*) FROM (SELECT person_i
     SELECT DISTINCT person_id, display_first_last FROM common_player_info) GROUP BY person_id HAVING COUNT(*) > 1))
 """
 
+ACCEPTED_PLAY_SQL = f"""(eventnum IS NOT NULL AND NOT {_CLOCK_BAD_SQL} AND NOT {_MARGIN_BAD_SQL}
+  AND game_id IN (SELECT game_id FROM game))"""
+
 QUARANTINE_BAD_PLAYS_SQL = f"""
 SELECT game_id, eventnum, ingested_at, reason FROM (
   SELECT game_id, eventnum, ingested_at,

@@ -39,13 +39,18 @@ def latest_play_versions(plays: DataFrame) -> DataFrame:
     return latest_versions(to_versions(plays))
 
 
-# Reference SQL (DuckDB) over the raw tables.
-LATEST_PLAY_VERSIONS_SQL = f"""
+def latest_play_versions_sql(where: str = "TRUE") -> str:
+    """Reference SQL for ``latest_play_versions`` over the raw plays matching ``where``."""
+    return f"""
 SELECT {', '.join(VERSION_COLUMNS)} FROM (
   SELECT *, ROW_NUMBER() OVER (
       PARTITION BY game_id, eventnum
       ORDER BY ingested_at DESC NULLS LAST,
                {', '.join(f'{c} DESC NULLS LAST' for c in VALUE_COLUMNS)}) AS rn
-  FROM ({clean_plays_sql(keep=('ingested_at',), where='eventnum IS NOT NULL')}))
+  FROM ({clean_plays_sql(keep=('ingested_at',), where=f'eventnum IS NOT NULL AND {where}')}))
 WHERE rn = 1
 """
+
+
+# Reference SQL (DuckDB) over the raw tables.
+LATEST_PLAY_VERSIONS_SQL = latest_play_versions_sql()

@@ -10,6 +10,10 @@ full recomputation.
 ``KeyedPlayTable`` merges batches of arriving plays into a table keyed by (game_id, eventnum),
 keeping each key's latest version. The table is partitioned by groups of consecutive games, and
 Spark's dynamic partition overwrite replaces only those that a batch touches.
+
+``NightlyRankings`` is the whole nightly run over both: bad plays are set aside, the others merged, and
+the players' sums computed anew for the games that got plays, from the merged table. So a correction also
+takes back what the replaced version had added.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lategame.operators import situations, versions
+from lategame.operators import cleaning, features, players, quality, situations, versions
 from lategame.plans.stages import build_events
 from lategame.sources import schemas
 from lategame.sources.tables import Inputs, read_partitioned, replace_partitions, write_batch
@@ -72,9 +76,11 @@ class KeyedPlayTable:
     def _stored(self) -> DataFrame:
         return read_partitioned(self.spark, self.root, self.schema, by="games")
 
-    def merge(self, batch_plays: DataFrame) -> None:
+    def merge(self, batch_plays: DataFrame) -> list[str]:
         """Insert new keys of a batch of raw plays and replace older versions.
 
+        Returns the groups of games (see :func:`game_group`) that the batch touches.
+
         The merge keeps the greatest version per key, so applying a batch twice, or
         batches in any order, yields the same table.
         """
@@ -84,7 +90,55 @@ class KeyedPlayTable:
         if touched:
             rows = self._stored().where(F.col("games").isin(touched)).unionByName(incoming)
             replace_partitions(versions.latest_versions(rows).withColumn("games", game_group()), self.root, by="games")
+        return touched
+
+    def table(self, groups: list[str] | None = None) -> DataFrame:
+        """The current keyed table, or only its plays in some groups of games."""
+        stored = self._stored() if groups is None else self._stored().where(F.col("games").isin(groups))
+        return stored.select(*versions.VERSION_COLUMNS)
+
 
-    def table(self) -> DataFrame:
-        """The current keyed table."""
-        return self._stored().select(*versions.VERSION_COLUMNS)
+class NightlyRankings:
+    """Late-game player rankings that follow new plays and corrections, load by load.
+
+    Under ``root`` lie the merged ``plays``, the ``rejected`` ones with their reason, sums per player and
+    game, and the ``rankings``. A run that failed halfway or already went through can be repeated.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        paths = (posixpath.join(root.rstrip("/"), name) for name in ("plays", "rejected", "player_games", "rankings"))
+        plays, self.rejected_path, self.sums_path, self.rankings_path = paths
+        self.plays = KeyedPlayTable(spark, plays)
+
+    def run(self, load: Inputs, load_id: object) -> DataFrame:
+        """Take in one load of raw plays and return the updated rankings."""
+        judged = quality.with_quarantine_reason(load.plays, load.games)
+        write_batch(judged.where("reason IS NOT NULL"), self.rejected_path, load_id)
+        accepted = judged.where("reason IS NULL").drop("reason")
+        groups = self.plays.merge(accepted)
+        if groups:
+            self._sum_up(accepted.select("game_id").distinct(), groups, load)
+        sums = read_partitioned(self.spark, self.sums_path, PLAYER_PARTIAL, by="games").where("player_id IS NOT NULL")
+        players.player_rankings(player_stats_from_partials(sums)).write.mode("overwrite").parquet(self.rankings_path)
+        return self.spark.read.parquet(self.rankings_path)
+
+    def _sum_up(self, changed: DataFrame, groups: list[str], registers: Inputs) -> None:
+        """Replace the stored sums of the ``changed`` games, all of which lie in ``groups``."""
+        plays = self.plays.table(groups).drop("ingested_at").join(changed, "game_id", "left_semi")
+        joined = cleaning.attach_games(plays, cleaning.clean_games(registers.games))
+        events = features.event_features(cleaning.attach_players(joined, cleaning.clean_players(registers.players)))
+        stored = read_partitioned(self.spark, self.sums_path, PLAYER_PARTIAL, by="games").where(F.col("games").isin(groups))
+        # Each game also has a row without a player: a group of games that loses its last player is still replaced.
+        rows = (
+            player_partials(situations.clutch_events(events))
+            .unionByName(changed, allowMissingColumns=True)
+            .unionByName(stored.drop("games").join(changed, "game_id", "left_anti"))
+        )
+        replace_partitions(rows.withColumn("games", game_group()), self.sums_path, by="games")
+
+
+# Reference SQL (DuckDB) of the nightly rankings: those over the accepted plays' latest versions.
+_MERGED_PLAYS_SQL = f"SELECT * EXCLUDE ingested_at FROM ({versions.latest_play_versions_sql(quality.ACCEPTED_PLAY_SQL)})"
+_MERGED_EVENTS_SQL = features.event_features_sql(cleaning.plays_cleaned_sql(_MERGED_PLAYS_SQL))
+CORRECTED_RANKINGS_SQL = players.player_rankings_sql(players.player_stats_sql(situations.clutch_events_sql(_MERGED_EVENTS_SQL)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tables_support import tables_dir
 from lategame import jobs
-from lategame.operators import flow, intervals, lineups, names, networks, scoring, votes, win_probability
+from lategame.operators import flow, intervals, lineups, names, networks, possessions, scoring, votes, win_added, win_probability
 from lategame.sources.tables import read_input, read_table, work_dir
 
 
@@ -226,3 +226,19 @@ def test_case_accents_and_spaces_do_not_matter(spark):
     asked = spark.createDataFrame([(1995, a) for a in spellings], "season_start_year int, player_name string")
     got = {r["player_name"]: r["player_id"] for r in names.vote_names_to_players(asked, register).collect()}
     assert got == {**dict.fromkeys(spellings[:4], 1), "Somebody Else": None, "": None}
+
+
+# ---------------------------------------------------------------- possessions and scoring credit
+
+
+@pytest.mark.parametrize("chunk", [1, 7])
+def test_possessions_and_credit_are_the_same_for_any_chunk_size(spark, feed, chunk):
+    games = read_input(spark, tables_dir("sf0.001"), "game")
+    for rate in (possessions.team_possession_ratings, win_added.late_plays):
+        assert sorted(rate(feed, games, chunk).collect(), key=str) == sorted(rate(feed, games).collect(), key=str)
+
+
+def test_both_sides_possessions_add_up_per_season(spark):
+    totals = jobs.team_possession_ratings(spark, tables_dir("sf0.01")).groupBy("season_start_year")
+    sums = totals.agg(F.sum("possessions").alias("own"), F.sum("opponent_possessions").alias("other"))
+    assert sums.where("own <> other").count() == 0 and sums.where("own > 0").count() > 0

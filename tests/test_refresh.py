@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from tables_support import normalise, tables_dir
+from tables_support import assert_same_rows, normalise, tables_dir
 from lategame import jobs
-from lategame.plans.refresh import KeyedPlayTable, PlayerStatsStore
+from lategame.plans.refresh import CORRECTED_RANKINGS_SQL, KeyedPlayTable, NightlyRankings, PlayerStatsStore
 from lategame.sources.tables import Inputs, read_inputs, read_partitioned, write_batch
 
 SCALE = "odd"
@@ -108,3 +110,31 @@ def test_a_batch_stored_again_empty_leaves_nothing(spark):
     assert read_partitioned(spark, root, rows.schema).count() == 3
     write_batch(rows.limit(0), root, "2024-01-05 10:00/x=1")
     assert [tuple(r) for r in read_partitioned(spark, root, rows.schema).collect()] == [("a", 1, "7")]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_nightly_rankings_follow_corrections_in_any_order_and_twice(spark, scale):
+    i = read_inputs(spark, tables_dir(scale), full=True)
+    nightly = NightlyRankings(spark, _root())
+    for k in (1, 0, 2, 0):
+        part = i.plays.where(F.pmod(F.xxhash64("game_id", "eventnum", "ingested_at"), F.lit(3)) == k)
+        rankings = nightly.run(Inputs(part, i.games, i.players), k)
+    assert_same_rows(rankings, CORRECTED_RANKINGS_SQL, scale)
+    rejected = read_partitioned(spark, nightly.rejected_path, jobs.quarantine_bad_plays(spark, tables_dir(scale)).schema)
+    assert normalise(rejected.drop("batch").collect()) == normalise(jobs.quarantine_bad_plays(spark, tables_dir(scale)).collect())
+
+
+def test_a_correction_takes_a_players_only_late_play_back(spark):
+    """Made up: one late basket, whose correction moves it to the first period."""
+    i = read_inputs(spark, tables_dir("sf0.001"), full=True)
+    game, player = i.games.first()["game_id"], i.players.where("display_first_last IS NOT NULL").first()["person_id"]
+
+    def play(period, day):
+        known = {"game_id": game, "eventnum": 7, "eventmsgtype": 1, "period": period, "pctimestring": "0:30", "scoremargin": "2",
+                 "person1type": 4, "player1_id": player, "homedescription": "Layup", "visitordescription": "", "ingested_at": dt.datetime(2024, 1, day)}
+        return Inputs(spark.createDataFrame([tuple(known.get(f.name) for f in i.plays.schema)], i.plays.schema), i.games, i.players)
+
+    nightly = NightlyRankings(spark, _root())
+    assert [r["clutch_points"] for r in nightly.run(play(4, 1), 1).collect()] == [2]
+    assert nightly.run(play(1, 2), 2).count() == 0
+    assert nightly.run(play(4, 1), 3).count() == 0
