@@ -16,11 +16,14 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -223,27 +226,33 @@ def _lattice(model_file: str, sharpness: float) -> PieceLattice:
     return PieceLattice(model_file, sharpness)
 
 
-def sample_pieces(text: Column, key: Column, model_file: str, sharpness: float = 1.0, seed: int = 0) -> Column:
-    """A sampled segmentation of each text, reproducible for its key and seed.
+def sample_pieces(
+    docs: DataFrame, model_file: str, sharpness: float = 1.0, seed: int = 0, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """A sampled segmentation of each text, reproducible for its id and seed.
 
-    A struct of ``piece_ids`` (``array<int>``) and ``lossless``: whether they decode to the same text.
-    Null and empty texts have no pieces. Rows with equal text and key get equal pieces.
+    Returns the id, ``piece_ids`` (``array<int>``) and ``lossless``: whether they decode to the same text.
+    Null and empty texts have no pieces. Rows with equal text and id get equal pieces.
     """
 
-    @F.pandas_udf("piece_ids array<int>, lossless boolean")
-    def sampled(texts: pd.Series, keys: pd.Series) -> pd.DataFrame:
-        lattice, out, same, texts = _lattice(model_file, sharpness), [], [], texts.tolist()
-        marks, a, size = keys.to_numpy(dtype=np.int64).view(np.uint64), 0, 0
-        for z, text in enumerate(texts, 1):
-            size += len(text)
-            if size >= TOGETHER or z == len(texts):
-                out += lattice.sample(texts[a:z], marks[a:z])
-                same += [lattice.decode(ids) == t for ids, t in zip(out[a:z], texts[a:z])]
-                a, size = z, 0
-        return pd.DataFrame({"piece_ids": pd.Series(out, dtype=object), "lossless": same})
-
-    # Declared so that a plan which uses the pieces several times still samples them once.
-    return sampled.asNondeterministic()(F.coalesce(text, F.lit("")), F.xxhash64(F.lit(seed), key))
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = _lattice(model_file, sharpness)
+        for batch in batches:
+            # Handed back in small parts, so that neither side holds the pieces of a whole batch.
+            part = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False)) // TOGETHER
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+            for a, z in zip(cuts, cuts[1:]):
+                rows = batch.slice(a, z - a)
+                texts = rows["text"].to_pylist()
+                drawn = lattice.sample(texts, rows["key"].to_numpy().view(np.uint64))
+                same = [lattice.decode(ids) == text for ids, text in zip(drawn, texts)]
+                bounds = np.cumsum([0, *map(len, drawn)], dtype=np.int32)
+                pieces = pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, dtype=np.int32), *drawn]))
+                yield pa.RecordBatch.from_arrays([rows["id"], pieces, pa.array(same, pa.bool_())], ["id", "piece_ids", "lossless"])
+
+    read = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.xxhash64(F.lit(seed), id_col).alias("key"))
+    schema = f"id {docs.schema[id_col].dataType.simpleString()}, piece_ids array<int>, lossless boolean"
+    return read.mapInArrow(sampled, schema).withColumnRenamed("id", id_col)
 
 
 def decode_pieces(ids: Column, model_file: str) -> Column:
@@ -260,5 +269,4 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
 def sampled_pieces_report(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """A sampled segmentation of every document, and whether it decodes to the same text."""
     model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    sampled = docs.select("doc_id", sample_pieces(F.col("text"), F.col("doc_id"), model).alias("s"))
-    return sampled.select("doc_id", F.size("s.piece_ids").cast("long").alias("n_pieces"), "s.piece_ids", "s.lossless")
+    return sample_pieces(docs, model).select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "lossless")
