@@ -6,10 +6,14 @@ around a pivot. A query visits the rings in the order of how close they can come
 triangle inequality no vector of a ring is nearer than the difference between the
 query's distance from the pivot and the ring's, which bounds its inner product. A ring
 whose bound is below the query's k-th best score so far is skipped.
+
+Which rings to visit is settled on short summaries of rings and queries; vectors are then fetched for
+these visits only. The number of pivots grows with the table, so that no pivot gathers too much of it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +24,8 @@ from pyspark.sql import functions as F
 from lategame.llm.storage import stored
 from lategame.llm.vectors import dimension, finite, matrix
 
-PIVOTS = 32
+#: Fewest and most pivots. In between there is one for every eight of the square root of the vectors.
+PIVOTS = (32, 4096)
 RING_SIZE = 4096
 QUERY_BLOCK = 256
 
@@ -68,42 +73,33 @@ def _blocks(batches: Iterator[pd.DataFrame], size: int, width: int) -> Iterator[
 def _rings(points: DataFrame, pivots: np.ndarray, size: int) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pivot, ids, x, distance in _blocks(batches, size, pivots.shape[1]):
-            row = (pivot, distance.min(), distance.max(), (x * x).sum(axis=1).max(), ids.tobytes(), _pack(x))
-            yield pd.DataFrame([row], columns=["pivot", "inner", "outer", "square", "ids", "points"])
+            row = (int(ids[0]), pivot, distance.min(), distance.max(), (x * x).sum(axis=1).max(), ids.tobytes(), _pack(x))
+            yield pd.DataFrame([row], columns=["ring", "pivot", "inner", "outer", "square", "ids", "points"])
 
     return _filed(points, pivots).mapInPandas(
-        cut, "pivot int, inner double, outer double, square double, ids binary, points binary"
+        cut, "ring long, pivot int, inner double, outer double, square double, ids binary, points binary"
     )
 
 
 def _questions(queries: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Blocks of queries near the same pivot, one row for each pivot that they may visit."""
+    """Blocks of queries near the same pivot, with their least and greatest distance from every pivot."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for home, ids, x, _ in _blocks(batches, QUERY_BLOCK, pivots.shape[1]):
             d = _distances(x, pivots)
-            yield pd.DataFrame(
-                {
-                    "block": int(ids[0]),
-                    "home": home,
-                    "pivot": np.arange(len(pivots)),
-                    "nearest": d.min(axis=0),
-                    "farthest": d.max(axis=0),
-                    "query_square": (x * x).sum(axis=1).max(),
-                    "query_ids": [ids.tobytes()] * len(pivots),
-                    "queries": [_pack(x)] * len(pivots),
-                }
-            )
+            row = (int(ids[0]), home, d.min(axis=0), d.max(axis=0), (x * x).sum(axis=1).max(), len(ids), ids.tobytes(), _pack(x))
+            columns = ["block", "home", "nearest", "farthest", "query_square", "members", "query_ids", "queries"]
+            yield pd.DataFrame([row], columns=columns)
 
     return _filed(queries, pivots).mapInPandas(
         cut,
-        "block long, home int, pivot int, nearest double, farthest double, query_square double,"
-        " query_ids binary, queries binary",
+        "block long, home int, nearest array<double>, farthest array<double>, query_square double,"
+        " members long, query_ids binary, queries binary",
     )
 
 
-def _visit(pairs: DataFrame, k: int, width: int) -> DataFrame:
-    """The ``k`` best points of each ring for each query of the block beside it."""
+def _visit(visits: DataFrame, asked: DataFrame, rings: DataFrame, k: int, width: int) -> DataFrame:
+    """The ``k`` best points of the ring for each query of the block, for all ``visits`` (``block``, ``ring``)."""
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -117,8 +113,10 @@ def _visit(pairs: DataFrame, k: int, width: int) -> DataFrame:
                 q, p = np.nonzero((above | (ties & (ties.cumsum(axis=1) <= k - above.sum(axis=1)[:, None]))) & (s > -np.inf))
                 yield pd.DataFrame({"block": block, "query_id": asked[q], "vec_id": there[p], "score": s[q, p]})
 
-    columns = pairs.select("block", "query_ids", "queries", "ids", "points")
-    return columns.mapInPandas(scored, "block long, query_id long, vec_id long, score double")
+    # Queries travel to the rings, which are the larger side.
+    with_queries = visits.select("block", "ring").join(asked.select("block", "query_ids", "queries"), "block")
+    pairs = with_queries.join(rings.select("ring", "ids", "points"), "ring")
+    return pairs.select("block", "query_ids", "queries", "ids", "points").mapInPandas(scored, "block long, query_id long, vec_id long, score double")
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -126,7 +124,7 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def search(queries: DataFrame, points: DataFrame, k: int = 10, pivots: int = PIVOTS, ring: int = RING_SIZE) -> DataFrame:
+def search(queries: DataFrame, points: DataFrame, k: int = 10, pivots: int | None = None, ring: int = RING_SIZE) -> DataFrame:
     """The ``k`` points with the highest inner product for every query.
 
     Both tables have ``id`` (long, unique) and ``vector`` (array<double>, valid), the
@@ -135,26 +133,32 @@ def search(queries: DataFrame, points: DataFrame, k: int = 10, pivots: int = PIV
     for whole numbers up to 2**53. Without points or queries the result is empty.
     """
     width = dimension(points, "vector")
+    if pivots is None:
+        pivots = min(max(PIVOTS[0], math.isqrt(points.count()) // 8), PIVOTS[1])
     chosen = points.orderBy(F.xxhash64("id"), "id").limit(pivots).select("vector").toPandas()
     centres = matrix(chosen["vector"], width)
     rings = stored(_rings(points, centres, ring), "rings")
     asked = stored(_questions(queries, centres), "query_blocks")
 
     # How far apart, at least, a ring and the queries of a block are.
-    apart = F.greatest(F.lit(0.0), F.col("nearest") - F.col("outer"), F.col("inner") - F.col("farthest"))
-    pairs = asked.join(rings, "pivot").withColumn("apart", apart)
+    apart = F.greatest(F.lit(0.0), F.col("d.nearest") - F.col("outer"), F.col("inner") - F.col("d.farthest"))
+    distances = F.posexplode(F.arrays_zip("nearest", "farthest")).alias("pivot", "d")
+    pairs = (
+        asked.select("block", "home", "query_square", "members", distances)
+        .join(rings.select("ring", "pivot", "inner", "outer", "square"), "pivot")
+        .withColumn("apart", apart)
+    )
     at_home = (F.col("pivot") == F.col("home")) & (F.col("apart") == 0)
-    first = stored(_visit(pairs.where(at_home), k, width), "home_scores")
+    first = stored(_visit(pairs.where(at_home), asked, rings, k, width), "home_scores")
 
     # The k-th best score of every query so far; a block is bound by its lowest.
     kth = _ranked(first, k).groupBy("block", "query_id").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("score"))
     floor = kth.groupBy("block").agg(F.min(F.when(F.col("n") == k, F.col("score")).otherwise(float("-inf"))).alias("floor"), F.count(F.lit(1)).alias("answered"))
     # |q - p|^2 = |q|^2 + |p|^2 - 2 q.p, so a distance from below bounds q.p from above.
     bound = (F.col("query_square") + F.col("square") - F.col("apart") * F.col("apart")) / 2 + 1
-    members = F.octet_length("query_ids") / 8
     open_pairs = pairs.where(~at_home).join(floor, "block", "left")
-    promising = F.col("floor").isNull() | (F.col("answered") < members) | (bound >= F.col("floor"))
-    second = _visit(open_pairs.where(promising), k, width)
+    promising = F.col("floor").isNull() | (F.col("answered") < F.col("members")) | (bound >= F.col("floor"))
+    second = _visit(open_pairs.where(promising), asked, rings, k, width)
     return _ranked(first.union(second), k).select("query_id", "rank", "vec_id", "score")
 
 

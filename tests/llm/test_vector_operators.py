@@ -76,9 +76,10 @@ def test_search_equals_brute_force_with_ties(vectors):
     assert sorted(map(tuple, vector_search.top_vectors_report(vectors).collect())) == sorted(want)
 
 
-def test_small_rings_give_the_same_answers(vectors, monkeypatch):
+@pytest.mark.parametrize("pivots", [1, 4, 90])
+def test_any_number_of_pivots_and_small_rings_give_the_same_answers(vectors, monkeypatch, pivots):
     want = sorted(map(tuple, vector_search.top_vectors_report(vectors).collect()))
-    monkeypatch.setattr(vector_search.search, "__defaults__", (10, 4, 16))
+    monkeypatch.setattr(vector_search.search, "__defaults__", (10, pivots, 16))
     assert sorted(map(tuple, vector_search.top_vectors_report(vectors).collect())) == want
 
 
