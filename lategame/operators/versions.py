@@ -11,7 +11,7 @@ or applying one twice, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lategame.operators.cleaning import PLAY_OUTPUT, clean_plays, clean_plays_sql
@@ -21,17 +21,37 @@ VERSION_COLUMNS = PLAY_OUTPUT + ("ingested_at",)
 VALUE_COLUMNS = tuple(c for c in PLAY_OUTPUT if c not in KEY)
 
 
-def to_versions(plays: DataFrame) -> DataFrame:
-    """Raw plays with a key, as cleaned columns plus ``ingested_at``."""
-    return clean_plays(plays.filter(F.col("eventnum").isNotNull()), keep=("ingested_at",))
+def to_versions(plays: DataFrame, keep=()) -> DataFrame:
+    """Raw plays with a key, as cleaned columns plus ``ingested_at`` and the columns in ``keep``."""
+    return clean_plays(plays.filter(F.col("eventnum").isNotNull()), keep=("ingested_at", *keep))
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """One row per key of ``versions`` (columns ``VERSION_COLUMNS``): its latest version."""
-    latest = F.max(F.struct("ingested_at", *VALUE_COLUMNS)).alias("v")
-    return versions.groupBy(*KEY).agg(latest).select(
-        *KEY, *[F.col(f"v.{c}").alias(c) for c in VALUE_COLUMNS], F.col("v.ingested_at").alias("ingested_at")
-    )
+    return _unpacked(versions.groupBy(*KEY).agg(F.max(_packed()).alias("v")))
+
+
+def merge_in_order(stored: DataFrame, incoming: DataFrame, batch: str) -> DataFrame:
+    """The keyed rows ``stored`` after merging the batches of ``incoming``, in order of its column ``batch``.
+
+    Every key goes through its batches one after the other: a batch inserts a new key, and replaces the row
+    held so far when it brings a later version. Keys do not depend on each other, so all of them advance at once.
+    """
+    brought = incoming.groupBy(*KEY, batch).agg(F.max(_packed()).alias("v"))
+    held = stored.select(*KEY, F.lit(None).cast(incoming.schema[batch].dataType).alias(batch), _packed().alias("v"))
+    # What is stored has no batch, so it sorts first.
+    steps = held.unionByName(brought).groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct(batch, "v"))).alias("steps"))
+    nothing = F.lit(None).cast(brought.schema["v"].dataType)
+    return _unpacked(steps.select(*KEY, F.aggregate("steps", nothing, lambda row, step: F.greatest(row, step["v"])).alias("v")))
+
+
+def _packed() -> Column:
+    """A version as one value that orders by recency."""
+    return F.struct("ingested_at", *VALUE_COLUMNS)
+
+
+def _unpacked(packed: DataFrame) -> DataFrame:
+    return packed.select(*KEY, *[F.col(f"v.{c}").alias(c) for c in VALUE_COLUMNS], F.col("v.ingested_at").alias("ingested_at"))
 
 
 def latest_play_versions(plays: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ takes back what the replaced version had added.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,12 +85,24 @@ class KeyedPlayTable:
         The merge keeps the greatest version per key, so applying a batch twice, or
         batches in any order, yields the same table.
         """
-        incoming = versions.to_versions(batch_plays).withColumn("games", game_group())
+        incoming = versions.to_versions(batch_plays)
+        return self._replace(incoming, lambda stored: versions.latest_versions(stored.unionByName(incoming)))
+
+    def merge_batches(self, plays: DataFrame, batch: str) -> list[str]:
+        """Merge all waiting batches of raw plays, in order of the column ``batch`` that tells them apart.
+
+        As one :func:`merge` per batch, but each group of games is read and written once, however many
+        batches touch it.
+        """
+        incoming = versions.to_versions(plays, keep=(batch,))
+        return self._replace(incoming, lambda stored: versions.merge_in_order(stored, incoming, batch))
+
+    def _replace(self, incoming: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Store ``merged(stored rows)`` in place of the groups of games that ``incoming`` touches; returns these."""
         # A value per group of games; named groups prune the stored partitions.
-        touched = [r["games"] for r in incoming.select("games").distinct().collect()]
+        touched = [r["games"] for r in incoming.select(game_group().alias("games")).distinct().collect()]
         if touched:
-            rows = self._stored().where(F.col("games").isin(touched)).unionByName(incoming)
-            replace_partitions(versions.latest_versions(rows).withColumn("games", game_group()), self.root, by="games")
+            replace_partitions(merged(self.table(touched)).withColumn("games", game_group()), self.root, by="games")
         return touched
 
     def table(self, groups: list[str] | None = None) -> DataFrame:

@@ -44,6 +44,16 @@ def test_keyed_merge_in_any_order_and_twice_equals_latest_versions(spark):
     assert normalise(KeyedPlayTable(spark, root).table().collect()) == want
 
 
+def test_waiting_batches_merge_at_once_as_one_after_the_other(spark):
+    plays = read_inputs(spark, tables_dir(SCALE), full=True).plays.filter(F.col("eventnum").isNotNull())
+    batches = plays.withColumn("part", F.pmod(F.xxhash64("ingested_at"), F.lit(40)))
+    root = _root()
+    table = KeyedPlayTable(spark, root)
+    table.merge_batches(batches.where("part >= 20"), "part")
+    table.merge_batches(batches.where("part < 30"), "part")  # ten of them again
+    assert normalise(table.table().collect()) == normalise(jobs.latest_play_versions(spark, tables_dir(SCALE)).collect())
+
+
 def _folders(root):
     """When the files of each stored partition were written."""
     return {d: max(os.path.getmtime(os.path.join(root, d, f)) for f in os.listdir(os.path.join(root, d))) for d in os.listdir(root) if "=" in d}
