@@ -316,16 +316,20 @@ def run_game_last_margin(spark: SparkSession, feed_dir: str, out_root: str, max_
 # ---------------------------------------------------------------- de-duplication
 
 
-def _arrival_day() -> F.Column:
-    """UTC calendar day number of ``ingested_at``, independent of the session time zone."""
-    return F.floor(F.unix_micros("ingested_at") / (86_400 * 1_000_000)).cast("int")
+# Arrivals of so many days are stored together.
+SPAN_DAYS = 30
+
+
+def _arrival_span() -> F.Column:
+    """Number of the span of UTC days that ``ingested_at`` lies in, independent of the session time zone."""
+    return F.floor(F.unix_micros("ingested_at") / (SPAN_DAYS * 86_400 * 1_000_000)).cast("int")
 
 
 def run_dedup_plays(spark: SparkSession, feed_dir: str, out_root: str, max_files_per_trigger=None) -> DataFrame:
     """Append each play row not seen before (all columns equal, NULL equal to NULL).
 
     A repeat carries the same ``ingested_at`` as its first delivery, so the output is
-    partitioned by arrival day and each batch is compared only with the days it
+    partitioned by spans of arrival days and each batch is compared only with the spans it
     touches. Rows already present are skipped, so a replayed batch appends nothing.
     """
     sink, checkpoint = _paths(out_root, "plays_distinct", "checkpoint")
@@ -333,18 +337,19 @@ def run_dedup_plays(spark: SparkSession, feed_dir: str, out_root: str, max_files
 
     def each(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        fresh = batch.distinct().withColumn("arrival_day", _arrival_day()).persist()
-        days = [r["arrival_day"] for r in fresh.select("arrival_day").distinct().collect()]
+        fresh = batch.distinct().withColumn("arrival_span", _arrival_span()).persist()
+        spans = [r["arrival_span"] for r in fresh.select("arrival_span").distinct().collect()]
         try:
-            # Named days prune the stored partitions; an anti join alone reads them all.
-            seen = session.read.parquet(sink).where(F.col("arrival_day").isin(days))
+            # Named spans prune the stored partitions; an anti join alone reads them all.
+            seen = session.read.parquet(sink).where(F.col("arrival_span").isin(spans))
         except AnalysisException:
             seen = None
         new = fresh
         if seen is not None:
-            cond = [fresh["arrival_day"] == seen["arrival_day"]] + [fresh[c].eqNullSafe(seen[c]) for c in columns]
+            cond = [fresh["arrival_span"] == seen["arrival_span"]] + [fresh[c].eqNullSafe(seen[c]) for c in columns]
             new = fresh.join(seen, on=cond, how="left_anti")
-        new.write.mode("append").partitionBy("arrival_day").parquet(sink)
+        # Gathered by span first: files grow with the data, not with tasks times spans.
+        new.hint("rebalance", "arrival_span").write.mode("append").partitionBy("arrival_span").parquet(sink)
         fresh.unpersist()
 
     query = (

@@ -81,6 +81,16 @@ def test_dedup_stream_equals_distinct_rows(spark, feed):
     _same(got, raw.distinct())
 
 
+def test_dedup_stream_files_follow_the_plays_not_their_days(spark, feed):
+    out = _out()
+    days = running.run_dedup_plays(spark, feed, out, max_files_per_trigger=1).select(F.to_date("ingested_at")).distinct().count()
+    folders = os.path.join(out, "plays_distinct")
+    spans = [d for d in os.listdir(folders) if "=" in d]
+    files = [f for d in spans for f in os.listdir(os.path.join(folders, d)) if f.endswith(".parquet")]
+    # A span that two of the four batches share has a file of each.
+    assert len(spans) <= days and len(files) <= len(spans) + 3
+
+
 def test_hourly_counts_stream(spark, feed):
     got = running.run_ingest_hourly_counts(spark, feed, _out(), max_files_per_trigger=1)
     assert_same_rows(got, running.INGEST_HOURLY_COUNTS_SQL, SCALE)
