@@ -13,10 +13,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lategame.sources import schemas
 from lategame.sources.tables import read_partitioned, write_batch
 
+# State is dealt to so many partitions at most. Every task of a stateful micro-batch reports on all partitions,
+# so what the driver gets grows with the square of their number, while state holds little: the open windows.
+STATE_PARTITIONS = 32
+
 
 def play_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw plays arriving as Parquet files in ``source_dir``, with the fixed play schema."""
@@ -26,7 +31,21 @@ def play_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     return reader.parquet(source_dir)
 
 
-def run_to_end(query) -> None:
+def start_stateful(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query with ``STATE_PARTITIONS`` at most; the session's own setting stays as it is.
+
+    A query takes the setting when it first starts, and keeps it in its checkpoint.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), STATE_PARTITIONS)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish, surfacing its failure if it had one."""
     query.awaitTermination()
     if query.exception() is not None:
@@ -53,5 +72,7 @@ def run_partials(
             publish(read_partitioned(batch.sparkSession, root, schema))
 
     writer = stream.writeStream.foreachBatch(each).outputMode(output_mode)
-    run_to_end(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    # Only a streaming aggregation, which reports updates, keeps state.
+    run_to_end(start_stateful(writer, stream.sparkSession) if output_mode == "update" else writer.start())
     return read_partitioned(stream.sparkSession, root, schema)

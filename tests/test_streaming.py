@@ -138,6 +138,21 @@ def test_event_time_counts_leave_out_plays_of_closed_windows(spark):
     assert _window_counts(spark, folder) == {(13, 1), (21, 3)}
 
 
+def test_event_time_counts_keep_their_state_in_few_partitions(spark):
+    folder = _clock_feed(spark, [["7:05 PM", "8:10 PM"]])
+    games = spark.createDataFrame([("g", "2020-01-05")], "game_id string, game_date string").withColumn("game_date", F.to_date("game_date"))
+    out, key = _out(), "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "50")
+    try:
+        assert running.run_event_time_counts(spark, folder, games, out).count() == 2
+        assert spark.conf.get(key) == "50"
+    finally:
+        spark.conf.set(key, before)
+    state = os.listdir(os.path.join(out, "checkpoint", "state", "0"))
+    assert 1 < sum(p.isdigit() for p in state) <= 32
+
+
 def _restart(spark, run):
     """Stream half the feed, then the rest on the same output folder; return the result."""
     root, stage, names = _split_feed(spark)
