@@ -32,6 +32,8 @@ from lategame.streaming.running import PLAYER_PARTIAL, player_partials, player_s
 
 # Leading characters of a game id (kind, season and hundreds of the game number) that games stored together share.
 GAME_GROUP_CHARS = 8
+# Those that games of one kind and season share.
+SEASON_CHARS = 5
 
 
 class PlayerStatsStore:
@@ -62,16 +64,16 @@ class PlayerStatsStore:
         return self.spark.read.parquet(self.stats_path)
 
 
-def game_group() -> Column:
-    """The part of the keyed play table that a game is stored in."""
-    return F.concat(F.lit("g"), F.substring("game_id", 1, GAME_GROUP_CHARS))
+def game_group(chars: int = GAME_GROUP_CHARS) -> Column:
+    """The part of the keyed play table that a game is stored in: games share it if their ids start with the same ``chars``."""
+    return F.concat(F.lit("g"), F.substring("game_id", 1, chars))
 
 
 class KeyedPlayTable:
     """A play table keyed by (game_id, eventnum) holding each key's latest version."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, group_chars: int = GAME_GROUP_CHARS):
+        self.spark, self.root, self.group = spark, root.rstrip("/"), game_group(group_chars)
         self.schema = versions.to_versions(spark.createDataFrame([], schemas.PLAY_BY_PLAY)).schema
 
     def _stored(self) -> DataFrame:
@@ -100,9 +102,9 @@ class KeyedPlayTable:
     def _replace(self, incoming: DataFrame, merged: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Store ``merged(stored rows)`` in place of the groups of games that ``incoming`` touches; returns these."""
         # A value per group of games; named groups prune the stored partitions.
-        touched = [r["games"] for r in incoming.select(game_group().alias("games")).distinct().collect()]
+        touched = [r["games"] for r in incoming.select(self.group.alias("games")).distinct().collect()]
         if touched:
-            replace_partitions(merged(self.table(touched)).withColumn("games", game_group()), self.root, by="games")
+            replace_partitions(merged(self.table(touched)).withColumn("games", self.group), self.root, by="games")
         return touched
 
     def table(self, groups: list[str] | None = None) -> DataFrame:
@@ -122,7 +124,8 @@ class NightlyRankings:
         self.spark = spark
         paths = (posixpath.join(root.rstrip("/"), name) for name in ("plays", "rejected", "player_games", "rankings"))
         plays, self.rejected_path, self.sums_path, self.rankings_path = paths
-        self.plays = KeyedPlayTable(spark, plays)
+        # By season: the parts to list and write stay few, however many games there are.
+        self.plays = KeyedPlayTable(spark, plays, SEASON_CHARS)
 
     def run(self, load: Inputs, load_id: object) -> DataFrame:
         """Take in one load of raw plays and return the updated rankings."""
@@ -148,7 +151,7 @@ class NightlyRankings:
             .unionByName(changed, allowMissingColumns=True)
             .unionByName(stored.drop("games").join(changed, "game_id", "left_anti"))
         )
-        replace_partitions(rows.withColumn("games", game_group()), self.sums_path, by="games")
+        replace_partitions(rows.withColumn("games", self.plays.group), self.sums_path, by="games")
 
 
 # Reference SQL (DuckDB) of the nightly rankings: those over the accepted plays' latest versions.

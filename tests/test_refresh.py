@@ -134,6 +134,18 @@ def test_nightly_rankings_follow_corrections_in_any_order_and_twice(spark, scale
     assert normalise(rejected.drop("batch").collect()) == normalise(jobs.quarantine_bad_plays(spark, tables_dir(scale)).collect())
 
 
+def test_nightly_parts_follow_the_seasons_not_the_games(spark):
+    i = read_inputs(spark, tables_dir("sf0.001"), full=True)
+    # The same plays again under made-up game numbers, hundreds apart.
+    numbers = F.explode(F.array(*[F.lit(f"{n:05d}") for n in (1, 201, 401)]))
+    plays, games = (df.withColumn("n", numbers).withColumn("game_id", F.concat(F.substring("game_id", 1, 5), "n")).drop("n") for df in (i.plays, i.games))
+    root = _root()
+    NightlyRankings(spark, root).run(Inputs(plays, games, i.players), 1)
+    seasons = {r[0] for r in plays.select(F.substring("game_id", 1, 5)).distinct().collect()}
+    for table in ("plays", "player_games"):
+        assert {d for d in _folders(os.path.join(root, table))} <= {f"games=g{s}" for s in seasons}
+
+
 def test_a_correction_takes_a_players_only_late_play_back(spark):
     """Made up: one late basket, whose correction moves it to the first period."""
     i = read_inputs(spark, tables_dir("sf0.001"), full=True)
