@@ -30,7 +30,7 @@ def clutch_event_stream(plays: DataFrame, games: DataFrame, roster: DataFrame, r
     """Clutch events of a play stream, cleaned and joined exactly as in the batch job.
 
     The registers are cleaned once and joined to every micro-batch (stream-static
-    joins); both are broadcast when a count proves them small.
+    joins). The player register is broadcast, the game register if Spark finds it small.
     """
     g = cleaning.clean_games(games)
     p = cleaning.clean_players(roster)
